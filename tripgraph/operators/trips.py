@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripgraph.functions import geohash
 from tripgraph.functions.money import TOTALS, to_cents
@@ -36,7 +37,8 @@ def reject_reason(dropoff_time: Column, lat: Column, lon: Column, total: Column)
 
 def checked_trips(trips: DataFrame) -> DataFrame:
     """Trips with the parsed drop-off time and their reject reason (null if valid)."""
-    parsed = trips.withColumn("_dropoff_ts", parse_trip_time(F.col("dropoff_time")))
+    typed = isinstance(trips.schema["dropoff_time"].dataType, T.TimestampType)
+    parsed = trips.withColumn("_dropoff_ts", F.col("dropoff_time") if typed else parse_trip_time(F.col("dropoff_time")))
     return parsed.withColumn("reject_reason", reject_reason(
         F.col("_dropoff_ts"), F.col("dropoff_lat"), F.col("dropoff_lon"), F.col("total_amount")))
 
@@ -44,8 +46,9 @@ def checked_trips(trips: DataFrame) -> DataFrame:
 def valid_trips(trips: DataFrame) -> DataFrame:
     """Valid trips: fleet, dropoff_time, date, passenger_id, dropoff_lat, dropoff_lon, total_amount.
 
-    ``trips`` is the typed trip bag with a ``fleet`` column (see
-    :func:`tripgraph.sources.tables.fleet_trips`). Duplicates are kept.
+    ``trips`` is a trip bag with a ``fleet`` column (see
+    :func:`tripgraph.sources.tables.fleet_trips`), its drop-off time either
+    text or an already parsed timestamp. Duplicates are kept.
     """
     checked = checked_trips(trips.select("fleet", "dropoff_time", "dropoff_lat", "dropoff_lon",
                                          "total_amount", "passenger_id"))

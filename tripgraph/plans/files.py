@@ -224,3 +224,27 @@ def typed_trip_tables_load(spark: SparkSession, folder: str, location: str | Non
     edges = edge_ops.edge_union(read_table(spark, folder, "friend_edges"), read_table(spark, folder, "friend_edges_text"))
     edges.write.insertInto(edges_name, overwrite=True)
     return spark.table(trips_name)
+
+
+# ---- the whole flow -----------------------------------------------------------------------
+
+def raw_records_to_serving(spark: SparkSession, folder: str, seed: int = rec.DEFAULT_SEED,
+                           out: str | None = None) -> DataFrame:
+    """Raw green and yellow records -> canonical trips with passenger ids -> network spend with
+    both edge sources -> both serving layouts. Returns the by-date serving table.
+    """
+    from tripgraph.plans import spend
+    from tripgraph.operators import network as net
+    from tripgraph.operators import trips as trip_ops
+
+    use_utc(spark)
+    out = out or work_dir(spark, "raw_to_serving")
+    trips = union_all(*[
+        rec.normalize_records(read_table(spark, folder, f"{fleet}_records"), fleet, seed)
+        .select(F.lit(fleet).alias("fleet"), "dropoff_time", "dropoff_lat", "dropoff_lon", "total_amount",
+                "passenger_id")
+        for fleet in ("green", "yellow")])
+    network = net.network_spend(net.daily_passenger_spend(trip_ops.valid_trips(trips)),
+                                spend.load_edges(spark, folder))
+    by_date, _ = spend.publish_network_spend(network, out)
+    return spend.serving.read_spend_by_date(spark, by_date)

@@ -90,3 +90,6 @@ COHORT_DROPOFFS_WINDOWED_BATCH_SQL = f"""WITH {COHORT_CTE}, {MESSAGES_CTE},
 counted AS (SELECT geo_hash, arrived_at FROM decoded_msgs WHERE usable AND passenger_id IN (SELECT passenger_id FROM cohort))
 SELECT geo_hash, make_timestamp((epoch_us(arrived_at) // 10000000 + 1) * 10000000) AS window_end, count(*) AS count
 FROM counted GROUP BY 1, 2"""
+
+DISTINCT_LOG_MESSAGES_SQL = """
+SELECT DISTINCT src_partition, src_offset, msg_key, msg_value, arrived_at FROM trip_events"""

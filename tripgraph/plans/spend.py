@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgraph.operators import edges as edge_ops
+from tripgraph.operators import graph
 from tripgraph.operators import network as net
 from tripgraph.operators import ranking
 from tripgraph.operators import trips as trip_ops
-from tripgraph.session import use_utc, work_dir
+from tripgraph.session import shared_dir, use_utc, work_dir
 from tripgraph.sinks import serving
 from tripgraph.sources.tables import fleet_trips, read_table
 
@@ -214,3 +215,23 @@ def two_hop_friend_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_daily_spend_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return net.daily_spend_quantiles(load_daily_spend(spark, folder))
+
+
+def friend_circles(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected friend circles of the undirected friendship graph (see :mod:`tripgraph.operators.graph`)."""
+    shared_dir(spark)  # the rounds checkpoint into the shared folder
+    return graph.friend_circles(load_edges(spark, folder))
+
+
+# ---- serving-table upserts ----------------------------------------------------------------
+
+def upsert_network_spend(trips: DataFrame, edges: DataFrame, by_date: str) -> DataFrame:
+    """Compute network spend from a trip delivery and replace exactly the dates it holds.
+
+    ``trips`` must hold complete days (every trip of each date it touches);
+    other dates in the table are left untouched, and repeating a delivery
+    changes nothing. Returns the whole table after the upsert.
+    """
+    network = net.network_spend(net.daily_passenger_spend(trip_ops.valid_trips(trips)), edges)
+    serving.write_spend_by_date(network, by_date)
+    return serving.read_spend_by_date(trips.sparkSession, by_date)
