@@ -12,13 +12,13 @@ field is read with ``schema_of_variant`` and its value with ``try_variant_get``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgraph.functions import geohash
 from tripgraph.functions.times import parse_message_time
 
-# Variant kinds of JSON numbers; integers are those without fraction or exponent.
+# Variant kinds of JSON numbers; the integer kinds hold numbers written without fraction or exponent.
 INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 FLOAT_KINDS = ("DOUBLE", "FLOAT")
 
@@ -45,7 +45,9 @@ def is_object(variant: Column) -> Column:
 
 
 def _is_integer_kind(k: Column) -> Column:
-    return k.isin(*INTEGER_KINDS) | k.rlike(r"^DECIMAL\([0-9]+,0\)$")
+    # a JSON number with a fraction or exponent (5.0, 1e3) is stored as DECIMAL or DOUBLE, never as
+    # an integer kind, so only these kinds are JSON integers
+    return k.isin(*INTEGER_KINDS)
 
 
 def _is_number_kind(k: Column) -> Column:
@@ -65,13 +67,20 @@ def text_field(variant: Column, field: str) -> Column:
 
 
 def decode(value: Column) -> Column:
-    """struct of a message: decoded flag, typed fields, parsed time and usability.
+    """struct of a message text: see :func:`decode_parsed`.
+
+    For DataFrames prefer :func:`with_decoded`, which parses each text once.
+    """
+    return decode_parsed(parse_value(value))
+
+
+def decode_parsed(v: Column) -> Column:
+    """struct of a parsed message: decoded flag, typed fields, parsed time and usability.
 
     Fields: ``decoded``, ``dropoff_time_text``, ``dropoff_time``, ``fare``,
     ``dropoff_lon``, ``dropoff_lat``, ``passenger_id``, ``geo_hash``, ``usable``
     (decodes, has a JSON-integer passenger and a valid cell).
     """
-    v = parse_value(value)
     decoded = is_object(v)
 
     def only_if_decoded(c: Column) -> Column:
@@ -93,10 +102,30 @@ def decode(value: Column) -> Column:
     )
 
 
-def reject_reason(value: Column) -> Column:
-    """First failing check of a message, or null if the live job can use it."""
-    v = parse_value(value)
+def reject_reason(value: Column, parsed: Column | None = None) -> Column:
+    """First failing check of a message, or null if the live job can use it.
+
+    ``parsed`` is the already parsed value, when the caller has it.
+    """
+    v = parse_value(value) if parsed is None else parsed
     return (F.when(value.isNull(), "empty")
             .when(~is_object(v), "malformed")
             .when(integer_field(v, "passenger_id").isNull(), "bad_passenger")
             .when(~geohash.is_valid(text_field(v, "geo_hash")), "bad_geo_hash"))
+
+
+def with_decoded(df: DataFrame, value: str = "msg_value", out: str = "m") -> DataFrame:
+    """Add struct column ``out`` decoding text column ``value``.
+
+    The text is parsed once, in its own projection; every field is then read
+    from the parsed value (conditional expressions would otherwise defeat
+    common-subexpression elimination and parse the text once per field).
+    """
+    tmp = f"_{out}_parsed"
+    return df.withColumn(tmp, parse_value(F.col(value))).withColumn(out, decode_parsed(F.col(tmp))).drop(tmp)
+
+
+def with_reject_reason(df: DataFrame, value: str = "msg_value", out: str = "reason") -> DataFrame:
+    tmp = f"_{out}_parsed"
+    return (df.withColumn(tmp, parse_value(F.col(value)))
+            .withColumn(out, reject_reason(F.col(value), F.col(tmp))).drop(tmp))

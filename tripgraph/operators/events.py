@@ -22,7 +22,7 @@ LATEST_BAND = "over_1h"
 
 def decoded_events(log: DataFrame) -> DataFrame:
     """Log rows with a ``m`` struct of the decoded message (see :func:`messages.decode`)."""
-    return log.withColumn("m", messages.decode(F.col("msg_value")))
+    return messages.with_decoded(log, "msg_value", "m")
 
 
 def trip_event_decode(log: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def usable_events(log: DataFrame) -> DataFrame:
 
 
 def trip_event_rejects_by_reason(log: DataFrame) -> DataFrame:
-    rejected = log.select(messages.reject_reason(F.col("msg_value")).alias("reason")).where(F.col("reason").isNotNull())
+    rejected = messages.with_reject_reason(log.select("msg_value")).where(F.col("reason").isNotNull())
     return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -35,10 +35,21 @@ def reject_reason(dropoff_time: Column, lat: Column, lon: Column, total: Column)
             .when(total.isNull() | (total <= 0), "non_positive_amount"))
 
 
+def is_valid_trip(dropoff_time: Column, lat: Column, lon: Column, total: Column) -> Column:
+    """The validity rule as a plain conjunction (null fails): the numeric bounds come first and
+    reach the Parquet scan as pushed filters; the time is parsed only for rows inside the box."""
+    return ((lat > LAT_BOUNDS[0]) & (lat < LAT_BOUNDS[1]) & (lon > LON_BOUNDS[0]) & (lon < LON_BOUNDS[1])
+            & (total > 0) & dropoff_time.isNotNull())
+
+
+def _dropoff_ts(trips: DataFrame) -> Column:
+    typed = isinstance(trips.schema["dropoff_time"].dataType, T.TimestampType)
+    return F.col("dropoff_time") if typed else parse_trip_time(F.col("dropoff_time"))
+
+
 def checked_trips(trips: DataFrame) -> DataFrame:
     """Trips with the parsed drop-off time and their reject reason (null if valid)."""
-    typed = isinstance(trips.schema["dropoff_time"].dataType, T.TimestampType)
-    parsed = trips.withColumn("_dropoff_ts", F.col("dropoff_time") if typed else parse_trip_time(F.col("dropoff_time")))
+    parsed = trips.withColumn("_dropoff_ts", _dropoff_ts(trips))
     return parsed.withColumn("reject_reason", reject_reason(
         F.col("_dropoff_ts"), F.col("dropoff_lat"), F.col("dropoff_lon"), F.col("total_amount")))
 
@@ -50,9 +61,10 @@ def valid_trips(trips: DataFrame) -> DataFrame:
     :func:`tripgraph.sources.tables.fleet_trips`), its drop-off time either
     text or an already parsed timestamp. Duplicates are kept.
     """
-    checked = checked_trips(trips.select("fleet", "dropoff_time", "dropoff_lat", "dropoff_lon",
-                                         "total_amount", "passenger_id"))
-    return checked.where(F.col("reject_reason").isNull()).select(
+    narrow = trips.select("fleet", "dropoff_time", "dropoff_lat", "dropoff_lon", "total_amount", "passenger_id")
+    ts = _dropoff_ts(narrow)
+    kept = narrow.where(is_valid_trip(ts, F.col("dropoff_lat"), F.col("dropoff_lon"), F.col("total_amount")))
+    return kept.withColumn("_dropoff_ts", ts).select(
         "fleet",
         F.col("_dropoff_ts").alias("dropoff_time"),
         F.to_date("_dropoff_ts").alias("date"),

@@ -89,8 +89,8 @@ def write_messages(messages_df: DataFrame, target: str, fmt: str = "parquet", op
 def read_published(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
     """Published messages with the value's fields parsed back."""
     rows = spark.read.format(fmt).load(target)
-    m = messages.decode(F.col("value"))
-    return rows.select(F.col("key").alias("msg_key"), F.col("value")).withColumn("m", m).select(
+    decoded = messages.with_decoded(rows.select(F.col("key").alias("msg_key"), F.col("value")), "value", "m")
+    return decoded.select(
         "msg_key", F.col("m.dropoff_time_text").alias("dropoff_time"), F.col("m.fare").alias("fare"),
         F.col("m.dropoff_lon").alias("dropoff_lon"), F.col("m.dropoff_lat").alias("dropoff_lat"),
         F.col("m.passenger_id").alias("passenger_id"), F.col("m.geo_hash").alias("geo_hash"))
