@@ -12,9 +12,21 @@ from pyspark.sql import functions as F
 from tripgraph.functions.numbers import DECIMAL_TEXT
 
 
+def decimal_text(x: Column) -> Column:
+    """Plain decimal text of a double that reads back to the same double.
+
+    Spark prints the shortest round-tripping digits, but in exponent form below
+    1e-3 and from 1e7 on; those values are written through a wide decimal with
+    trailing zeros removed instead.
+    """
+    plain = (F.abs(x) >= 1e-3) & (F.abs(x) < 1e7) | (x == 0) | F.isnan(x)
+    wide = F.regexp_replace(F.regexp_replace(x.try_cast("decimal(38,30)").cast("string"), r"0+$", ""), r"\.$", ".0")
+    return F.when(plain, x.cast("string")).otherwise(F.coalesce(wide, x.cast("string")))
+
+
 def format_location(lat: Column, lon: Column) -> Column:
     # concat is null if any part is null, unlike concat_ws, which would skip it
-    return F.concat(lat.cast("string"), F.lit(", "), lon.cast("string"))
+    return F.concat(decimal_text(lat), F.lit(", "), decimal_text(lon))
 
 
 def parse_location(text: Column) -> Column:

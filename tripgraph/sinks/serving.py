@@ -19,6 +19,11 @@ from pyspark.sql import functions as F
 
 PASSENGER_BUCKETS = 64
 
+# Declared schemas of the two layouts (the partition column last), so an empty table reads back.
+SPEND_BY_DATE = "passenger_id bigint, self_spend decimal(38,2), friend_spend decimal(38,2), date date"
+SPEND_BY_PASSENGER = ("date date, passenger_id bigint, self_spend decimal(38,2), friend_spend decimal(38,2), "
+                      "passenger_bucket int")
+
 
 def passenger_bucket(passenger_id, buckets: int = PASSENGER_BUCKETS):
     return F.pmod(F.xxhash64(passenger_id), F.lit(buckets)).cast("int")
@@ -33,7 +38,7 @@ def write_spend_by_date(network: DataFrame, path: str) -> None:
 
 
 def read_spend_by_date(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("date", "passenger_id", "self_spend", "friend_spend")
+    return spark.read.schema(SPEND_BY_DATE).parquet(path).select("date", "passenger_id", "self_spend", "friend_spend")
 
 
 def write_spend_by_passenger(network: DataFrame, path: str, buckets: int = PASSENGER_BUCKETS) -> None:
@@ -53,6 +58,6 @@ def lookup_spend_by_passenger(spark: SparkSession, path: str, passengers: DataFr
     """
     wanted = (passengers.select("passenger_id").distinct()
               .withColumn("passenger_bucket", passenger_bucket(F.col("passenger_id"), buckets)))
-    table = spark.read.parquet(path)
+    table = spark.read.schema(SPEND_BY_PASSENGER).parquet(path)
     return (table.join(wanted, ["passenger_bucket", "passenger_id"], "left_semi")
             .select("date", "passenger_id", "self_spend", "friend_spend"))
