@@ -74,14 +74,15 @@ def decode(value: Column) -> Column:
     return decode_parsed(parse_value(value))
 
 
-def decode_parsed(v: Column) -> Column:
+def decode_parsed(v: Column, decoded: Column | None = None) -> Column:
     """struct of a parsed message: decoded flag, typed fields, parsed time and usability.
 
     Fields: ``decoded``, ``dropoff_time_text``, ``dropoff_time``, ``fare``,
     ``dropoff_lon``, ``dropoff_lat``, ``passenger_id``, ``geo_hash``, ``usable``
-    (decodes, has a JSON-integer passenger and a valid cell).
+    (decodes, has a JSON-integer passenger and a valid cell). ``decoded`` may be
+    passed in when the caller has already computed :func:`is_object`.
     """
-    decoded = is_object(v)
+    decoded = is_object(v) if decoded is None else decoded
 
     def only_if_decoded(c: Column) -> Column:
         return F.when(decoded, c)
@@ -117,12 +118,15 @@ def reject_reason(value: Column, parsed: Column | None = None) -> Column:
 def with_decoded(df: DataFrame, value: str = "msg_value", out: str = "m") -> DataFrame:
     """Add struct column ``out`` decoding text column ``value``.
 
-    The text is parsed once, in its own projection; every field is then read
-    from the parsed value (conditional expressions would otherwise defeat
-    common-subexpression elimination and parse the text once per field).
+    The text is parsed once, in its own projection, and the struct is produced
+    by a generator over it (``explode`` of a one-element array). Filters on the
+    struct's fields therefore stay above the generator: pushed below it, they
+    would inline the parse into the filter and parse every text once per field.
     """
-    tmp = f"_{out}_parsed"
-    return df.withColumn(tmp, parse_value(F.col(value))).withColumn(out, decode_parsed(F.col(tmp))).drop(tmp)
+    parsed, is_obj = f"_{out}_parsed", f"_{out}_object"
+    staged = df.withColumn(parsed, parse_value(F.col(value))).withColumn(is_obj, is_object(F.col(parsed)))
+    struct = decode_parsed(F.col(parsed), F.col(is_obj))
+    return staged.select(*df.columns, F.explode(F.array(struct)).alias(out))
 
 
 def with_reject_reason(df: DataFrame, value: str = "msg_value", out: str = "reason") -> DataFrame:
