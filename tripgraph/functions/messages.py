@@ -14,16 +14,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripgraph.functions import geohash
 from tripgraph.functions.times import parse_message_time
+from tripgraph.schemas import MESSAGE
 
 # Variant kinds of JSON numbers; the integer kinds hold numbers written without fraction or exponent.
 INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 FLOAT_KINDS = ("DOUBLE", "FLOAT")
 
-NUMBER_FIELDS = ("fare", "dropoff_lon", "dropoff_lat")
-TEXT_FIELDS = ("dropoff_time", "geo_hash")
 
 
 def parse_value(text: Column) -> Column:
@@ -66,6 +66,18 @@ def text_field(variant: Column, field: str) -> Column:
     return F.when(kind(variant, field) == "STRING", F.try_variant_get(variant, f"$.{field}", "string"))
 
 
+def typed_field(variant: Column, field: T.StructField) -> Column:
+    """A declared field read from a parsed object, null unless its JSON kind fits the declared type:
+    text for strings, a JSON integer for integer types, any JSON number for floating types."""
+    if isinstance(field.dataType, T.StringType):
+        return text_field(variant, field.name)
+    if isinstance(field.dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+        return integer_field(variant, field.name).cast(field.dataType)
+    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        return number_field(variant, field.name).cast(field.dataType)
+    raise TypeError(f"no JSON kind rule for {field.dataType.simpleString()}")
+
+
 def decode(value: Column) -> Column:
     """struct of a message text: see :func:`decode_parsed`.
 
@@ -83,23 +95,18 @@ def decode_parsed(v: Column, decoded: Column | None = None) -> Column:
     passed in when the caller has already computed :func:`is_object`.
     """
     decoded = is_object(v) if decoded is None else decoded
-
-    def only_if_decoded(c: Column) -> Column:
-        return F.when(decoded, c)
-
-    time_text = only_if_decoded(text_field(v, "dropoff_time"))
-    passenger = only_if_decoded(integer_field(v, "passenger_id"))
-    cell = only_if_decoded(text_field(v, "geo_hash"))
+    # the declared message schema: field names, and types that fix the JSON kind each field must have
+    fields = {f.name: F.when(decoded, typed_field(v, f)) for f in MESSAGE.fields}
     return F.struct(
         decoded.alias("decoded"),
-        time_text.alias("dropoff_time_text"),
-        parse_message_time(time_text).alias("dropoff_time"),
-        only_if_decoded(number_field(v, "fare")).alias("fare"),
-        only_if_decoded(number_field(v, "dropoff_lon")).alias("dropoff_lon"),
-        only_if_decoded(number_field(v, "dropoff_lat")).alias("dropoff_lat"),
-        passenger.alias("passenger_id"),
-        cell.alias("geo_hash"),
-        (decoded & passenger.isNotNull() & geohash.is_valid(cell)).alias("usable"),
+        fields["dropoff_time"].alias("dropoff_time_text"),
+        parse_message_time(fields["dropoff_time"]).alias("dropoff_time"),
+        fields["fare"].alias("fare"),
+        fields["dropoff_lon"].alias("dropoff_lon"),
+        fields["dropoff_lat"].alias("dropoff_lat"),
+        fields["passenger_id"].alias("passenger_id"),
+        fields["geo_hash"].alias("geo_hash"),
+        (decoded & fields["passenger_id"].isNotNull() & geohash.is_valid(fields["geo_hash"])).alias("usable"),
     )
 
 

@@ -14,6 +14,7 @@ Two copies of the same rows, one per access path:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +31,21 @@ def passenger_bucket(passenger_id, buckets: int = PASSENGER_BUCKETS):
 
 
 def write_spend_by_date(network: DataFrame, path: str) -> None:
-    """Upsert whole dates: replace the date folders present in ``network``."""
-    (network.repartitionByRange("date", F.desc("friend_spend"), "passenger_id")
-     .sortWithinPartitions("date", F.desc("friend_spend"), "passenger_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(path))
+    """Upsert whole dates: replace the date folders present in ``network``.
+
+    Range partitioning on (date, friend_spend) splits a busy date over several
+    tasks (each writes one sorted file of that date). It samples its input
+    first, so the input is persisted (memory, spilling to disk) to be computed
+    once; lost blocks are recomputed from lineage.
+    """
+    network = network.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (network.repartitionByRange("date", F.desc("friend_spend"), "passenger_id")
+         .sortWithinPartitions("date", F.desc("friend_spend"), "passenger_id")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("date").parquet(path))
+    finally:
+        network.unpersist()
 
 
 def read_spend_by_date(spark: SparkSession, path: str) -> DataFrame:

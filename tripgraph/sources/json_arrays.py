@@ -13,17 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripgraph.functions.messages import integer_field, number_field, text_field
+from tripgraph.functions.messages import typed_field
 from tripgraph.schemas import RAW_TRIP
-from pyspark.sql import types as T
-
-
-def _field(element, field: T.StructField):
-    if isinstance(field.dataType, T.StringType):
-        return text_field(element, field.name)
-    if isinstance(field.dataType, T.LongType):
-        return integer_field(element, field.name)
-    return number_field(element, field.name)
 
 
 def parsed_files(files: DataFrame) -> DataFrame:
@@ -47,7 +38,7 @@ def trip_records(parsed: DataFrame) -> DataFrame:
     """(file_name, position, 18 trip fields) for every element of every valid file."""
     exploded = parsed.where("valid").select("file_name", F.posexplode("elements").alias("position", "e"))
     return exploded.select("file_name", F.col("position").cast("bigint"),
-                           *[_field(F.col("e"), f).alias(f.name) for f in RAW_TRIP.fields])
+                           *[typed_field(F.col("e"), f).alias(f.name) for f in RAW_TRIP.fields])
 
 
 def scan_json_array_files(files: DataFrame) -> DataFrame:
