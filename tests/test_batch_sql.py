@@ -31,6 +31,8 @@ CASES = [
     (spend.friend_degree_counts, q.FRIEND_DEGREE_COUNTS_SQL),
     (spend.edge_quality_report, q.EDGE_QUALITY_REPORT_SQL),
     (spend.location_text_parse, q.LOCATION_TEXT_PARSE_SQL),
+    (spend.cohort_overlap_by_date, q.COHORT_OVERLAP_BY_DATE_SQL),
+    (spend.daily_network_reach, q.DAILY_NETWORK_REACH_SQL),
 ]
 
 

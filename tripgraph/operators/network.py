@@ -139,3 +139,17 @@ def top_contributing_friends(daily: DataFrame, edges: DataFrame, leaders: DataFr
     return (contributions.withColumn("friend_rank", F.row_number().over(w))
             .where(F.col("friend_rank") <= m)
             .select("date", "passenger_id", "friend_rank", "friend_id", "contribution"))
+
+
+def daily_network_reach(daily: DataFrame, network: DataFrame) -> DataFrame:
+    """Per date: passengers who spent, how many of them had a spending friend that day, and both
+    groups' own spend. Both inputs are keyed by (date, passenger_id), so the left join reuses
+    their partitioning and the result is one partially aggregated row per date."""
+    flagged = daily.join(network.select("date", "passenger_id", F.lit(1).alias("_net")),
+                         ["date", "passenger_id"], "left")
+    return (flagged.groupBy("date")
+            .agg(F.count(F.lit(1)).alias("spenders"),
+                 F.count("_net").alias("networked"),
+                 F.sum("sum_total_amount").cast(TOTALS).alias("spend"),
+                 F.sum(F.when(F.col("_net").isNotNull(), F.col("sum_total_amount"))).cast(TOTALS)
+                 .alias("networked_spend")))

@@ -42,3 +42,18 @@ def spend_history(network: DataFrame, passengers: DataFrame) -> DataFrame:
     """Network spend rows, on every date, of the passengers listed in ``passengers``."""
     ids = passengers.select("passenger_id").distinct()
     return network.join(ids, "passenger_id", "left_semi").select("date", "passenger_id", "self_spend", "friend_spend")
+
+
+def cohort_overlap_by_date(network: DataFrame, n: int = 1000) -> DataFrame:
+    """Per date: the top-n cohort's size and how many of it were in the previous day's top n.
+
+    Shows how fast a cohort fixed at stream start goes stale. Both sides hold at
+    most n rows per date, so the join moves at most n rows per date.
+    """
+    cohorts = rank_by_friend_spend(network, n).select("date", "passenger_id")
+    previous = cohorts.select(F.date_add("date", 1).alias("date"), "passenger_id", F.lit(1).alias("_was"))
+    return (cohorts.join(previous, ["date", "passenger_id"], "left")
+            .groupBy("date")
+            .agg(F.count(F.lit(1)).alias("cohort_size"),
+                 F.count("_was").alias("carried_over"))
+            .withColumn("new_members", F.col("cohort_size") - F.col("carried_over")))

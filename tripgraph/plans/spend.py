@@ -223,6 +223,15 @@ def friend_circles(spark: SparkSession, folder: str) -> DataFrame:
     return graph.friend_circles(load_edges(spark, folder))
 
 
+def cohort_overlap_by_date(spark: SparkSession, folder: str, n: int = 1000) -> DataFrame:
+    return ranking.cohort_overlap_by_date(load_network_spend(spark, folder), n)
+
+
+def daily_network_reach(spark: SparkSession, folder: str) -> DataFrame:
+    daily = load_daily_spend(spark, folder)
+    return net.daily_network_reach(daily, net.network_spend(daily, load_edges(spark, folder)))
+
+
 # ---- serving-table upserts ----------------------------------------------------------------
 
 def upsert_network_spend(trips: DataFrame, edges: DataFrame, by_date: str) -> DataFrame:

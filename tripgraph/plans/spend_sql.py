@@ -188,3 +188,17 @@ SELECT fleet, pickup_location,
        CASE WHEN d_ok THEN try_cast(trim(dp[2]) AS DOUBLE) END AS dropoff_lon_text,
        coalesce(d_ok AND try_cast(trim(dp[1]) AS DOUBLE) = dropoff_lat AND try_cast(trim(dp[2]) AS DOUBLE) = dropoff_lon, false) AS dropoff_matches
 FROM num"""
+
+COHORT_OVERLAP_BY_DATE_SQL = f"""WITH {NETWORK_CTE},
+cohorts AS (SELECT date, passenger_id FROM ranked WHERE rank <= 1000)
+SELECT c.date, count(*) AS cohort_size, count(p.passenger_id) AS carried_over,
+       count(*) - count(p.passenger_id) AS new_members
+FROM cohorts c LEFT JOIN cohorts p ON p.passenger_id = c.passenger_id AND p.date + 1 = c.date
+GROUP BY c.date"""
+
+DAILY_NETWORK_REACH_SQL = f"""WITH {NETWORK_CTE}
+SELECT d.date, count(*) AS spenders, count(n.passenger_id) AS networked,
+       CAST(sum(d.sum_total_amount) AS DECIMAL(38,2)) AS spend,
+       CAST(sum(CASE WHEN n.passenger_id IS NOT NULL THEN d.sum_total_amount END) AS DECIMAL(38,2)) AS networked_spend
+FROM daily d LEFT JOIN network n ON n.date = d.date AND n.passenger_id = d.passenger_id
+GROUP BY d.date"""
