@@ -77,3 +77,13 @@ def test_published_messages(spark):
         assert r.geo_hash == bisection.encode(r.dropoff_lat, r.dropoff_lon, 6)
         assert round(r.dropoff_lat, 5) == r.dropoff_lat and len(r.dropoff_time) == 19
         assert r.msg_key in ("yellow", "green")
+
+
+def test_live_job_sets_rejected_messages_aside(spark):
+    folder = scale_folder("odd")
+    out = work_dir(spark, "test_rejects")
+    streams.live_cell_counts(spark, folder, out=out)
+    aside = spark.read.parquet(f"{out}/rejects").groupBy("reason").count()
+    expected = live_plans.trip_event_rejects_by_reason(spark, folder)
+    got = {(r.reason, r["count"]) for r in aside.collect()}
+    assert got == {(r.reason, r.rows) for r in expected.collect()} and got

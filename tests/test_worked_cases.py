@@ -17,6 +17,7 @@ TRIP_SCHEMA = ("fleet string, dropoff_time string, dropoff_lat double, dropoff_l
 
 
 def test_network_spend_worked_case(spark):
+    # made-up trips for the test, each row exercising one rule
     trips = spark.createDataFrame([
         ("yellow", "2016-01-01 08:00:00", 40.758, -73.9855, 10.10, 1),   # two trips in one day
         ("yellow", "2016-01-01 23:59:59", 40.758, -73.9855, 5.20, 1),    # last second of the day

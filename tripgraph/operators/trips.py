@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripgraph.functions import geohash
+from tripgraph.functions.location import format_location, parse_location
 from tripgraph.functions.money import TOTALS, to_cents
 from tripgraph.functions.times import parse_trip_time
 from tripgraph.schemas import TRIP_FIELDS
@@ -134,7 +135,6 @@ def duplicate_trip_report(trips: DataFrame) -> DataFrame:
 
 def location_texts(trips: DataFrame) -> DataFrame:
     """Pickup and drop-off ``"lat, lon"`` text built from the coordinate columns."""
-    from tripgraph.functions.location import format_location
     return trips.select(
         "fleet", "pickup_lat", "pickup_lon",
         format_location(F.col("pickup_lat"), F.col("pickup_lon")).alias("pickup_text"),
@@ -145,7 +145,6 @@ def location_texts(trips: DataFrame) -> DataFrame:
 
 def location_text_parse(trips: DataFrame) -> DataFrame:
     """Location text parsed back to numbers and compared with the coordinate columns."""
-    from tripgraph.functions.location import parse_location
     p = parse_location(F.col("pickup_location"))
     d = parse_location(F.col("dropoff_location"))
     staged = trips.select("fleet", "pickup_location", "pickup_lat", "pickup_lon", p.alias("_p"),

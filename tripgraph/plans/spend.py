@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripgraph.operators import edges as edge_ops
 from tripgraph.operators import graph
@@ -11,9 +12,17 @@ from tripgraph.operators import network as net
 from tripgraph.operators import ranking
 from tripgraph.operators import trips as trip_ops
 from tripgraph.session import shared_dir, use_utc, work_dir
-from tripgraph.sinks import serving
+from tripgraph.sinks import files, serving
 from tripgraph.sources.tables import fleet_trips, read_table
 
+FRIEND_PAIRS = T.StructType([
+    T.StructField("date", T.DateType()),
+    T.StructField("passenger_id", T.LongType()),
+    T.StructField("passenger_amount", T.DecimalType(38, 2)),
+    T.StructField("friend_id", T.LongType()),
+    T.StructField("friend_amount", T.DecimalType(38, 2)),
+])
+
 # The last full day of trips; the default date of the leaderboards and the cohort.
 DEFAULT_DATE = "2025-05-31"
 DEFAULT_PERIOD = ("2025-03-01", "2025-05-31")
@@ -105,10 +114,17 @@ def spend_edge_expansion(spark: SparkSession, folder: str) -> DataFrame:
     return net.expand_spend_to_edges(load_daily_spend(spark, folder), load_edges(spark, folder))
 
 
-def friend_pairs_by_day(spark: SparkSession, folder: str) -> DataFrame:
+def friend_pairs_by_day(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Friend pairs exported as CSV files sorted by (date, passenger_id, friend_id).
+
+    The global sort range-partitions the pairs, so part files hold consecutive
+    key ranges, in order. Returns the written pairs, in that order.
+    """
+    out = out or work_dir(spark, "friend_pairs")
     daily = load_daily_spend(spark, folder)
     pairs = net.friend_pairs(net.expand_spend_to_edges(daily, load_edges(spark, folder)), daily)
-    return net.sort_friend_pairs(pairs)
+    files.write_csv(net.sort_friend_pairs(pairs), out)
+    return net.sort_friend_pairs(files.read_csv(spark, out, FRIEND_PAIRS))
 
 
 def register_views(spark: SparkSession, folder: str, prefix: str = "") -> dict[str, DataFrame]:

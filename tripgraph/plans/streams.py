@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tripgraph.functions import geohash, messages
 from tripgraph.functions.times import format_message_time
-from tripgraph.plans import live as live_plans
 from tripgraph.plans import spend
 from tripgraph.session import use_utc, work_dir
 from tripgraph.sources.tables import fleet_trips
@@ -25,12 +24,19 @@ AVAILABLE_NOW = {"availableNow": True}
 
 def live_cell_counts(spark: SparkSession, folder: str, date: str = spend.DEFAULT_DATE, n: int = 1000,
                      out: str | None = None, clock: str = live.ARRIVAL, delay: str = "10 minutes") -> DataFrame:
-    """Run the live job over the whole message table and return the live-cells table."""
+    """Run the live job over the whole message table and return the live-cells table.
+
+    Messages the job cannot count are set aside, with their reason, in
+    ``{out}/rejects`` by a second query over the same source.
+    """
     use_utc(spark)
     out = out or work_dir(spark, f"live_cells_{clock}")
     cohort = live.snapshot_cohort(spend.high_value_cohort(spark, folder, date, n), f"{out}/cohort")
+    rejects = live.start_rejects(table_stream(spark, folder), f"{out}/rejects", f"{out}/rejects_checkpoint",
+                                 trigger=AVAILABLE_NOW)
     query = live.start_live_cells(table_stream(spark, folder), cohort, f"{out}/cells", f"{out}/checkpoint",
                                   clock=clock, delay=delay, trigger=AVAILABLE_NOW)
+    live.run_to_completion(rejects)
     live.run_to_completion(query)
     return live.read_live_cells(spark, f"{out}/cells")
 

@@ -9,7 +9,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -83,10 +82,3 @@ def build_session(app: str = "tripgraph", master: str | None = None,
     spark = builder.getOrCreate()
     use_utc(spark)
     return spark
-
-
-def env_path(name: str) -> str:
-    value = os.environ.get(name)
-    if not value:
-        raise RuntimeError(f"environment variable {name} is not set")
-    return value

@@ -82,6 +82,18 @@ def start_live_cells(log: DataFrame, cohort: DataFrame, sink: str, checkpoint: s
     return writer.trigger(**(trigger or {"processingTime": length})).start()
 
 
+def start_rejects(log: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Set aside the messages the live job cannot count: each with its first failing reason,
+    appended exactly once to a file sink."""
+    from tripgraph.functions import messages
+    rejected = (messages.with_reject_reason(log, "msg_value", "reason")
+                .where(F.col("reason").isNotNull())
+                .select("src_partition", "src_offset", "arrived_at", "msg_key", "msg_value", "reason"))
+    writer = (rejected.writeStream.outputMode("append").format("parquet")
+              .option("checkpointLocation", checkpoint).option("path", sink))
+    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
+
+
 def read_live_cells(spark: SparkSession, sink: str) -> DataFrame:
     """Newest row of every (geo_hash, window_end) in the live-cells table."""
     if not path_exists(spark, sink):
