@@ -100,7 +100,7 @@ def cell_count_zoom_levels(counted: DataFrame, levels=ZOOM_LEVELS) -> DataFrame:
     """Counts rolled up to coarser cells, one pass over the messages for all levels."""
     per_level = counted.select("geo_hash", F.explode(F.array(*[F.lit(p) for p in levels])).alias("precision"))
     return (per_level.where(F.length("geo_hash") >= F.col("precision"))
-            .groupBy("precision", F.expr("substr(geo_hash, 1, precision)").alias("cell"))
+            .groupBy("precision", F.substr("geo_hash", F.lit(1), F.col("precision")).alias("cell"))
             .agg(F.count(F.lit(1)).alias("count"))
             .select(F.col("precision").cast("int"), "cell", "count"))
 
@@ -152,8 +152,9 @@ def late_event_profile(log: DataFrame) -> DataFrame:
     d = decoded_events(log.select("arrived_at", "msg_value"))
     micros = F.unix_micros(F.col("arrived_at")) - F.unix_micros(F.col("m.dropoff_time"))
     measured = d.where(F.col("m.dropoff_time").isNotNull()).select(micros.alias("late_us"))
-    band = F.when(F.lit(False), None)
-    for name, bound in LATENESS_BANDS:
+    (first_name, first_bound), *rest = LATENESS_BANDS
+    band = F.when(F.col("late_us") < first_bound * 1_000_000, first_name)
+    for name, bound in rest:
         band = band.when(F.col("late_us") < bound * 1_000_000, name)
     band = band.otherwise(LATEST_BAND)
     return (measured.groupBy(band.alias("band"))
