@@ -121,12 +121,13 @@ def top_contributing_friends(daily: DataFrame, edges: DataFrame, leaders: DataFr
     """For each leader (date, passenger_id), the m friends contributing most to their friend spend.
 
     A friend contributes its daily spend times the number of edges from the
-    leader to it. ``leaders`` holds at most k rows per date, so the edge side
-    is cut down by a semi-join before anything is aggregated.
+    leader to it. ``leaders`` holds at most k rows per date (a ranking
+    parameter), so its ids are broadcast and the edge side is cut down by a
+    semi-join before anything is aggregated.
     """
     leader_ids = leaders.select("date", "passenger_id")
-    leader_edges = (edges.join(leader_ids.select(F.col("passenger_id").alias("self_id")).distinct(),
-                               "self_id", "left_semi")
+    leader_set = F.broadcast(leader_ids.select(F.col("passenger_id").alias("self_id")).distinct())
+    leader_edges = (edges.join(leader_set, "self_id", "left_semi")
                     .groupBy("self_id", "friend_id").agg(F.count(F.lit(1)).alias("edges")))
     friend_daily = daily.select("date", F.col("passenger_id").alias("friend_id"),
                                 F.col("sum_total_amount").alias("amount"))

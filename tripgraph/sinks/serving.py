@@ -53,10 +53,15 @@ def read_spend_by_date(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_spend_by_passenger(network: DataFrame, path: str, buckets: int = PASSENGER_BUCKETS) -> None:
-    """Rewrite the by-passenger copy from complete network spend."""
+    """Rewrite the by-passenger copy from complete network spend.
+
+    Range partitioning on (bucket, passenger_id) spreads every bucket over as
+    many tasks as its size needs; each task writes one file holding a
+    contiguous id range of one bucket, sorted by id and date.
+    """
     (network.withColumn("passenger_bucket", passenger_bucket(F.col("passenger_id"), buckets))
-     .repartition("passenger_bucket")
-     .sortWithinPartitions("passenger_id", "date")
+     .repartitionByRange("passenger_bucket", "passenger_id")
+     .sortWithinPartitions("passenger_bucket", "passenger_id", "date")
      .write.mode("overwrite").partitionBy("passenger_bucket").parquet(path))
 
 
