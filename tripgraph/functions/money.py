@@ -7,7 +7,6 @@ order in which Spark adds partial results.
 """
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 CENTS = "decimal(12,2)"
 TOTALS = "decimal(38,2)"

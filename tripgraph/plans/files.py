@@ -10,10 +10,14 @@ from pyspark.sql import types as T
 from tripgraph.functions.money import to_cents
 from tripgraph.functions.times import parse_trip_time
 from tripgraph.operators import edges as edge_ops
+from tripgraph.operators import network as net
 from tripgraph.operators import records as rec
+from tripgraph.operators import trips as trip_ops
+from tripgraph.plans import spend
 from tripgraph.schemas import AMOUNT_FIELDS, EDGE, RAW_TRIP, TRIP, TRIP_FIELDS
 from tripgraph.session import use_utc, work_dir
 from tripgraph.sinks import files as sinks
+from tripgraph.sinks import serving
 from tripgraph.sources import json_arrays
 from tripgraph.sources.tables import fleet_trips, read_table, union_all
 
@@ -49,20 +53,24 @@ def normalize_fleet_records(spark: SparkSession, folder: str, fleet: str, seed:
 
 
 def normalize_green_records(spark: SparkSession, folder: str, seed: int = rec.DEFAULT_SEED) -> DataFrame:
+    """Raw green CSV records normalized to canonical trips (see :func:`normalize_fleet_records`)."""
     return normalize_fleet_records(spark, folder, "green", seed)
 
 
 def normalize_yellow_records(spark: SparkSession, folder: str, seed: int = rec.DEFAULT_SEED) -> DataFrame:
+    """Raw yellow CSV records normalized to canonical trips (see :func:`normalize_fleet_records`)."""
     return normalize_fleet_records(spark, folder, "yellow", seed)
 
 
 def passenger_id_assignment(spark: SparkSession, folder: str, seed: int = rec.DEFAULT_SEED) -> DataFrame:
+    """A repeatable seeded passenger id for every raw line but headers and blank lines."""
     use_utc(spark)
     return union_all(*[rec.assign_passenger_ids(read_table(spark, folder, f"{fleet}_records"), fleet, seed)
                        for fleet in ("green", "yellow")])
 
 
 def raw_record_rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines set aside by normalization, per fleet and first failing reason."""
     use_utc(spark)
     return union_all(*[rec.record_rejects_by_reason(read_table(spark, folder, f"{fleet}_records"), fleet)
                        for fleet in ("green", "yellow")])
@@ -148,17 +156,20 @@ def trip_json_array_split(spark: SparkSession, folder: str, chunk_size: int = DE
 # ---- trip exports -------------------------------------------------------------------------
 
 def _export_input(spark: SparkSession, folder: str) -> DataFrame:
+    """Both fleets' typed trips with ``fleet``, in canonical column order."""
     use_utc(spark)
     return fleet_trips(spark, folder).select("fleet", *TRIP_FIELDS)
 
 
 def trips_csv_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Both fleets' trips written as CSV with a header (overwriting ``out``) and read back."""
     path = out or work_dir(spark, "trips_csv")
     sinks.write_csv(_export_input(spark, folder), path)
     return sinks.read_csv(spark, path, EXPORT_SCHEMA)
 
 
 def trips_jsonl_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Both fleets' trips written as JSON lines keeping null fields (overwriting ``out``) and read back."""
     path = out or work_dir(spark, "trips_jsonl")
     sinks.write_jsonl(_export_input(spark, folder), path)
     return sinks.read_jsonl(spark, path, EXPORT_SCHEMA)
@@ -166,6 +177,7 @@ def trips_jsonl_export(spark: SparkSession, folder: str, out: str | None = None)
 
 def trips_json_array_export(spark: SparkSession, folder: str, max_records: int = DEFAULT_ARRAY_FILE_SIZE,
                             out: str | None = None) -> DataFrame:
+    """Both fleets' trips written as files of one JSON array of at most ``max_records`` objects, read back."""
     path = out or work_dir(spark, "trips_json_arrays")
     sinks.write_json_arrays(_export_input(spark, folder), path, max_records)
     return sinks.read_json_arrays(spark, path, EXPORT_SCHEMA)
@@ -233,10 +245,6 @@ def raw_records_to_serving(spark: SparkSession, folder: str, seed: int = rec.DEF
     """Raw green and yellow records -> canonical trips with passenger ids -> network spend with
     both edge sources -> both serving layouts. Returns the by-date serving table.
     """
-    from tripgraph.plans import spend
-    from tripgraph.operators import network as net
-    from tripgraph.operators import trips as trip_ops
-
     use_utc(spark)
     out = out or work_dir(spark, "raw_to_serving")
     trips = union_all(*[
@@ -247,4 +255,4 @@ def raw_records_to_serving(spark: SparkSession, folder: str, seed: int = rec.DEF
     network = net.network_spend(net.daily_passenger_spend(trip_ops.valid_trips(trips)),
                                 spend.load_edges(spark, folder))
     by_date, _ = spend.publish_network_spend(network, out)
-    return spend.serving.read_spend_by_date(spark, by_date)
+    return serving.read_spend_by_date(spark, by_date)

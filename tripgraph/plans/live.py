@@ -18,56 +18,69 @@ SPARSE_BELOW = 2
 
 
 def load_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored message log; pins the session to UTC."""
     use_utc(spark)
     return read_table(spark, folder, "trip_events")
 
 
 def load_cohort(spark: SparkSession, folder: str, date: str = spend.DEFAULT_DATE, n: int = 1000) -> DataFrame:
+    """The high-value cohort of ``date`` (top n by friend spend)."""
     return spend.high_value_cohort(spark, folder, date, n)
 
 
 def trip_event_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivery decoded into typed fields and flagged ``usable`` for the live job."""
     return ev.trip_event_decode(load_log(spark, folder))
 
 
 def trip_event_rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries the live job must set aside, counted by first failing reason."""
     return ev.trip_event_rejects_by_reason(load_log(spark, folder))
 
 
 def event_geohash_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per message with coordinates: the sent cell against the 6-character cell of its coordinates."""
     return ev.event_geohash_check(load_log(spark, folder))
 
 
 def geohash_cell_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct cell text among decoded messages, with validity, center and half-widths."""
     return ev.geohash_cell_decode(load_log(spark, folder))
 
 
 def event_log_continuity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per log partition: deliveries, distinct offsets, gaps, redeliveries and arrival span."""
     return ev.event_log_continuity(load_log(spark, folder))
 
 
 def late_event_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries by lateness band (arrival minus drop-off), to choose a watermark."""
     return ev.late_event_profile(load_log(spark, folder))
 
 
 def approx_cell_distinct_passengers(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct passengers per cell among usable messages."""
     return ev.approx_cell_distinct_passengers(load_log(spark, folder))
 
 
 def cohort_event_filter(spark: SparkSession, folder: str, date: str = spend.DEFAULT_DATE, n: int = 1000) -> DataFrame:
+    """Deliveries whose passenger (a JSON integer) is in the cohort, cell as sent."""
     return ev.cohort_events(load_log(spark, folder), load_cohort(spark, folder, date, n))
 
 
 def cohort_cell_counts(spark: SparkSession, folder: str, date: str = spend.DEFAULT_DATE, n: int = 1000) -> DataFrame:
+    """Usable cohort messages counted per cell over the whole log, with cell centers."""
     return ev.cell_counts(ev.counted_cohort_events(load_log(spark, folder), load_cohort(spark, folder, date, n)))
 
 
 def cohort_event_share_by_minute(spark: SparkSession, folder: str, date: str = spend.DEFAULT_DATE,
                                  n: int = 1000) -> DataFrame:
+    """Per arrival minute: all deliveries, usable ones and cohort ones."""
     return ev.cohort_event_share_by_minute(load_log(spark, folder), load_cohort(spark, folder, date, n))
 
 
 def cell_count_zoom_levels(spark: SparkSession, folder: str, date: str = spend.DEFAULT_DATE, n: int = 1000) -> DataFrame:
+    """Cohort drop-off counts rolled up to coarser cells of 4, 5 and 6 characters."""
     return ev.cell_count_zoom_levels(ev.counted_cohort_events(load_log(spark, folder), load_cohort(spark, folder, date, n)))
 
 
@@ -93,5 +106,6 @@ def live_map(cells: DataFrame, as_of, sparse_below: int = SPARSE_BELOW) -> DataF
 
 def live_map_as_of(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, ttl: str = TTL,
                    date: str = spend.DEFAULT_DATE, n: int = 1000) -> DataFrame:
+    """The live map at ``as_of``: each cell's newest unexpired count, classed sparse or busy."""
     windowed = cohort_dropoffs_windowed_batch(spark, folder, date, n)
     return live_map(ev.live_cells(windowed, ttl), as_of)

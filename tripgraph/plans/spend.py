@@ -31,75 +31,92 @@ DEFAULT_PERIOD = ("2025-03-01", "2025-05-31")
 # ---- inputs -------------------------------------------------------------------------------
 
 def load_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed trips of both fleets with a ``fleet`` column; pins the session to UTC."""
     use_utc(spark)
     return fleet_trips(spark, folder)
 
 
 def load_valid_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid trips of both fleets (see :func:`tripgraph.operators.trips.valid_trips`)."""
     return trip_ops.valid_trips(load_trips(spark, folder))
 
 
 def load_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """The directed edge bag: typed edges plus the text edges whose fields are integers."""
     return edge_ops.edge_union(read_table(spark, folder, "friend_edges"), read_table(spark, folder, "friend_edges_text"))
 
 
 def load_daily_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each passenger's spend per drop-off day over valid trips."""
     return net.daily_passenger_spend(load_valid_trips(spark, folder))
 
 
 def load_network_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Own and same-day friends' spend per date and passenger (lazy, nothing written)."""
     return net.network_spend(load_daily_spend(spark, folder), load_edges(spark, folder))
 
 
 # ---- trips --------------------------------------------------------------------------------
 
 def valid_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid trips of both fleets, typed, with their drop-off date and total in cents."""
     return load_valid_trips(spark, folder)
 
 
 def trip_rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip rows of each fleet failing validation, counted under their first failing check."""
     return trip_ops.trip_rejects_by_reason(load_trips(spark, folder))
 
 
 def spend_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid trips narrowed to drop-off time, 7-character drop-off cell, total and passenger."""
     return trip_ops.spend_facts(load_valid_trips(spark, folder))
 
 
 def trip_time_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Both time texts of every trip row parsed in either accepted layout, with the drop-off date."""
     return trip_ops.trip_time_parse(load_trips(spark, folder))
 
 
 def fleet_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fleet and drop-off day: valid trips, distinct passengers and spend."""
     return trip_ops.fleet_daily_summary(load_valid_trips(spark, folder))
 
 
 def daily_cell_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and 7-character drop-off cell: spend, trips and distinct passengers."""
     return trip_ops.daily_cell_spend(load_valid_trips(spark, folder))
 
 
 def duplicate_trip_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fleet: rows, distinct rows, repeated rows and rows that occur more than once."""
     return trip_ops.duplicate_trip_report(load_trips(spark, folder))
 
 
 def trip_location_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickup and drop-off ``"lat, lon"`` text built from the coordinates at full precision."""
     return trip_ops.location_texts(load_trips(spark, folder))
 
 
 def location_text_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Location text of every trip parsed back to numbers and checked against the coordinates."""
     return trip_ops.location_text_parse(load_trips(spark, folder))
 
 
 # ---- edges --------------------------------------------------------------------------------
 
 def friend_edge_union(spark: SparkSession, folder: str) -> DataFrame:
+    """One directed edge bag from the typed edge table and the text edge file."""
     return load_edges(spark, folder)
 
 
 def friend_degree_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Out- and in-degree and distinct friends of every id in the edge bag."""
     return edge_ops.friend_degree_counts(load_edges(spark, folder))
 
 
 def edge_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality figures of the edge sources: rows, rejects, duplicates, self-loops, reciprocity, ids."""
     return edge_ops.edge_quality_report(read_table(spark, folder, "friend_edges"),
                                         read_table(spark, folder, "friend_edges_text"))
 
@@ -107,10 +124,12 @@ def edge_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 # ---- network spend ------------------------------------------------------------------------
 
 def daily_passenger_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each passenger's total spend per drop-off day over both fleets' valid trips."""
     return load_daily_spend(spark, folder)
 
 
 def spend_edge_expansion(spark: SparkSession, folder: str) -> DataFrame:
+    """Each passenger-day of spend repeated once per outgoing edge: the first network join."""
     return net.expand_spend_to_edges(load_daily_spend(spark, folder), load_edges(spark, folder))
 
 
@@ -157,6 +176,7 @@ GROUP BY date, passenger_id
 
 
 def network_spend_sql(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
+    """Network spend computed by Spark SQL over the registered views."""
     register_views(spark, folder, prefix)
     return spark.sql(NETWORK_SPEND_FROM_VIEWS_SQL.format(prefix=prefix))
 
@@ -189,14 +209,17 @@ def network_spend(spark: SparkSession, folder: str) -> DataFrame:
 # ---- leaderboards -------------------------------------------------------------------------
 
 def daily_leaderboard(spark: SparkSession, folder: str, date: str = DEFAULT_DATE, k: int = 10) -> DataFrame:
+    """The k passengers of ``date`` whose friends spent the most, with their own spend."""
     return ranking.daily_leaderboard(load_network_spend(spark, folder), date, k)
 
 
 def high_value_cohort(spark: SparkSession, folder: str, date: str = DEFAULT_DATE, n: int = 1000) -> DataFrame:
+    """The cohort followed by the live job: the top n passengers by friend spend on ``date``."""
     return ranking.high_value_cohort(load_network_spend(spark, folder), date, n)
 
 
 def leaderboard_all_dates(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The top-k leaderboard of friend spend for every date at once."""
     return ranking.leaderboard_all_dates(load_network_spend(spark, folder), k)
 
 
@@ -214,11 +237,13 @@ def passenger_spend_history(spark: SparkSession, folder: str, passengers: DataFr
 
 def passenger_period_network_spend(spark: SparkSession, folder: str, first: str = DEFAULT_PERIOD[0],
                                    last: str = DEFAULT_PERIOD[1]) -> DataFrame:
+    """Network spend summed per passenger over the dates ``first``..``last``."""
     return net.period_network_spend(load_network_spend(spark, folder), first, last)
 
 
 def top_contributing_friends(spark: SparkSession, folder: str, date: str = DEFAULT_DATE,
                              k: int = 10, m: int = 5) -> DataFrame:
+    """For each of the k leaders of ``date``, the m friends contributing most to their friend spend."""
     daily = load_daily_spend(spark, folder)
     edges = load_edges(spark, folder)
     leaders = ranking.daily_leaderboard(net.network_spend(daily, edges), date, k)
@@ -226,10 +251,12 @@ def top_contributing_friends(spark: SparkSession, folder: str, date: str = DEFAU
 
 
 def two_hop_friend_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and passenger, the same-day spend of friends of friends who are not direct friends."""
     return net.two_hop_friend_spend(load_daily_spend(spark, folder), load_edges(spark, folder))
 
 
 def approx_daily_spend_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of daily spend for every date."""
     return net.daily_spend_quantiles(load_daily_spend(spark, folder))
 
 
@@ -240,10 +267,12 @@ def friend_circles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cohort_overlap_by_date(spark: SparkSession, folder: str, n: int = 1000) -> DataFrame:
+    """Per date, the top-n cohort's size and how many of it were in the previous day's cohort."""
     return ranking.cohort_overlap_by_date(load_network_spend(spark, folder), n)
 
 
 def daily_network_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date, spenders, how many had a friend who spent that day, and both groups' spend."""
     daily = load_daily_spend(spark, folder)
     return net.daily_network_reach(daily, net.network_spend(daily, load_edges(spark, folder)))
 

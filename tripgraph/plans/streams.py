@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgraph.functions import geohash, messages
-from tripgraph.functions.times import format_message_time
+from tripgraph.functions.times import format_message_time, parse_trip_time
 from tripgraph.plans import spend
 from tripgraph.session import use_utc, work_dir
 from tripgraph.sources.tables import fleet_trips
@@ -66,7 +66,6 @@ def trip_event_dedup_stream(spark: SparkSession, folder: str, out: str | None =
 def trip_messages(trips: DataFrame, key_col: str = "fleet", precision: int = 6) -> DataFrame:
     """(msg_key, msg_value, dropoff_ts) of every trip whose drop-off time parses and whose fare and
     drop-off coordinates are present: a six-field JSON drop-off message keyed by ``key_col``."""
-    from tripgraph.functions.times import parse_trip_time
     base = trips.select(
         F.col(key_col).alias("msg_key"),
         parse_trip_time(F.col("dropoff_time")).alias("dropoff_ts"),
@@ -103,6 +102,7 @@ def read_published(spark: SparkSession, target: str, fmt: str = "parquet") -> Da
 
 
 def publish_trip_events(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every publishable trip sent as a six-field JSON drop-off message keyed by fleet; returns the messages read back."""
     use_utc(spark)
     out = out or work_dir(spark, "published")
     write_messages(trip_messages(fleet_trips(spark, folder)), out)
