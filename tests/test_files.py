@@ -153,3 +153,26 @@ def test_typed_tables_rerun_replaces(spark):
     assert n1 == n2 == read_table(spark, folder, "yellow_trips").count() + read_table(spark, folder, "green_trips").count()
     assert edges == files.edge_ops.edge_union(read_table(spark, folder, "friend_edges"),
                                               read_table(spark, folder, "friend_edges_text")).count()
+
+
+def test_network_spend_from_catalog_does_not_shuffle_the_graph(spark):
+    folder = scale_folder("sf0.001")
+    location = work_dir(spark, "test_catalog")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = files.network_spend_from_catalog(spark, folder, location=location, database="catalog_check")
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        expected = duck_for(folder)
+        from tripgraph.plans.spend_sql import NETWORK_SPEND_SQL
+        assert_same_rows(got, expected, NETWORK_SPEND_SQL)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    scan = [line for line in plan.splitlines() if "catalog_check.friend_edges" in line]
+    assert scan and "Bucketed: true" in scan[0]
+    # nothing between the join and the bucketed edge scan re-partitions the graph
+    lines = plan.splitlines()
+    i = next(k for k, line in enumerate(lines) if "catalog_check.friend_edges" in line)
+    depth = len(lines[i]) - len(lines[i].lstrip(" :+-"))
+    above = [line for line in lines[max(0, i - 4):i] if "Exchange" in line
+             and len(line) - len(line.lstrip(" :+-")) == depth - 3]
+    assert not above

@@ -194,9 +194,12 @@ CREATE TABLE IF NOT EXISTS {name} (
   total_amount DECIMAL(12,2), passenger_id BIGINT)
 USING parquet LOCATION '{location}'"""
 
+# The edge table is bucketed (and sorted) by self_id: joins of spend to the graph on
+# passenger_id = self_id then read the graph without shuffling it.
 EDGES_TABLE_DDL = """
 CREATE TABLE IF NOT EXISTS {name} (self_id BIGINT, friend_id BIGINT)
-USING parquet LOCATION '{location}'"""
+USING parquet CLUSTERED BY (self_id) SORTED BY (self_id) INTO {buckets} BUCKETS LOCATION '{location}'"""
+EDGE_BUCKETS = 64
 
 
 def conform_trips(trips: DataFrame) -> DataFrame:
@@ -214,12 +217,13 @@ def conform_trips(trips: DataFrame) -> DataFrame:
 
 
 def create_typed_tables(spark: SparkSession, location: str, database: str = "default",
-                        trips_table: str = "trips", edges_table: str = "friend_edges") -> tuple[str, str]:
+                        trips_table: str = "trips", edges_table: str = "friend_edges",
+                        edge_buckets: int = EDGE_BUCKETS) -> tuple[str, str]:
     """Create the typed catalog tables (if missing) with data below ``location``."""
     trips_name, edges_name = f"{database}.{trips_table}", f"{database}.{edges_table}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     spark.sql(TRIPS_TABLE_DDL.format(name=trips_name, location=f"{location}/{trips_table}"))
-    spark.sql(EDGES_TABLE_DDL.format(name=edges_name, location=f"{location}/{edges_table}"))
+    spark.sql(EDGES_TABLE_DDL.format(name=edges_name, location=f"{location}/{edges_table}", buckets=edge_buckets))
     return trips_name, edges_name
 
 
@@ -256,3 +260,17 @@ def raw_records_to_serving(spark: SparkSession, folder: str, seed: int = rec.DEF
                                 spend.load_edges(spark, folder))
     by_date, _ = spend.publish_network_spend(network, out)
     return serving.read_spend_by_date(spark, by_date)
+
+
+def network_spend_from_catalog(spark: SparkSession, folder: str, location: str | None = None,
+                               database: str = "tripgraph_catalog") -> DataFrame:
+    """Network spend computed from the typed catalog tables, loaded first from ``folder``.
+
+    The typed trips are already parsed and in cents; the edge table is bucketed
+    by ``self_id``, so the join of daily spend to the graph shuffles only the
+    daily spend, never the graph. Equals network spend over the stored tables.
+    """
+    typed_trip_tables_load(spark, folder, location=location, database=database)
+    trips = spark.table(f"{database}.trips")
+    edges = spark.table(f"{database}.friend_edges")
+    return net.network_spend(net.daily_passenger_spend(trip_ops.valid_trips(trips)), edges)
