@@ -87,3 +87,32 @@ def test_live_job_sets_rejected_messages_aside(spark):
     expected = live_plans.trip_event_rejects_by_reason(spark, folder)
     got = {(r.reason, r["count"]) for r in aside.collect()}
     assert got == {(r.reason, r.rows) for r in expected.collect()} and got
+
+
+def test_event_time_windows_drop_only_messages_behind_the_watermark(spark):
+    import datetime as dt
+    import json as js
+
+    from tripgraph.schemas import LOG_RECORD
+
+    # made-up drop-off messages for the test; arrival order is given by the file they are in
+    def message(offset, dropoff, cell, passenger=1):
+        value = js.dumps({"dropoff_time": dropoff, "fare": 10.0, "dropoff_lon": -73.98, "dropoff_lat": 40.75,
+                          "passenger_id": passenger, "geo_hash": cell})
+        return (0, offset, "src-000", value, dt.datetime(2025, 6, 1, 9, 0, 0) + dt.timedelta(seconds=offset))
+
+    first = [message(0, "2025-06-01 08:20:03", "dr5ru7"), message(1, "2025-06-01 08:20:05", "dr5ru7"),
+             message(2, "2025-06-01 08:20:07", "dr5ru7", passenger=2)]
+    second = [message(3, "2025-06-01 08:05:00", "dr5ru7"),   # 15 minutes behind: dropped
+              message(4, "2025-06-01 08:15:00", "dr5reg")]   # 5 minutes behind: counted
+    out = work_dir(spark, "test_event_time")
+    for k, rows in enumerate((first, second)):
+        spark.createDataFrame(rows, LOG_RECORD).coalesce(1).write.mode("append").parquet(f"{out}/log")
+        cohort = spark.createDataFrame([(1,)], "passenger_id bigint")
+        q = live.start_live_cells(log_stream(spark, f"{out}/log", pattern="*.parquet", max_files_per_trigger=1),
+                                  cohort, f"{out}/cells", f"{out}/checkpoint", clock=live.EVENT,
+                                  delay="10 minutes", trigger={"availableNow": True})
+        live.run_to_completion(q)
+    rows = live.read_live_cells(spark, f"{out}/cells").collect()
+    got = sorted((r.geo_hash, r.window_end.strftime("%H:%M:%S"), r["count"]) for r in rows)
+    assert got == [("dr5reg", "08:15:10", 1), ("dr5ru7", "08:20:10", 2)]
