@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -142,7 +143,12 @@ def friend_pairs_by_day(spark: SparkSession, folder: str, out: str | None = None
     out = out or work_dir(spark, "friend_pairs")
     daily = load_daily_spend(spark, folder)
     pairs = net.friend_pairs(net.expand_spend_to_edges(daily, load_edges(spark, folder)), daily)
-    files.write_csv(net.sort_friend_pairs(pairs), out)
+    # the global sort samples its input first; persist so the joins run once
+    pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        files.write_csv(net.sort_friend_pairs(pairs), out)
+    finally:
+        pairs.unpersist()
     return net.sort_friend_pairs(files.read_csv(spark, out, FRIEND_PAIRS))
 
 
@@ -229,7 +235,8 @@ def passenger_spend_history(spark: SparkSession, folder: str, passengers: DataFr
     served from the by-passenger layout."""
     out = out or work_dir(spark, "spend_history")
     network = load_network_spend(spark, folder)
-    _, by_passenger = publish_network_spend(network, out)
+    by_passenger = f"{out}/spend_by_passenger"
+    serving.write_spend_by_passenger(network, by_passenger)
     if passengers is None:
         passengers = ranking.daily_leaderboard(network, date, 10)
     return serving.lookup_spend_by_passenger(spark, by_passenger, passengers)
