@@ -33,6 +33,9 @@ CASES = [
     (spend.location_text_parse, q.LOCATION_TEXT_PARSE_SQL),
     (spend.cohort_overlap_by_date, q.COHORT_OVERLAP_BY_DATE_SQL),
     (spend.daily_network_reach, q.DAILY_NETWORK_REACH_SQL),
+    (spend.spend_facts, q.SPEND_FACTS_SQL),
+    (spend.daily_cell_spend, q.DAILY_CELL_SPEND_SQL),
+    (spend.friend_circles, q.FRIEND_CIRCLES_SQL),
 ]
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, duck_for, scale_folder
-from tripgraph.plans import live
+from tripgraph.plans import live, streams
 from tripgraph.plans import live_sql as q
 
 CASES = [
@@ -17,6 +17,11 @@ CASES = [
     (live.cohort_event_share_by_minute, q.COHORT_EVENT_SHARE_BY_MINUTE_SQL),
     (live.cell_count_zoom_levels, q.CELL_COUNT_ZOOM_LEVELS_SQL),
     (live.cohort_dropoffs_windowed_batch, q.COHORT_DROPOFFS_WINDOWED_BATCH_SQL),
+    (live.event_geohash_check, q.EVENT_GEOHASH_CHECK_SQL),
+    (live.geohash_cell_decode, q.GEOHASH_CELL_DECODE_SQL),
+    (live.cohort_cell_counts, q.COHORT_CELL_COUNTS_SQL),
+    (live.live_map_as_of, q.LIVE_MAP_AS_OF_SQL),
+    (streams.publish_trip_events, q.PUBLISH_TRIP_EVENTS_SQL),
 ]
 
 

@@ -1,7 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what the message-log jobs in
 :mod:`tripgraph.plans.live` return; used by the tests, not by the jobs."""
 
-from tripgraph.plans.spend_sql import NETWORK_CTE
+from tripgraph.plans.geohash_sql import decode_cte, encode_cte
+from tripgraph.plans.spend_sql import NETWORK_CTE, TRIPS_CTE, _trip_time
 
 _INTEGER_KINDS = "('BIGINT', 'UBIGINT')"
 _NUMBER_KINDS = "('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')"
@@ -93,3 +94,57 @@ FROM counted GROUP BY 1, 2"""
 
 DISTINCT_LOG_MESSAGES_SQL = """
 SELECT DISTINCT src_partition, src_offset, msg_key, msg_value, arrived_at FROM trip_events"""
+
+EVENT_GEOHASH_CHECK_SQL = f"""WITH {MESSAGES_CTE},
+located AS (
+  SELECT DISTINCT ON (src_partition, src_offset) src_partition, src_offset, geo_hash, dropoff_lat, dropoff_lon
+  FROM decoded_msgs WHERE decoded AND dropoff_lat IS NOT NULL AND dropoff_lon IS NOT NULL),
+points AS (SELECT dropoff_lat AS lat, dropoff_lon AS lon FROM located),
+{encode_cte('cells', 'points', 6)}
+SELECT l.src_partition, l.src_offset, l.geo_hash AS sent_geo_hash, c.cell AS computed_geo_hash,
+       coalesce(l.geo_hash = c.cell, false) AS agrees
+FROM located l JOIN cells c ON c.lat = l.dropoff_lat AND c.lon = l.dropoff_lon"""
+
+GEOHASH_CELL_DECODE_SQL = f"""WITH {MESSAGES_CTE},
+seen AS (SELECT DISTINCT geo_hash AS cell FROM decoded_msgs WHERE decoded AND geo_hash IS NOT NULL),
+{decode_cte('centers', 'seen')}
+SELECT s.cell AS geo_hash, coalesce(regexp_full_match(s.cell, {_VALID_CELL}), false) AS valid,
+       c.lat, c.lon, c.lat_err, c.lon_err
+FROM seen s LEFT JOIN centers c ON c.cell = s.cell"""
+
+COHORT_CELL_COUNTS_SQL = f"""WITH {COHORT_CTE}, {MESSAGES_CTE},
+counts AS (
+  SELECT geo_hash AS cell, count(*) AS count FROM decoded_msgs
+  WHERE usable AND passenger_id IN (SELECT passenger_id FROM cohort) GROUP BY geo_hash),
+{decode_cte('centers', 'counts')}
+SELECT n.cell AS geo_hash, c.lat, c.lon, n.count FROM counts n JOIN centers c ON c.cell = n.cell"""
+
+LIVE_MAP_AS_OF_SQL = f"""WITH {COHORT_CTE}, {MESSAGES_CTE},
+windows AS (
+  SELECT geo_hash AS cell, make_timestamp((epoch_us(arrived_at) // 10000000 + 1) * 10000000) AS window_end,
+         count(*) AS count
+  FROM decoded_msgs WHERE usable AND passenger_id IN (SELECT passenger_id FROM cohort) GROUP BY 1, 2),
+visible AS (
+  SELECT *, row_number() OVER (PARTITION BY cell ORDER BY window_end DESC) AS newest FROM windows
+  WHERE window_end <= TIMESTAMP '2025-06-01 08:30:05'
+    AND TIMESTAMP '2025-06-01 08:30:05' < window_end + INTERVAL 10 SECOND),
+{decode_cte('centers', 'visible')}
+SELECT v.cell AS geo_hash, c.lat, c.lon, v.count, CASE WHEN v.count < 2 THEN 'sparse' ELSE 'busy' END AS class
+FROM visible v JOIN centers c ON c.cell = v.cell WHERE v.newest = 1"""
+
+
+def _round_text(col: str, places: int) -> str:
+    """Round a double half away from zero on its shortest decimal text."""
+    return f"CAST(round(CAST(CAST({col} AS VARCHAR) AS DECIMAL(38,12)), {places}) AS DOUBLE)"
+
+
+PUBLISH_TRIP_EVENTS_SQL = f"""WITH {TRIPS_CTE},
+shaped AS (
+  SELECT fleet AS msg_key, {_trip_time('dropoff_time')} AS dropoff_ts, {_round_text('fare', 2)} AS fare,
+         {_round_text('dropoff_lon', 5)} AS lon, {_round_text('dropoff_lat', 5)} AS lat, passenger_id
+  FROM trips WHERE fare IS NOT NULL AND dropoff_lon IS NOT NULL AND dropoff_lat IS NOT NULL),
+published AS (SELECT * FROM shaped WHERE dropoff_ts IS NOT NULL),
+{encode_cte('cells', 'published', 6)}
+SELECT p.msg_key, strftime(p.dropoff_ts, '%Y-%m-%d %H:%M:%S') AS dropoff_time, p.fare, p.lon AS dropoff_lon,
+       p.lat AS dropoff_lat, p.passenger_id, c.cell AS geo_hash
+FROM published p JOIN cells c ON c.lat = p.lat AND c.lon = p.lon"""

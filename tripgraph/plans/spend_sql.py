@@ -6,6 +6,7 @@ results with the Spark jobs; they are independent statements of the rules, not
 used by the jobs themselves.
 """
 
+from tripgraph.plans.geohash_sql import encode_cte
 from tripgraph.schemas import TRIP_FIELDS
 
 
@@ -202,3 +203,26 @@ SELECT d.date, count(*) AS spenders, count(n.passenger_id) AS networked,
        CAST(sum(CASE WHEN n.passenger_id IS NOT NULL THEN d.sum_total_amount END) AS DECIMAL(38,2)) AS networked_spend
 FROM daily d LEFT JOIN network n ON n.date = d.date AND n.passenger_id = d.passenger_id
 GROUP BY d.date"""
+
+SPEND_FACTS_SQL = f"""WITH {VALID_CTE},
+points AS (SELECT dropoff_lat AS lat, dropoff_lon AS lon FROM valid),
+{encode_cte('cells', 'points', 7)}
+SELECT v.dropoff_time, c.cell AS dropoff_geohash, v.total_amount, v.passenger_id
+FROM valid v JOIN cells c ON c.lat = v.dropoff_lat AND c.lon = v.dropoff_lon"""
+
+DAILY_CELL_SPEND_SQL = f"""WITH {VALID_CTE},
+points AS (SELECT dropoff_lat AS lat, dropoff_lon AS lon FROM valid),
+{encode_cte('cells', 'points', 7)}
+SELECT v.date, c.cell AS dropoff_geohash, count(*) AS trips, count(DISTINCT v.passenger_id) AS passengers,
+       CAST(sum(v.total_amount) AS DECIMAL(38,2)) AS spend
+FROM valid v JOIN cells c ON c.lat = v.dropoff_lat AND c.lon = v.dropoff_lon
+GROUP BY v.date, c.cell"""
+
+# Reachability closure over the undirected graph; every id reaches itself.
+FRIEND_CIRCLES_SQL = f"""WITH RECURSIVE {EDGES_CTE},
+links AS (SELECT self_id AS a, friend_id AS b FROM edges UNION SELECT friend_id, self_id FROM edges),
+reach(node, other) AS (
+  SELECT a, a FROM links
+  UNION
+  SELECT r.node, l.b FROM reach r JOIN links l ON l.a = r.other)
+SELECT node AS passenger_id, min(other) AS circle_id, count(*) AS circle_size FROM reach GROUP BY node"""
