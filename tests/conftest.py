@@ -31,7 +31,8 @@ def scale_folder(name: str) -> str:
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="tripgraph-tests-")
     session = build_session("tripgraph-tests", master="local[4]", shuffle_partitions=8,
-                            **{"spark.checkpoint.dir": checkpoints, "spark.driver.memory": "4g"})
+                            **{"spark.checkpoint.dir": checkpoints, "spark.driver.memory": "4g",
+                               "spark.sql.warehouse.dir": f"{checkpoints}/warehouse"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -36,6 +36,7 @@ CASES = [
     (spend.spend_facts, q.SPEND_FACTS_SQL),
     (spend.daily_cell_spend, q.DAILY_CELL_SPEND_SQL),
     (spend.friend_circles, q.FRIEND_CIRCLES_SQL),
+    (spend.rolling_network_spend, q.ROLLING_NETWORK_SPEND_SQL),
 ]
 
 

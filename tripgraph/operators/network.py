@@ -154,3 +154,19 @@ def daily_network_reach(daily: DataFrame, network: DataFrame) -> DataFrame:
                  F.sum("sum_total_amount").cast(TOTALS).alias("spend"),
                  F.sum(F.when(F.col("_net").isNotNull(), F.col("sum_total_amount"))).cast(TOTALS)
                  .alias("networked_spend")))
+
+
+def rolling_network_spend(network: DataFrame, days: int = 7) -> DataFrame:
+    """Per network-spend row: the passenger's own and friends' spend summed over the ``days``
+    calendar days ending that date (dates without a row add nothing).
+
+    The window is per passenger over its dates, so a group holds at most one
+    row per date, however active the passenger is.
+    """
+    w = (Window.partitionBy("passenger_id").orderBy(F.unix_date("date"))
+         .rangeBetween(-(days - 1), Window.currentRow))
+    return network.select(
+        "date", "passenger_id",
+        F.count(F.lit(1)).over(w).alias("days_with_rows"),
+        F.sum("self_spend").over(w).cast(TOTALS).alias("self_spend_window"),
+        F.sum("friend_spend").over(w).cast(TOTALS).alias("friend_spend_window"))

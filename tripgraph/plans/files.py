@@ -221,7 +221,7 @@ def create_typed_tables(spark: SparkSession, location: str, database: str = "def
                         edge_buckets: int = EDGE_BUCKETS) -> tuple[str, str]:
     """Create the typed catalog tables (if missing) with data below ``location``."""
     trips_name, edges_name = f"{database}.{trips_table}", f"{database}.{edges_table}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}/{database}.db'")
     spark.sql(TRIPS_TABLE_DDL.format(name=trips_name, location=f"{location}/{trips_table}"))
     spark.sql(EDGES_TABLE_DDL.format(name=edges_name, location=f"{location}/{edges_table}", buckets=edge_buckets))
     return trips_name, edges_name

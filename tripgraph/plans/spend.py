@@ -284,6 +284,11 @@ def daily_network_reach(spark: SparkSession, folder: str) -> DataFrame:
     return net.daily_network_reach(daily, net.network_spend(daily, load_edges(spark, folder)))
 
 
+def rolling_network_spend(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """Per date and passenger with network spend, own and friends' spend over the last ``days`` days."""
+    return net.rolling_network_spend(load_network_spend(spark, folder), days)
+
+
 # ---- serving-table upserts ----------------------------------------------------------------
 
 def upsert_network_spend(trips: DataFrame, edges: DataFrame, by_date: str) -> DataFrame:

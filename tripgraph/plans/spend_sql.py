@@ -226,3 +226,11 @@ reach(node, other) AS (
   UNION
   SELECT r.node, l.b FROM reach r JOIN links l ON l.a = r.other)
 SELECT node AS passenger_id, min(other) AS circle_id, count(*) AS circle_size FROM reach GROUP BY node"""
+
+ROLLING_NETWORK_SPEND_SQL = f"""WITH {NETWORK_CTE}
+SELECT date, passenger_id,
+       count(*) OVER w AS days_with_rows,
+       CAST(sum(self_spend) OVER w AS DECIMAL(38,2)) AS self_spend_window,
+       CAST(sum(friend_spend) OVER w AS DECIMAL(38,2)) AS friend_spend_window
+FROM network
+WINDOW w AS (PARTITION BY passenger_id ORDER BY date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"""
