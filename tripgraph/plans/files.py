@@ -18,7 +18,7 @@ from tripgraph.schemas import AMOUNT_FIELDS, EDGE, RAW_TRIP, TRIP, TRIP_FIELDS
 from tripgraph.session import use_utc, work_dir
 from tripgraph.sinks import files as sinks
 from tripgraph.sinks import serving
-from tripgraph.sources import json_arrays
+from tripgraph.sources import json_arrays, raw_csv
 from tripgraph.sources.tables import fleet_trips, read_table, union_all
 
 # Records per JSON array chunk; the reference converter cut files of 80,000,000.
@@ -40,13 +40,26 @@ NORMALIZED_SCHEMA = T.StructType([
 
 def normalize_fleet_records(spark: SparkSession, folder: str, fleet: str, seed: int = rec.DEFAULT_SEED,
                             out: str | None = None) -> DataFrame:
-    """Normalize one fleet's raw records: canonical trips written as CSV, rejects quarantined.
+    """Normalize one fleet's stored raw records: canonical trips written as CSV, rejects quarantined.
 
     Returns the canonical trips read back from the CSV output.
     """
+    records = read_table(spark, folder, f"{fleet}_records")
+    return normalize_records_to_csv(spark, records, fleet, seed, out)
+
+
+def normalize_trip_csv_files(spark: SparkSession, paths: str | list[str], fleet: str,
+                             seed: int = rec.DEFAULT_SEED, out: str | None = None) -> DataFrame:
+    """Normalize raw positional CSV files of one fleet, read straight from ``paths``."""
+    return normalize_records_to_csv(spark, raw_csv.read_raw_trip_csv(spark, paths, fleet), fleet, seed, out)
+
+
+def normalize_records_to_csv(spark: SparkSession, records: DataFrame, fleet: str, seed: int = rec.DEFAULT_SEED,
+                             out: str | None = None) -> DataFrame:
+    """Canonical trips of raw records written as CSV with a header, rejects quarantined with
+    their reason; returns the trips read back."""
     use_utc(spark)
     out = out or work_dir(spark, f"normalize_{fleet}")
-    records = read_table(spark, folder, f"{fleet}_records")
     sinks.write_csv(rec.normalize_records(records, fleet, seed).select(*rec.NORMALIZED_COLUMNS), f"{out}/trips")
     sinks.write_jsonl(rec.rejected_records(records, fleet), f"{out}/quarantine")
     return sinks.read_csv(spark, f"{out}/trips", NORMALIZED_SCHEMA)
