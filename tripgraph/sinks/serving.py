@@ -77,3 +77,16 @@ def lookup_spend_by_passenger(spark: SparkSession, path: str, passengers: DataFr
     table = spark.read.schema(SPEND_BY_PASSENGER).parquet(path)
     return (table.join(wanted, ["passenger_bucket", "passenger_id"], "left_semi")
             .select("date", "passenger_id", "self_spend", "friend_spend"))
+
+
+def lookup_spend(spark: SparkSession, path: str, keys: DataFrame, buckets: int = PASSENGER_BUCKETS) -> DataFrame:
+    """Rows of the by-passenger copy for given (date, passenger_id) keys, e.g. a leaderboard.
+
+    The keys are joined on bucket, id and date, so only the buckets of the
+    requested ids are read.
+    """
+    wanted = (keys.select("date", "passenger_id").distinct()
+              .withColumn("passenger_bucket", passenger_bucket(F.col("passenger_id"), buckets)))
+    table = spark.read.schema(SPEND_BY_PASSENGER).parquet(path)
+    return (table.join(wanted, ["passenger_bucket", "passenger_id", "date"], "left_semi")
+            .select("date", "passenger_id", "self_spend", "friend_spend"))
