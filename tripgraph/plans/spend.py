@@ -52,6 +52,13 @@ def load_daily_spend(spark: SparkSession, folder: str) -> DataFrame:
     return net.daily_passenger_spend(load_valid_trips(spark, folder))
 
 
+def load_network_spend_on(spark: SparkSession, folder: str, date: str) -> DataFrame:
+    """Network spend of one date. Daily spend is cut to that date before both joins, so only
+    that day's trips are aggregated on the passenger side and on the friend side."""
+    daily = load_daily_spend(spark, folder).where(F.col("date") == F.lit(date).cast("date"))
+    return net.network_spend(daily, load_edges(spark, folder))
+
+
 def load_network_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Own and same-day friends' spend per date and passenger (lazy, nothing written)."""
     return net.network_spend(load_daily_spend(spark, folder), load_edges(spark, folder))
@@ -216,12 +223,12 @@ def network_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_leaderboard(spark: SparkSession, folder: str, date: str = DEFAULT_DATE, k: int = 10) -> DataFrame:
     """The k passengers of ``date`` whose friends spent the most, with their own spend."""
-    return ranking.daily_leaderboard(load_network_spend(spark, folder), date, k)
+    return ranking.daily_leaderboard(load_network_spend_on(spark, folder, date), date, k)
 
 
 def high_value_cohort(spark: SparkSession, folder: str, date: str = DEFAULT_DATE, n: int = 1000) -> DataFrame:
     """The cohort followed by the live job: the top n passengers by friend spend on ``date``."""
-    return ranking.high_value_cohort(load_network_spend(spark, folder), date, n)
+    return ranking.high_value_cohort(load_network_spend_on(spark, folder, date), date, n)
 
 
 def leaderboard_all_dates(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
@@ -251,10 +258,10 @@ def passenger_period_network_spend(spark: SparkSession, folder: str, first: str
 def top_contributing_friends(spark: SparkSession, folder: str, date: str = DEFAULT_DATE,
                              k: int = 10, m: int = 5) -> DataFrame:
     """For each of the k leaders of ``date``, the m friends contributing most to their friend spend."""
-    daily = load_daily_spend(spark, folder)
+    daily = load_daily_spend(spark, folder).where(F.col("date") == F.lit(date).cast("date"))
     edges = load_edges(spark, folder)
     leaders = ranking.daily_leaderboard(net.network_spend(daily, edges), date, k)
-    return net.top_contributing_friends(daily.where(F.col("date") == F.lit(date).cast("date")), edges, leaders, m)
+    return net.top_contributing_friends(daily, edges, leaders, m)
 
 
 def two_hop_friend_spend(spark: SparkSession, folder: str) -> DataFrame:
