@@ -78,3 +78,23 @@ def test_windows_follow_arrival_and_boundary(spark):
     ], "passenger_id bigint, geo_hash string, arrived_at timestamp")
     rows = sorted((r.geo_hash, r.window_end.second, r["count"]) for r in ev.windowed_cell_counts(counted).collect())
     assert rows == [("dr5reg", 10, 1), ("dr5ru7", 10, 2), ("dr5ru7", 20, 1)]
+
+
+def test_location_text_parses_back_to_the_coordinates(spark):
+    import os
+
+    from tripgraph.plans import spend
+    for scale in ("sf0.001", "odd"):
+        folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+        rows = spend.trip_location_text(spark, folder).collect()
+        assert rows
+        for r in rows:
+            for lat, lon, text in ((r.pickup_lat, r.pickup_lon, r.pickup_text),
+                                   (r.dropoff_lat, r.dropoff_lon, r.dropoff_text)):
+                if lat is None or lon is None:
+                    assert text is None
+                    continue
+                a, b = text.split(", ")
+                assert "e" not in text.replace("NaN", "").lower()
+                for written, value in ((a, lat), (b, lon)):
+                    assert float(written) == value or (value != value and written == "NaN")
