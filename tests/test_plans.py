@@ -46,5 +46,6 @@ def test_leaderboard_limits_rows_per_date_before_shuffle(spark):
 def test_one_day_queries_read_only_that_day_on_both_join_sides(spark):
     plan = spend.high_value_cohort(spark, scale_folder("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     trip_filters = [line for line in plan.splitlines() if "Filter" in line and "dropoff_time" in line]
-    assert len(trip_filters) == 4  # both fleets, passenger side and friend side
+    # both fleets, on the passenger side (hot and cold branches) and on the friend side
+    assert len(trip_filters) >= 4
     assert all("2025-05-31" in line for line in trip_filters)

@@ -11,9 +11,11 @@ Both joins are inner: a passenger gets a row only if they and at least one
 friend spent that day; nothing is zero-filled. Daily spend is aggregated before
 joining, which bounds the fan-out to active passenger-days. The daily-spend
 side of the second join is already hash-partitioned on (date, passenger_id) by
-its own aggregation, so Spark reuses that shuffle. A hub passenger (very many
-friends or followers) is a skewed join key; adaptive execution splits its
-partition across tasks rather than funnelling it through one.
+its own aggregation, so Spark reuses that shuffle. A hub passenger with very
+many friends is a hot key of the first join: their edges are salted over many
+tasks (a key holding more than 1% of the edges by default). The second join is
+keyed by (date, friend), which spreads a popular friend over the dates;
+adaptive execution splits any remaining skewed partition.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripgraph.functions.money import TOTALS
+from tripgraph.operators import skew
 
 
 def daily_passenger_spend(valid: DataFrame) -> DataFrame:
@@ -30,10 +33,20 @@ def daily_passenger_spend(valid: DataFrame) -> DataFrame:
             .agg(F.sum("total_amount").cast(TOTALS).alias("sum_total_amount")))
 
 
-def expand_spend_to_edges(daily: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each passenger-day of spend repeated once per outgoing edge (duplicates count twice)."""
-    return (daily.join(edges, daily["passenger_id"] == edges["self_id"])
-            .select("date", "passenger_id", "sum_total_amount", "friend_id"))
+def expand_spend_to_edges(daily: DataFrame, edges: DataFrame, split_hot: bool = True,
+                          share: float = skew.DEFAULT_SHARE, salts: int = skew.DEFAULT_SALTS) -> DataFrame:
+    """Each passenger-day of spend repeated once per outgoing edge (duplicates count twice).
+
+    A passenger holding more than ``share`` of all edges is a hot key: their
+    edges are spread over ``salts`` tasks by friend and their few daily rows are
+    replicated to each (see :mod:`tripgraph.operators.skew`).
+    """
+    if split_hot:
+        hot = skew.hot_keys(edges, "self_id", share)
+        joined = skew.salted_inner_join(daily, edges, "passenger_id", "self_id", "friend_id", hot, salts)
+    else:
+        joined = daily.join(edges, daily["passenger_id"] == edges["self_id"])
+    return joined.select("date", "passenger_id", "sum_total_amount", "friend_id")
 
 
 def friend_pairs(expanded: DataFrame, daily: DataFrame) -> DataFrame:
