@@ -21,7 +21,7 @@ from tripgraph.sinks import serving
 from tripgraph.sources import json_arrays, raw_csv
 from tripgraph.sources.tables import fleet_trips, read_table, union_all
 
-# Records per JSON array chunk; the reference converter cut files of 80,000,000.
+# Default number of records per JSON array chunk file.
 DEFAULT_CHUNK_SIZE = 80_000_000
 # Objects per exported JSON array file.
 DEFAULT_ARRAY_FILE_SIZE = 1000
