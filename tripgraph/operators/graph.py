@@ -1,14 +1,15 @@
-"""Friend circles: connected components of the friendship graph taken without direction.
-
-Min-label propagation on DataFrames. Every id starts with itself as label; each
-round, every id takes the smallest label among itself and its neighbours
-(a join of the undirected edges with the labels, then a partially aggregated
-``min`` per id), followed by one pointer-jumping step (an id adopts its
-label's label) that roughly halves the remaining distance. Rounds repeat until
-no label changes, so the number of rounds follows the graph's diameter, not its
-size. Each round's labels are checkpointed to the shared checkpoint folder,
-which cuts the lineage and lets a lost executor recompute only one round.
-A hub with very many friends is a skewed join key; adaptive execution splits it.
+"""Connected parts of a graph, and friend circles: those of the friendship graph taken without direction.
+
+Alternating large-star and small-star steps: every link points from an id to a
+smaller one. A large-star step ties each id's larger neighbours to the smallest
+id it knows; a small-star step does so for its smaller neighbours. Both keep
+what is connected, and the links end as stars around each part's smallest id.
+The number of steps grows with the logarithm of the graph's size, not with its
+longest path.
+
+Links are checkpointed in the shared folder after each pair of steps, so a lost
+executor costs one pair. An id with very many neighbours (a hub, or the root of
+a giant part) is split over many tasks (:mod:`tripgraph.operators.skew`).
 """
 
 from __future__ import annotations
@@ -16,39 +17,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
-
-
-def undirected_edges(edges: DataFrame) -> DataFrame:
-    """Distinct (src, dst) pairs in both directions, self-loops removed."""
-    forward = edges.select(F.col("self_id").alias("src"), F.col("friend_id").alias("dst"))
-    backward = edges.select(F.col("friend_id").alias("src"), F.col("self_id").alias("dst"))
-    return forward.unionByName(backward).where(F.col("src") != F.col("dst")).distinct()
-
-
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(passenger_id, circle_id): circle_id is the smallest id of the component."""
-    links = undirected_edges(edges).checkpoint()
-    ids = (edges.select(F.col("self_id").alias("id")).unionByName(edges.select(F.col("friend_id").alias("id")))
-           .distinct())
-    labels = ids.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = links.join(labels, links["src"] == labels["id"]).select(F.col("dst").alias("id"), "label")
-        spread = (labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label")))
-        parent = spread.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        jumped = (spread.join(parent, "label", "left")
-                  .select("id", F.least(F.col("label"), F.coalesce("grand", "label")).alias("label"))
-                  .checkpoint())
-        changed = (jumped.alias("n").join(labels.alias("o"), "id")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels.select(F.col("id").alias("passenger_id"), F.col("label").alias("circle_id"))
-    raise RuntimeError(f"friend circles did not converge in {max_rounds} rounds")
-
-
-def friend_circles(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+from tripgraph.operators.skew import join_split
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
+    best = both.groupBy("high").agg(F.least(F.min("low"), F.col("high")).alias("best"))
+    larger = both.where(F.col("low") > F.col("high"))
+    return (join_split(larger, best, "high", spread_by="low")
+            .select(F.col("low").alias("high"), F.col("best").alias("low")).distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    best = links.groupBy("high").agg(F.min("low").alias("best"))
+    moved = (join_split(links, best, "high", spread_by="low").where(F.col("low") != F.col("best"))
+             .select(F.col("low").alias("high"), F.col("best").alias("low")))
+    return moved.unionByName(best.withColumnRenamed("best", "low")).distinct()
+
+
+def connected_parts(links: DataFrame, one: str, other: str) -> DataFrame:
+    """(id, root) for every id in the links ``one`` - ``other``; root is the smallest id of its part."""
+    ids = links.select(F.col(one).alias("id")).unionByName(links.select(F.col(other).alias("id"))).distinct()
+    current = (links.where(F.col(one) != F.col(other))
+               .select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low")).distinct().checkpoint())
+    before = None
+    while True:
+        state = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        if state == before:
+            return (ids.join(current, ids["id"] == current["high"], "left")
+                    .select("id", F.coalesce("low", "id").alias("root")))
+        before = state
+        current = _small_star(_large_star(current)).checkpoint()
+
+
+def friend_circles(edges: DataFrame) -> DataFrame:
     """(passenger_id, circle_id, circle_size) for every id appearing in an edge."""
-    members = connected_components(edges, max_rounds)
-    sizes = members.groupBy("circle_id").agg(F.count(F.lit(1)).alias("circle_size"))
-    return members.join(sizes, "circle_id").select("passenger_id", "circle_id", "circle_size")
+    members = connected_parts(edges, "self_id", "friend_id")
+    sizes = members.groupBy("root").agg(F.count(F.lit(1)).alias("circle_size"))
+    return (join_split(members, sizes, "root", spread_by="id")
+            .select(F.col("id").alias("passenger_id"), F.col("root").alias("circle_id"), "circle_size"))

@@ -49,3 +49,28 @@ def salted_inner_join(small: DataFrame, big: DataFrame, small_key: str, big_key:
                                   & (replicated["_salt"] == salted_big["_salt"]))
                   .drop(replicated["_salt"]).drop(salted_big["_salt"]))
     return cold.unionByName(hot_joined)
+
+
+MOST_FREQUENT = 64
+
+
+def join_split(many: DataFrame, few: DataFrame, key: str, spread_by: str, how: str = "inner",
+               salts: int = DEFAULT_SALTS) -> DataFrame:
+    """``many JOIN few USING (key)`` where a key may hold a large share of ``many`` and has few rows in ``few``.
+
+    The MOST_FREQUENT keys of ``many`` (a list of fixed size, so it can be
+    broadcast) are spread over ``salts`` sub-keys by a hash of ``spread_by``;
+    their rows in ``few`` are repeated once for each. It is one join, and
+    nothing runs while the plan is built. ``how`` is inner or left.
+    """
+    frequent = F.broadcast(many.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+                           .orderBy(F.desc("_rows"), key).limit(MOST_FREQUENT)
+                           .select(F.col(key).alias("_frequent")))
+
+    def salted(side: DataFrame, salt) -> DataFrame:
+        return (side.join(frequent, side[key] == frequent["_frequent"], "left")
+                .withColumn("_salt", F.when(F.col("_frequent").isNull(), salt[0]).otherwise(salt[1])).drop("_frequent"))
+
+    left = salted(many, (F.lit(0), F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int")))
+    right = salted(few, (F.array(F.lit(0)), F.sequence(F.lit(0), F.lit(salts - 1)))).withColumn("_salt", F.explode("_salt"))
+    return left.join(right, [key, "_salt"], how).drop("_salt")
