@@ -1,5 +1,7 @@
 """Plain-Python geohash by bisection: an independent statement of the cell rule for tests."""
 
+from fractions import Fraction
+
 ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 
 
@@ -21,17 +23,12 @@ def encode(lat: float, lon: float, precision: int) -> str:
 
 
 def decode(cell: str) -> tuple[float, float, float, float]:
-    lat_range, lon_range = [-90.0, 90.0], [-180.0, 180.0]
-    use_lon = True
-    for ch in cell:
-        value = ALPHABET.index(ch)
-        for mask in (16, 8, 4, 2, 1):
-            rng = lon_range if use_lon else lat_range
-            mid = (rng[0] + rng[1]) / 2
-            if value & mask:
-                rng[0] = mid
-            else:
-                rng[1] = mid
-            use_lon = not use_lon
-    return ((lat_range[0] + lat_range[1]) / 2, (lon_range[0] + lon_range[1]) / 2,
-            (lat_range[1] - lat_range[0]) / 2, (lon_range[1] - lon_range[0]) / 2)
+    """Center and half-widths in exact fractions: the cell is one number whose bits alternate between the axes."""
+    size = 5 * len(cell)
+    bits = f"{sum(ALPHABET.index(c) * 32 ** k for k, c in enumerate(reversed(cell))):0{size}b}"
+    out = []
+    for digits, span in ((bits[1::2], 180), (bits[0::2], 360)):
+        half = Fraction(span, 2 ** (len(digits) + 1))
+        out.append((half * (2 * int(digits or "0", 2) + 1) - Fraction(span, 2), half))
+    (lat, lat_half), (lon, lon_half) = out
+    return float(lat), float(lon), float(lat_half), float(lon_half)

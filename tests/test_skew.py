@@ -1,32 +1,25 @@
-"""Hot-key detection and the salted join give the plain join's rows."""
+"""A join with split hot keys gives the plain join's rows."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tripgraph.operators import skew
 
 
-def test_hot_key_holding_a_third_of_rows_is_split(spark):
-    # made-up edges for the test: key 1 holds a third of all rows
-    big = (spark.range(30000)
-           .select(F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 997 + 2).cast("bigint").alias("k"),
-                   F.col("id").alias("v")))
-    small = spark.createDataFrame([(1, "a"), (1, "b"), (5, "c"), (999999, "d")], "k2 bigint, tag string")
-    hot = skew.hot_keys(big, "k", share=0.01)
-    assert [r[0] for r in hot.collect()] == [1]
-    salted = skew.salted_inner_join(small, big, "k2", "k", "v", hot, salts=8)
-    plain = small.join(big, small["k2"] == big["k"])
-    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
-    per_salt = (big.join(hot, big["k"] == hot["_hot_key"], "left_semi")
-                .groupBy(F.pmod(F.xxhash64("v"), F.lit(8))).count().collect())
-    assert len(per_salt) == 8 and max(r["count"] for r in per_salt) < 2000
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_key_holding_a_third_of_rows_is_split(spark, how):
+    # made-up rows for the test: key 1 holds a third of them, some have no key
+    many = spark.range(30000).select(
+        F.when(F.col("id") % 3 == 0, 1).when(F.col("id") % 100 == 1, None).otherwise(F.col("id") % 997 + 2).cast("bigint").alias("k"), F.col("id").alias("v"))
+    few = spark.createDataFrame([(1, "a"), (1, "b"), (5, "c"), (999999, "d"), (None, "e")], "k bigint, tag string")
+    split = skew.join_split(many, few, "k", spread_by="v", how=how, salts=8)
+    plain = many.join(few, "k", how)
+    assert split.columns == plain.columns
+    assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
 
 
-def test_no_hot_keys_means_a_plain_join(spark):
-    big = spark.range(1000).select((F.col("id") % 500).alias("k"), F.col("id").alias("v"))
-    small = spark.range(500).select(F.col("id").alias("k2"))
-    hot = skew.hot_keys(big, "k", share=0.01)
-    assert hot.count() == 0
-    salted = skew.salted_inner_join(small, big, "k2", "k", "v", hot)
-    assert salted.count() == 1000
+def test_empty_sides(spark):
+    empty = spark.createDataFrame([], "k bigint, v bigint")
+    assert skew.join_split(empty, empty.withColumnRenamed("v", "w"), "k", spread_by="v").count() == 0

@@ -32,7 +32,7 @@ def test_live_cells_resume_after_stop_equal_batch(spark):
     for k in range(parts):
         spark.read.parquet(f"{out}/staging/part{k}").coalesce(1).write.mode("append").parquet(f"{out}/log")
         q = live.start_live_cells(log_stream(spark, f"{out}/log", pattern="*.parquet", max_files_per_trigger=1), cohort, f"{out}/cells", f"{out}/checkpoint",
-                                  delay="2 hours", trigger={"availableNow": True})
+                                  trigger={"availableNow": True})
         live.run_to_completion(q)
     streamed = live.read_live_cells(spark, f"{out}/cells").select("geo_hash", "window_end", "count")
     batch = live_plans.cohort_dropoffs_windowed_batch(spark, folder)
@@ -113,6 +113,6 @@ def test_event_time_windows_drop_only_messages_behind_the_watermark(spark):
                                   cohort, f"{out}/cells", f"{out}/checkpoint", clock=live.EVENT,
                                   delay="10 minutes", trigger={"availableNow": True})
         live.run_to_completion(q)
-    rows = live.read_live_cells(spark, f"{out}/cells").collect()
+    rows = live.read_live_cells(spark, f"{out}/cells", live.EVENT).collect()
     got = sorted((r.geo_hash, r.window_end.strftime("%H:%M:%S"), r["count"]) for r in rows)
     assert got == [("dr5reg", "08:15:10", 1), ("dr5ru7", "08:20:10", 2)]

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 # The geohash alphabet: digits and lower-case letters without a, i, l and o.
 ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 # A valid cell text: 1 to 12 characters of the alphabet, lower case.
-VALID_CELL = r"^[0-9b-hjkmnp-z]{1,12}$"
+VALID_CELL = r"^[0-9b-hjkmnp-z]{1,12}\z"
 MAX_PRECISION = 12
 
 
@@ -157,8 +157,8 @@ def decode(cell: Column) -> Column:
     lat_all = F.lit(0).cast("bigint")
     for c in range(MAX_PRECISION):
         value = F.instr(F.lit(ALPHABET), F.substr(padded, F.lit(c + 1), F.lit(1)))
-        major = F.element_at(majors, value).cast("bigint")
-        minor = F.element_at(minors, value).cast("bigint")
+        major = F.get(majors, value - 1).cast("bigint")
+        minor = F.get(minors, value - 1).cast("bigint")
         first = 5 * c
         t_last, u_last = (first + 4) // 2, (first + 3) // 2
         lon_shift, lat_shift = frame_lon - 1 - t_last, frame_lat - 1 - u_last

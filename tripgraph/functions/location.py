@@ -9,7 +9,7 @@ text with a gap.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripgraph.functions.numbers import DECIMAL_TEXT
+from tripgraph.functions.numbers import DECIMAL_TEXT, stripped
 
 
 def decimal_text(x: Column) -> Column:
@@ -33,8 +33,8 @@ def parse_location(text: Column) -> Column:
     """struct<lat double, lon double> of a location text; both null unless the
     text splits on commas into exactly two trimmed decimal numbers."""
     parts = F.split(text, ",", -1)
-    a = F.trim(F.get(parts, 0))
-    b = F.trim(F.get(parts, 1))
+    a = stripped(F.get(parts, 0))
+    b = stripped(F.get(parts, 1))
     ok = (F.size(parts) == 2) & a.rlike(DECIMAL_TEXT) & b.rlike(DECIMAL_TEXT)
     return F.struct(
         F.when(ok, a.try_cast("double")).alias("lat"),

@@ -23,12 +23,18 @@ from tripgraph.schemas import MESSAGE
 # Variant kinds of JSON numbers; the integer kinds hold numbers written without fraction or exponent.
 INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 FLOAT_KINDS = ("DOUBLE", "FLOAT")
-
+END_MARK = "end of the message text"
 
 
 def parse_value(text: Column) -> Column:
-    """VARIANT of a JSON text; null for null or malformed text."""
-    return F.try_parse_json(text)
+    """VARIANT of a JSON text; null for null or malformed text.
+
+    The parser stops after the first value. The text is therefore parsed as the
+    first element of an array that ends with a mark: only if nothing follows the
+    text's own value, the mark comes second.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{END_MARK}"]')))
+    return F.when(F.try_variant_get(whole, "$[1]", "string") == END_MARK, F.try_variant_get(whole, "$[0]", "variant"))
 
 
 def kind(variant: Column, field: str | None = None) -> Column:

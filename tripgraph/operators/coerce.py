@@ -6,7 +6,7 @@
 * ``on_error="flag"``: as ``null``, plus an ``_bad_columns`` array naming the
   columns whose non-null text did not convert, so rows can be set aside.
 
-Columns not named keep their type. Text is trimmed of surrounding spaces first.
+Columns not named keep their type. Text is stripped of surrounding white space first.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripgraph.functions.numbers import stripped
+
 BAD_COLUMNS = "_bad_columns"
 
 
@@ -22,7 +24,7 @@ def coerce_columns(df: DataFrame, types: dict[str, str], on_error: str = "fail")
         raise ValueError(f"on_error must be fail, null or flag, got {on_error!r}")
     converted = {}
     for name, type_name in types.items():
-        text = F.trim(F.col(name).cast("string"))
+        text = stripped(F.col(name).cast("string"))
         converted[name] = text.cast(type_name) if on_error == "fail" else text.try_cast(type_name)
     if on_error != "flag":
         return df.withColumns(converted)

@@ -105,10 +105,12 @@ def cell_count_zoom_levels(counted: DataFrame, levels=ZOOM_LEVELS) -> DataFrame:
             .select(F.col("precision").cast("int"), "cell", "count"))
 
 
-def approx_cell_distinct_passengers(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct passengers per cell (HyperLogLog++, mergeable across tasks)."""
+def approx_cell_distinct_passengers(log: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Approximate distinct passengers per cell, from sketches that grow with what they hold:
+    a cell with one rider costs a few bytes, a busy one at most ``2 ** log_buckets``."""
+    sketch = F.hll_sketch_agg("passenger_id", F.lit(log_buckets))
     return (usable_events(log).groupBy("geo_hash")
-            .agg(F.approx_count_distinct("passenger_id", rsd).cast("double").alias("passengers")))
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("passengers")))
 
 
 def cohort_event_share_by_minute(log: DataFrame, cohort: DataFrame) -> DataFrame:

@@ -12,10 +12,8 @@ friend spent that day; nothing is zero-filled. Daily spend is aggregated before
 joining, which bounds the fan-out to active passenger-days. The daily-spend
 side of the second join is already hash-partitioned on (date, passenger_id) by
 its own aggregation, so Spark reuses that shuffle. A hub passenger with very
-many friends is a hot key of the first join: their edges are salted over many
-tasks (a key holding more than 1% of the edges by default). The second join is
-keyed by (date, friend), which spreads a popular friend over the dates;
-adaptive execution splits any remaining skewed partition.
+many friends is a hot key of the first join, a friend of very many passengers
+one of the second; both are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -33,29 +31,30 @@ def daily_passenger_spend(valid: DataFrame) -> DataFrame:
             .agg(F.sum("total_amount").cast(TOTALS).alias("sum_total_amount")))
 
 
-def expand_spend_to_edges(daily: DataFrame, edges: DataFrame, split_hot: bool = True,
-                          share: float = skew.DEFAULT_SHARE, salts: int = skew.DEFAULT_SALTS) -> DataFrame:
+def expand_spend_to_edges(daily: DataFrame, edges: DataFrame, split_hot: bool = True) -> DataFrame:
     """Each passenger-day of spend repeated once per outgoing edge (duplicates count twice).
 
-    A passenger holding more than ``share`` of all edges is a hot key: their
-    edges are spread over ``salts`` tasks by friend and their few daily rows are
-    replicated to each (see :mod:`tripgraph.operators.skew`).
+    A passenger with very many edges is a hot key; their edges are spread over
+    many tasks by friend (see :mod:`tripgraph.operators.skew`). Without
+    ``split_hot``, edges stored in buckets of ``self_id`` are joined where they are.
     """
-    if split_hot:
-        hot = skew.hot_keys(edges, "self_id", share)
-        joined = skew.salted_inner_join(daily, edges, "passenger_id", "self_id", "friend_id", hot, salts)
-    else:
-        joined = daily.join(edges, daily["passenger_id"] == edges["self_id"])
+    outgoing = edges.select(F.col("self_id").alias("passenger_id"), "friend_id")
+    joined = (skew.join_split(outgoing, daily, "passenger_id", spread_by="friend_id") if split_hot
+              else daily.join(outgoing, "passenger_id"))
     return joined.select("date", "passenger_id", "sum_total_amount", "friend_id")
 
 
-def friend_pairs(expanded: DataFrame, daily: DataFrame) -> DataFrame:
-    """Same-day pairs of a spending passenger and a spending friend, with both amounts."""
+def friend_pairs(expanded: DataFrame, daily: DataFrame, edges: DataFrame | None = None) -> DataFrame:
+    """Same-day pairs of a spending passenger and a spending friend, with both amounts.
+
+    With ``edges``, the friends that most of them lead to are split over many tasks.
+    """
     friend_daily = daily.select("date", F.col("passenger_id").alias("friend_id"),
                                 F.col("sum_total_amount").alias("friend_amount"))
-    return (expanded.join(friend_daily, ["date", "friend_id"])
-            .select("date", "passenger_id", F.col("sum_total_amount").alias("passenger_amount"),
-                    "friend_id", "friend_amount"))
+    joined = (expanded.join(friend_daily, ["date", "friend_id"]) if edges is None
+              else skew.join_split(expanded, friend_daily, "friend_id", "passenger_id", also=("date",), counted=edges))
+    return joined.select("date", "passenger_id", F.col("sum_total_amount").alias("passenger_amount"),
+                         "friend_id", "friend_amount")
 
 
 def sort_friend_pairs(pairs: DataFrame) -> DataFrame:
@@ -74,7 +73,7 @@ def network_spend_from_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def network_spend(daily: DataFrame, edges: DataFrame) -> DataFrame:
-    return network_spend_from_pairs(friend_pairs(expand_spend_to_edges(daily, edges), daily))
+    return network_spend_from_pairs(friend_pairs(expand_spend_to_edges(daily, edges), daily, edges))
 
 
 def period_network_spend(network: DataFrame, first, last) -> DataFrame:

@@ -1,13 +1,9 @@
-"""Splitting hot join keys.
+"""Joins with hot keys.
 
-A key that holds a large share of one join side (the shared house account
-with a huge number of friends) would put all of its rows, and all of their
-output, in one task. Such keys are found with one partially aggregated count
-per key; a key is hot when it holds more than ``share`` of the rows, so there
-are at most ``1 / share`` hot keys and their list is small enough to broadcast.
-The hot keys' rows on the big side are spread over ``salts`` sub-keys by a hash
-of another column; their rows on the small side (a handful per key) are
-replicated once per sub-key. Cold keys join as usual.
+A key that holds a large share of one join side (the shared house account with
+a huge number of friends) would put all of its rows, and all of their output,
+in one task. The most frequent keys' rows are spread over sub-keys by a hash of
+another column, and their few rows on the other side are repeated for each.
 """
 
 from __future__ import annotations
@@ -15,55 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_SHARE = 0.01
 DEFAULT_SALTS = 32
-
-
-def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_SHARE) -> DataFrame:
-    """Keys of ``df`` holding more than ``share`` of its rows (at most ``1 / share`` keys).
-
-    Runs one count of ``df`` to fix the threshold.
-    """
-    threshold = df.count() * share
-    counts = df.groupBy(F.col(key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.where(F.col("_rows") > F.lit(threshold)).select("_hot_key")
-
-
-def salted_inner_join(small: DataFrame, big: DataFrame, small_key: str, big_key: str, spread_by: str,
-                      hot: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
-    """``small JOIN big ON small_key = big_key`` with the hot keys' work spread over ``salts`` tasks.
-
-    ``hot`` is a one-column list of hot keys (see :func:`hot_keys`); ``spread_by``
-    is a column of ``big`` whose hash picks each hot row's sub-key.
-    """
-    hot_list = F.broadcast(hot.select(F.col("_hot_key")))
-    big_hot = big.join(hot_list, big[big_key] == hot_list["_hot_key"], "left_semi")
-    big_cold = big.join(hot_list, big[big_key] == hot_list["_hot_key"], "left_anti")
-    small_hot = small.join(hot_list, small[small_key] == hot_list["_hot_key"], "left_semi")
-    small_cold = small.join(hot_list, small[small_key] == hot_list["_hot_key"], "left_anti")
-
-    cold = small_cold.join(big_cold, small_cold[small_key] == big_cold[big_key])
-    salted_big = big_hot.withColumn("_salt", F.pmod(F.xxhash64(F.col(spread_by)), F.lit(salts)).cast("int"))
-    replicated = small_hot.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    hot_joined = (replicated.join(salted_big, (replicated[small_key] == salted_big[big_key])
-                                  & (replicated["_salt"] == salted_big["_salt"]))
-                  .drop(replicated["_salt"]).drop(salted_big["_salt"]))
-    return cold.unionByName(hot_joined)
-
-
 MOST_FREQUENT = 64
 
 
 def join_split(many: DataFrame, few: DataFrame, key: str, spread_by: str, how: str = "inner",
-               salts: int = DEFAULT_SALTS) -> DataFrame:
-    """``many JOIN few USING (key)`` where a key may hold a large share of ``many`` and has few rows in ``few``.
+               salts: int = DEFAULT_SALTS, also: tuple[str, ...] = (), counted: DataFrame | None = None) -> DataFrame:
+    """``many JOIN few USING (key, *also)`` where a key may hold a large share of ``many`` and has few rows in ``few``.
 
     The MOST_FREQUENT keys of ``many`` (a list of fixed size, so it can be
     broadcast) are spread over ``salts`` sub-keys by a hash of ``spread_by``;
     their rows in ``few`` are repeated once for each. It is one join, and
-    nothing runs while the plan is built. ``how`` is inner or left.
+    nothing runs while the plan is built. ``how`` is inner or left. Frequencies
+    are taken from ``counted`` if given, where ``many`` is costly to compute.
     """
-    frequent = F.broadcast(many.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    frequent = F.broadcast((many if counted is None else counted).where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
                            .orderBy(F.desc("_rows"), key).limit(MOST_FREQUENT)
                            .select(F.col(key).alias("_frequent")))
 
@@ -73,4 +35,4 @@ def join_split(many: DataFrame, few: DataFrame, key: str, spread_by: str, how: s
 
     left = salted(many, (F.lit(0), F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int")))
     right = salted(few, (F.array(F.lit(0)), F.sequence(F.lit(0), F.lit(salts - 1)))).withColumn("_salt", F.explode("_salt"))
-    return left.join(right, [key, "_salt"], how).drop("_salt")
+    return left.join(right, [key, *also, "_salt"], how).drop("_salt")

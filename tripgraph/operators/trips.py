@@ -2,7 +2,7 @@
 
 A trip is fit for spend analysis when its drop-off time parses, its drop-off
 lies strictly inside the service box (38 < lat < 45, -78 < lon < -70) and its
-total is positive; nulls fail every check. Pickups are not checked. Refunds and
+total is positive and a sum of money (not NaN, not beyond the money type); nulls fail every check. Pickups are not checked. Refunds and
 zero totals are dropped, not netted. Validation is a narrow projection and
 filter right after the scan, so it runs inside the scan's stage.
 """
@@ -24,7 +24,9 @@ LAT_BOUNDS = (38.0, 45.0)
 LON_BOUNDS = (-78.0, -70.0)
 
 # Reasons a trip row is rejected, in the order they are checked.
-REJECT_REASONS = ("bad_time", "no_coordinates", "out_of_bounds", "non_positive_amount")
+REJECT_REASONS = ("bad_time", "no_coordinates", "out_of_bounds", "non_positive_amount", "bad_amount")
+# Totals from here on do not fit the money type; NaN counts as larger than any number.
+MAX_TOTAL = 1e10
 
 
 def reject_reason(dropoff_time: Column, lat: Column, lon: Column, total: Column) -> Column:
@@ -33,14 +35,15 @@ def reject_reason(dropoff_time: Column, lat: Column, lon: Column, total: Column)
     return (F.when(dropoff_time.isNull(), "bad_time")
             .when(lat.isNull() | lon.isNull(), "no_coordinates")
             .when(~inside, "out_of_bounds")
-            .when(total.isNull() | (total <= 0), "non_positive_amount"))
+            .when(total.isNull() | (total <= 0), "non_positive_amount")
+            .when(~(total < MAX_TOTAL - 0.005), "bad_amount"))
 
 
 def is_valid_trip(dropoff_time: Column, lat: Column, lon: Column, total: Column) -> Column:
     """The validity rule as a plain conjunction (null fails): the numeric bounds come first and
     reach the Parquet scan as pushed filters; the time is parsed only for rows inside the box."""
     return ((lat > LAT_BOUNDS[0]) & (lat < LAT_BOUNDS[1]) & (lon > LON_BOUNDS[0]) & (lon < LON_BOUNDS[1])
-            & (total > 0) & dropoff_time.isNotNull())
+            & (total > 0) & (total < MAX_TOTAL - 0.005) & dropoff_time.isNotNull())
 
 
 def _dropoff_ts(trips: DataFrame) -> Column:

@@ -286,4 +286,6 @@ def network_spend_from_catalog(spark: SparkSession, folder: str, location: str |
     typed_trip_tables_load(spark, folder, location=location, database=database)
     trips = spark.table(f"{database}.trips")
     edges = spark.table(f"{database}.friend_edges")
-    return net.network_spend(net.daily_passenger_spend(trip_ops.valid_trips(trips)), edges)
+    daily = net.daily_passenger_spend(trip_ops.valid_trips(trips))
+    expanded = net.expand_spend_to_edges(daily, edges, split_hot=False)
+    return net.network_spend_from_pairs(net.friend_pairs(expanded, daily))

@@ -107,5 +107,8 @@ def live_map(cells: DataFrame, as_of, sparse_below: int = SPARSE_BELOW) -> DataF
 def live_map_as_of(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, ttl: str = TTL,
                    date: str = spend.DEFAULT_DATE, n: int = 1000) -> DataFrame:
     """The live map at ``as_of``: each cell's newest unexpired count, classed sparse or busy."""
-    windowed = cohort_dropoffs_windowed_batch(spark, folder, date, n)
-    return live_map(ev.live_cells(windowed, ttl), as_of)
+    end = F.lit(as_of).cast("timestamp")
+    recent = load_log(spark, folder).where(
+        (F.col("arrived_at") >= end - F.expr(f"INTERVAL {ttl}") - F.expr(f"INTERVAL {WINDOW}")) & (F.col("arrived_at") < end))
+    counted = ev.counted_cohort_events(recent, load_cohort(spark, folder, date, n))
+    return live_map(ev.live_cells(ev.windowed_cell_counts(counted, WINDOW), ttl), as_of)

@@ -245,7 +245,7 @@ def passenger_spend_history(spark: SparkSession, folder: str, passengers: DataFr
     by_passenger = f"{out}/spend_by_passenger"
     serving.write_spend_by_passenger(network, by_passenger)
     if passengers is None:
-        passengers = ranking.daily_leaderboard(network, date, 10)
+        passengers = ranking.daily_leaderboard(spark.read.schema(serving.SPEND_BY_PASSENGER).parquet(by_passenger), date, 10)
     return serving.lookup_spend_by_passenger(spark, by_passenger, passengers)
 
 
@@ -306,5 +306,6 @@ def upsert_network_spend(trips: DataFrame, edges: DataFrame, by_date: str) -> Da
     changes nothing. Returns the whole table after the upsert.
     """
     network = net.network_spend(net.daily_passenger_spend(trip_ops.valid_trips(trips)), edges)
-    serving.write_spend_by_date(network, by_date)
+    days = trip_ops.checked_trips(trips).select(F.to_date("_dropoff_ts").alias("date"))
+    serving.write_spend_by_date(network, by_date, delivered=days)
     return serving.read_spend_by_date(trips.sparkSession, by_date)

@@ -38,7 +38,7 @@ def live_cell_counts(spark: SparkSession, folder: str, date: str = spend.DEFAULT
                                   clock=clock, delay=delay, trigger=AVAILABLE_NOW)
     live.run_to_completion(rejects)
     live.run_to_completion(query)
-    return live.read_live_cells(spark, f"{out}/cells")
+    return live.read_live_cells(spark, f"{out}/cells", clock)
 
 
 def live_cell_counts_event_time(spark: SparkSession, folder: str, date: str = spend.DEFAULT_DATE, n: int = 1000,

@@ -3,9 +3,11 @@
 Two copies of the same rows, one per access path:
 
 * by date: ``date=...`` folders, each range-sorted by friend_spend descending,
-  so "top k of a day" reads one folder and stops early. A rerun replaces only
-  the date folders present in its data (dynamic partition overwrite); other
-  dates are untouched, and repeating a run changes nothing.
+  so "top k of a day" reads one folder and stops early. A rerun replaces the
+  date folders of its delivery (dynamic partition overwrite); other dates are
+  untouched, and repeating a run changes nothing. A delivered date without any
+  result gets a row without passenger, which readers skip, so that nothing of
+  an earlier run stays there.
 * by passenger: ``passenger_bucket=...`` folders (a hash of the id), sorted by
   passenger_id then date, so a lookup of a few passengers reads only their
   buckets and skips row groups by the id statistics. It is rebuilt from the
@@ -30,14 +32,17 @@ def passenger_bucket(passenger_id, buckets: int = PASSENGER_BUCKETS):
     return F.pmod(F.xxhash64(passenger_id), F.lit(buckets)).cast("int")
 
 
-def write_spend_by_date(network: DataFrame, path: str) -> None:
-    """Upsert whole dates: replace the date folders present in ``network``.
+def write_spend_by_date(network: DataFrame, path: str, delivered: DataFrame | None = None) -> None:
+    """Upsert whole dates: replace the date folders present in ``network`` and in ``delivered`` (date).
 
     Range partitioning on (date, friend_spend) splits a busy date over several
     tasks (each writes one sorted file of that date). It samples its input
     first, so the input is persisted (memory, spilling to disk) to be computed
     once; lost blocks are recomputed from lineage.
     """
+    if delivered is not None:
+        marks = delivered.where(F.col("date").isNotNull()).select("date").distinct()
+        network = network.unionByName(marks, allowMissingColumns=True)
     network = network.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         (network.repartitionByRange("date", F.desc("friend_spend"), "passenger_id")
@@ -49,7 +54,8 @@ def write_spend_by_date(network: DataFrame, path: str) -> None:
 
 
 def read_spend_by_date(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SPEND_BY_DATE).parquet(path).select("date", "passenger_id", "self_spend", "friend_spend")
+    return (spark.read.schema(SPEND_BY_DATE).parquet(path).where(F.col("passenger_id").isNotNull())
+            .select("date", "passenger_id", "self_spend", "friend_spend"))
 
 
 def write_spend_by_passenger(network: DataFrame, path: str, buckets: int = PASSENGER_BUCKETS) -> None:

@@ -1,8 +1,10 @@
 """Files that each hold one JSON array of trip objects.
 
-Each file is one row ``(file_name, body)``. The body is parsed once into a
-VARIANT; a file is valid when it is one JSON array whose elements are all
-objects. Elements become rows with their 0-based position; each trip field is
+Each file is one row ``(file_name, body)``. The body is parsed once, as a field
+of an object with another field behind it, so that text after the array makes
+the file invalid; each element becomes a VARIANT of its own, so the size limit
+of that type holds for one record, not for the file. A file is valid when it is
+one JSON array whose elements are all objects. Elements become rows with their 0-based position; each trip field is
 taken only when it has the right kind (numbers for coordinates, distance and
 amounts, integers for passenger_count and passenger_id, text for times and
 locations), otherwise null. Unknown fields are ignored.
@@ -19,12 +21,13 @@ from tripgraph.schemas import RAW_TRIP
 
 def parsed_files(files: DataFrame) -> DataFrame:
     """Files with their element array (``elements``) and a ``valid`` flag."""
-    v = F.try_parse_json(F.col("body"))
-    elements = F.try_variant_get(v, "$", "array<variant>")
+    framed = F.from_json(F.concat(F.lit('{"elements":'), F.col("body"), F.lit(',"end":1}')), "elements array<variant>, end int")
+    elements = framed["elements"]
+    complete = F.coalesce(framed["end"] == 1, F.lit(False))
     all_objects = F.forall(elements, lambda e: F.coalesce(F.schema_of_variant(e).startswith("OBJECT<"), F.lit(False)))
     return files.select("file_name", elements.alias("elements"),
-                        v.isNull().alias("_unparsed"),
-                        F.coalesce(elements.isNotNull() & all_objects, F.lit(False)).alias("valid"))
+                        (~complete).alias("_unparsed"),
+                        F.coalesce(complete & elements.isNotNull() & all_objects, F.lit(False)).alias("valid"))
 
 
 def invalid_files(files: DataFrame) -> DataFrame:

@@ -44,6 +44,6 @@ def read_raw_trip_csv(spark: SparkSession, paths: str | list[str], fleet: str) -
     layout = LAYOUTS[fleet]
     schema = ", ".join(f"`{c}` string" for c in layout)
     parsed = numbered_lines(spark, paths).withColumn(
-        "_fields", F.from_csv(F.col("value"), schema, {"ignoreLeadingWhiteSpace": "false",
+        "_fields", F.from_csv(F.col("value"), schema, {"escape": '"', "ignoreLeadingWhiteSpace": "false",
                                                        "ignoreTrailingWhiteSpace": "false"}))
     return parsed.select("src_file", "src_line", *[F.col(f"_fields.`{c}`").alias(c) for c in layout])

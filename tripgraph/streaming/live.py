@@ -2,23 +2,27 @@
 
     log stream -> decode (declared message schema, kind checks) -> usable messages
       -> semi-join with the cohort (broadcast; snapshotted once, at first start)
-      -> watermark -> count per (window, geo_hash)
-      -> foreachBatch: decode cell centers, stamp written_at / expires_at,
-         overwrite this batch's folder of the live-cells table
-
-Windows follow either the arrival clock (``arrived_at``, as the live map does)
-or the event clock (the drop-off time, so a replay gives the same windows and
-late messages are bounded by the watermark). Output mode is update: each batch
-writes the new full count of every window it touched, and readers keep the
-newest row per (cell, window). ``foreachBatch`` may replay a batch after a
-failure; writing the batch into its own ``batch_id`` folder with overwrite makes
-the replay idempotent, and the checkpoint keeps offsets and window state, so
-a restarted job neither loses nor recounts rows.
+      -> foreachBatch: count per (window, geo_hash), decode cell centers, stamp
+         written_at / expires_at, overwrite this batch's folder of the live-cells table
+
+On the arrival clock (``arrived_at``, as the live map has it) every batch stores
+the counts of its own messages, and readers add them up. No state is kept and no
+message comes too late, however far a log partition lags behind the others.
+
+On the event clock (the drop-off time, so a replay gives the same windows) the
+stream keeps the windows' counts as state, and a watermark bounds how late a
+message may be. Each batch writes the full count of every window it touched,
+and readers keep the newest.
+
+``foreachBatch`` may replay a batch after a failure; writing the batch into its
+own ``batch_id`` folder with overwrite makes the replay idempotent, and the
+checkpoint keeps offsets and state, so a restarted job neither loses nor
+recounts rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -53,19 +57,21 @@ def counted_stream(log: DataFrame, cohort: DataFrame) -> DataFrame:
     return ev.counted_cohort_events(log, cohort)
 
 
-def windowed_counts(counted: DataFrame, clock: str = ARRIVAL, length: str = "10 seconds",
-                    delay: str = "10 minutes") -> DataFrame:
-    """Counts per (window, geo_hash) under a watermark on the chosen clock."""
-    time_col = "arrived_at" if clock == ARRIVAL else "dropoff_time"
-    timed = counted.where(F.col(time_col).isNotNull()).withWatermark(time_col, delay)
-    return ev.windowed_cell_counts(timed, length, time_col)
+def event_time_counts(counted: DataFrame, length: str = "10 seconds", delay: str = "10 minutes") -> DataFrame:
+    """Counts per (window of the drop-off time, geo_hash) under a watermark."""
+    timed = counted.where(F.col("dropoff_time").isNotNull()).withWatermark("dropoff_time", delay)
+    return ev.windowed_cell_counts(timed, length, "dropoff_time")
 
 
-def upsert_batch(sink: str, ttl: str = "10 seconds"):
-    """``foreachBatch`` function writing one batch of window counts as live cells."""
+def upsert_batch(sink: str, ttl: str = "10 seconds", count_windows: str | None = None):
+    """``foreachBatch`` function writing one batch of window counts as live cells.
+
+    With ``count_windows`` (their length), the batch holds messages and is counted first.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        cells = ev.live_cells(batch, ttl).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        counts = ev.windowed_cell_counts(batch, count_windows) if count_windows else batch
+        cells = ev.live_cells(counts, ttl).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         cells.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     return write
@@ -74,11 +80,15 @@ def upsert_batch(sink: str, ttl: str = "10 seconds"):
 def start_live_cells(log: DataFrame, cohort: DataFrame, sink: str, checkpoint: str, clock: str = ARRIVAL,
                      length: str = "10 seconds", ttl: str = "10 seconds", delay: str = "10 minutes",
                      trigger: dict | None = None) -> StreamingQuery:
-    """Start the live job. ``trigger`` defaults to ``{"processingTime": length}``."""
-    counts = windowed_counts(counted_stream(log, cohort), clock, length, delay)
-    writer = (counts.writeStream.outputMode("update")
+    """Start the live job. ``trigger`` defaults to ``{"processingTime": length}``.
+
+    ``delay`` is the watermark of the event clock; the arrival clock has none.
+    """
+    counted = counted_stream(log, cohort)
+    rows = event_time_counts(counted, length, delay) if clock == EVENT else counted.select("arrived_at", "geo_hash")
+    writer = (rows.writeStream.outputMode("update" if clock == EVENT else "append")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(upsert_batch(sink, ttl)))
+              .foreachBatch(upsert_batch(sink, ttl, None if clock == EVENT else length)))
     return writer.trigger(**(trigger or {"processingTime": length})).start()
 
 
@@ -93,15 +103,23 @@ def start_rejects(log: DataFrame, sink: str, checkpoint: str, trigger: dict | No
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
 
-def read_live_cells(spark: SparkSession, sink: str) -> DataFrame:
-    """Newest row of every (geo_hash, window_end) in the live-cells table."""
+LIVE_CELLS = ("geo_hash string, lat double, lon double, count bigint, window_end timestamp, "
+              "written_at timestamp, expires_at timestamp, batch_id bigint")
+
+
+def read_live_cells(spark: SparkSession, sink: str, clock: str = ARRIVAL) -> DataFrame:
+    """The live-cells table: one row for each (geo_hash, window_end), with the last batch that changed it.
+
+    Batches of the arrival clock hold their own counts, which are summed; those
+    of the event clock hold full counts, of which the newest is taken.
+    """
     if not path_exists(spark, sink):
-        schema = ("geo_hash string, lat double, lon double, count bigint, window_end timestamp, "
-                  "written_at timestamp, expires_at timestamp, batch_id bigint")
-        return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(sink)
-    newest = Window.partitionBy("geo_hash", "window_end").orderBy(F.desc("batch_id"))
-    return (rows.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1)
+        return spark.createDataFrame([], LIVE_CELLS)
+    rows = spark.read.schema(LIVE_CELLS).parquet(sink)
+    count = F.sum("count") if clock == ARRIVAL else F.max_by("count", "batch_id")
+    same = ("lat", "lon", "written_at", "expires_at")
+    return (rows.groupBy("geo_hash", "window_end")
+            .agg(count.alias("count"), F.max("batch_id").alias("batch_id"), *(F.first(c).alias(c) for c in same))
             .select("geo_hash", "lat", "lon", "count", "window_end", "written_at", "expires_at", "batch_id"))
 
 

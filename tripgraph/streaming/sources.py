@@ -42,5 +42,10 @@ def kafka_log_stream(spark: SparkSession, options: dict[str, str]) -> DataFrame:
 
 
 def table_stream(spark: SparkSession, folder: str, table: str = "trip_events") -> DataFrame:
-    """The stored message table of a data folder, read as a stream."""
-    return log_stream(spark, folder, pattern=f"{table}.parquet")
+    """The stored message table of a data folder, one file or a folder of part files, read as a stream."""
+    name = f"{table}.parquet"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.getFileStatus(path).isDirectory():
+        return log_stream(spark, f"{folder}/{name}", pattern="*.parquet")
+    return log_stream(spark, folder, pattern=name)
