@@ -48,6 +48,8 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 HOLDERS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "td", "th", "dd", "dt", "blockquote", "pre", "figcaption", "div", "section", "a"}
 #: Scores before any page is seen: (inside, outside) counts.
 WORD_PRIOR, TAG_PRIOR = (3.0, 1.0), (1.0, 1.5)
+#: What a stretch pays for each word and tag of a part that is left out: an article may go on behind a short notice.
+CROSSED = -0.2
 
 
 def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
@@ -102,9 +104,9 @@ def main_text(page: str | None, scores: dict[str, float]) -> str:
     for k, (kind, text, aside, _) in enumerate(seen):
         if text:
             words = len(text.split())
-            score = -words if aside else words * max(0.1, scores.get(kind, 1.0))
+            score = CROSSED * words if aside else words * max(0.1, scores.get(kind, 1.0))
         else:
-            score = min(-0.01, scores.get(kind, scores.get("tag:other", -0.2)))
+            score = CROSSED if aside else min(-0.01, scores.get(kind, scores.get("tag:other", -0.2)))
         if total <= 0:
             total, start = 0.0, k
         total += score
