@@ -35,7 +35,9 @@ MARK = "▁"
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 BYTE_PAIR = 2
 NORMAL, BYTE = 1, 6
-MAX_KEPT = 1_000_000
+MAX_KEPT = 250_000
+MAX_PAIRS = 500_000
+NEVER = float("-inf")
 MODEL = "piece_bpe_32k.model"
 
 
@@ -49,6 +51,7 @@ class Vocabulary(dict):
         self.text = [p.piece for p in parsed.pieces]
         self.score = [p.score for p in parsed.pieces]
         self.ids = {p.piece: k for k, p in enumerate(parsed.pieces) if p.type == NORMAL}
+        self.rank = {piece: self.score[k] for piece, k in self.ids.items()}
         self.bytes = {int(p.piece[1:-1], 16): k for k, p in enumerate(parsed.pieces) if p.type == BYTE}
         self.byte_of = {k: b for b, k in self.bytes.items()}
         self.unknown = next(k for k, p in enumerate(parsed.pieces) if p.type == 2)
@@ -58,54 +61,68 @@ class Vocabulary(dict):
         for piece, k in self.ids.items():
             self.automaton.add_word(piece, (k, len(piece)))
         self.automaton.make_automaton()
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}
+        self.raw = [self._raw(k) for k in range(len(self.text))]
+
+    def _raw(self, piece: int) -> bytes:
+        """What a piece stands for in a text."""
+        if piece in self.byte_of:
+            return bytes([self.byte_of[piece]])
+        if piece in self.control:
+            return b""
+        return " ⁇ ".encode() if piece == self.unknown else self.text[piece].replace(MARK, " ").encode()
 
     def merged(self, text: str) -> list[str]:
         """``text`` by merging: always the best-ranked neighbours, the leftmost of equals."""
-        parts = list(text)
-        while len(parts) > 1:
-            ranks = [self.score[k] if (k := self.ids.get(a + b)) is not None else None for a, b in zip(parts, parts[1:])]
-            known = [r for r in ranks if r is not None]
-            if not known:
-                break
-            at = ranks.index(max(known))
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        parts, rank = list(text), self.rank.get
+        ranks = [rank(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        while ranks and (best := max(ranks)) > NEVER:
+            at = ranks.index(best)
+            parts[at] += parts.pop(at + 1)
+            ranks.pop(at)
+            if at < len(ranks):
+                ranks[at] = rank(parts[at] + parts[at + 1], NEVER)
+            if at:
+                ranks[at - 1] = rank(parts[at - 1] + parts[at], NEVER)
         return parts
 
     def fits(self, before: int, piece: int) -> bool:
         """Whether merging keeps ``piece`` whole and apart from ``before`` (-1: from nothing)."""
-        known = self.pairs.get((before, piece))
-        if known is None:
-            if len(self.pairs) >= MAX_KEPT:
-                self.pairs.clear()
-            parts = ([self.text[before]] if before >= 0 else []) + [self.text[piece]]
-            known = self.pairs[before, piece] = self.merged("".join(parts)) == parts
+        if len(self.pairs) >= MAX_PAIRS:
+            self.pairs.clear()
+        parts = ([self.text[before]] if before >= 0 else []) + [self.text[piece]]
+        known = self.pairs[before << 32 | piece] = self.merged("".join(parts)) == parts
         return known
 
+    def last_by_merging(self, word: str) -> list[int]:
+        """For each position, the last piece of what stands before it; -1 stands for a character that no piece has."""
+        last, known = [-1] * (len(word) + 1), self.pairs
+        for end, (piece, length) in self.automaton.iter(word):
+            if last[end + 1] < 0:
+                before = last[end + 1 - length]
+                fits = known.get(before << 32 | piece)
+                if fits or fits is None and self.fits(before, piece):
+                    last[end + 1] = piece
+        return last
+
+    def last_by_score(self, word: str) -> list[int]:
+        """As ``last_by_merging``, for the segmentation of the highest score."""
+        last, best, done = [-1] * (len(word) + 1), [0.0] * (len(word) + 1), 0
+        for end, (piece, length) in self.automaton.iter(word):
+            for k in range(done, end + 1):  # until a piece ends there, a character counts as unknown
+                best[k + 1] = best[k] + self.lowest
+            done = end + 1
+            score = best[done - length] + self.score[piece]
+            if score > best[done]:
+                last[done], best[done] = piece, score
+        return last
+
     def segmented(self, word: str) -> list[int]:
         """Piece ids of a word; -1 stands for a character that no piece has."""
-        size = len(word)
-        last, best = [None] * (size + 1), [0.0] * (size + 1)
-        done = 0
-        for end, (piece, length) in (*self.automaton.iter(word), (size, (-1, 1))):
-            while done < end:  # characters that no piece ends with
-                done += 1
-                if last[done] is None:
-                    last[done], best[done] = -1, best[done - 1] + self.lowest
-            if piece < 0:
-                break
-            start = end + 1 - length
-            if self.by_merging:
-                if last[end + 1] is None and self.fits(last[start] if start else -1, piece):
-                    last[end + 1] = piece
-            else:
-                score = best[start] + self.score[piece]
-                if last[end + 1] is None or score > best[end + 1]:
-                    last[end + 1], best[end + 1] = piece, score
-        out = []
-        while size:
-            out.append(last[size])
-            size -= len(self.text[last[size]]) if last[size] >= 0 else 1
+        last, at, out = self.last_by_merging(word) if self.by_merging else self.last_by_score(word), len(word), []
+        while at:
+            out.append(last[at])
+            at -= len(self.text[last[at]]) if last[at] >= 0 else 1
         return out[::-1]
 
     def __missing__(self, word: str) -> bytes:
@@ -127,13 +144,7 @@ class Vocabulary(dict):
         return b"".join(map(self.__getitem__, WORD.findall(marked)))
 
     def decode(self, ids: list[int]) -> str:
-        out = bytearray()
-        for k in ids:
-            if k in self.byte_of:
-                out.append(self.byte_of[k])
-            elif k not in self.control:
-                out += self.text[k].encode() if k != self.unknown else b" \xe2\x81\x87 "
-        return out.decode("utf-8", "replace").replace(MARK, " ").removeprefix(" ")
+        return b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
 
 @lru_cache(maxsize=2)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tripgraph.session import work_dir
 
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 200_000
 SHINGLE_WORDS = 5
 _RNG = np.random.Generator(np.random.PCG64(20240501))
 _ODD = _RNG.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
