@@ -108,22 +108,30 @@ def write_archive(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES,
     record. Repeated rows are written as often as they occur.
     """
     plain = pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "utf-8").alias("payload"))
-    known = plain.withColumn("print", F.sha1("payload"))
-    latest = known.groupBy("print").agg(F.max("page_id").alias("stored_in"))
-    placed = (join_split(sharded(known, shard_bytes), latest, "print", spread_by="page_id")
-              .select("shard", "page_id", "url", "payload", "stored_in")
-              .repartition("shard").sortWithinPartitions("shard", "page_id", "url"))
+    known = sharded(plain, shard_bytes)
+    prints = known.select("shard", "page_id", F.sha1("payload").alias("print"))
+    latest = prints.groupBy("print").agg(F.max("page_id").alias("stored_in"))
+    revisits = join_split(prints, latest, "print", spread_by="page_id").where("stored_in != page_id")
+    # a page's row follows those that say where its payload is stored, so pages are shuffled once and joined with nothing
+    placed = (known.unionByName(revisits, allowMissingColumns=True)
+              .select("shard", "page_id", "url", "payload", "print", "stored_in").withColumn("is_page", F.col("payload").isNotNull())
+              .repartition("shard").sortWithinPartitions("shard", "page_id", "is_page", "url"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file, number = None, 0
+        file, number, current, stored_at = None, 0, None, {}
         for batch in batches:
-            for shard, page_id, url, payload, stored_in in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for shard, page_id, url, payload, mark, stored_in, is_page in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if page_id != current:
+                    current, stored_at = page_id, {}
+                if not is_page:
+                    stored_at[mark] = stored_in
+                    continue
                 if file and (shard != file.shard or file.bytes >= file_bytes):
                     number = number + 1 if shard == file.shard else 0
                     yield file.close()
                     file = None
                 file = file or _File(folder, shard, number)
-                file.add(page_record(page_id, url, payload, stored_in))
+                file.add(page_record(page_id, url, payload, stored_at.get(hashlib.sha1(payload).hexdigest()) if stored_at else None))
         if file:
             yield file.close()
 
