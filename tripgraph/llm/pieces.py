@@ -10,15 +10,17 @@ Each of them extends the best segmentation up to its own start:
   neighbouring pieces' text yields these two again, so the piece that fits the
   last one before it wins. Exactly one does.
 
-Characters outside the vocabulary become their UTF-8 bytes' pieces. A piece has
-the word mark only at its start, so words are encoded separately and kept by
-worker, up to a bound.
+Characters outside the vocabulary become their UTF-8 bytes' pieces. Where no piece
+can reach across, a text falls into words that are encoded separately and kept by
+worker, up to a bound: before a word mark, and mostly between letters and other signs.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections.abc import Iterable
 from functools import lru_cache
 
 import ahocorasick
@@ -32,7 +34,8 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 from tripgraph.sources.tables import read_table
 
 MARK = "▁"
-WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+LETTERS = "A-Za-z"
+Ends = tuple[tuple[str, float], ...]
 BYTE_PAIR = 2
 NORMAL, BYTE = 1, 6
 MAX_KEPT = 250_000
@@ -41,6 +44,18 @@ NEVER = float("-inf")
 MODEL = "piece_bpe_32k.model"
 
 
+def words_of(pieces: Iterable[str]) -> re.Pattern:
+    """What matches the words of a marked text, one after another: no piece has letters of two words.
+
+    A run of letters is a word if no piece goes on with the sign after it, and a
+    run of other signs if no piece goes on with a letter after its last one.
+    """
+    text = "\0".join(pieces)
+    after = re.escape("".join(sorted(set(re.findall(f"(?<=[{LETTERS}])[^{LETTERS}\0]", text)))))
+    before = re.escape("".join(sorted(set(re.findall(f"[^{LETTERS}\0](?=[{LETTERS}])", text)))))
+    return re.compile(f"{MARK}*+[{LETTERS}]++(?![\0{after}])|{MARK}*+[^{MARK}{LETTERS}]++(?<![\0{before}])|{MARK}*[^{MARK}]+|{MARK}+")
+
+
 class Vocabulary(dict):
     """word -> its piece ids as bytes of 32-bit integers; computed at first use."""
 
@@ -57,11 +72,14 @@ class Vocabulary(dict):
         self.unknown = next(k for k, p in enumerate(parsed.pieces) if p.type == 2)
         self.control = {k for k, p in enumerate(parsed.pieces) if p.type == 3}
         self.lowest = min(self.score[k] for k in self.ids.values()) - 10
+        self.length = [len(p) for p in self.text]
+        self.words = words_of(self.ids)
         self.automaton = ahocorasick.Automaton()
         for piece, k in self.ids.items():
             self.automaton.add_word(piece, (k, len(piece)))
         self.automaton.make_automaton()
         self.pairs: dict[int, bool] = {}
+        self.built: dict[int, tuple[Ends, Ends] | None] = {}
         self.raw = [self._raw(k) for k in range(len(self.text))]
 
     def _raw(self, piece: int) -> bytes:
@@ -72,28 +90,52 @@ class Vocabulary(dict):
             return b""
         return " ⁇ ".encode() if piece == self.unknown else self.text[piece].replace(MARK, " ").encode()
 
-    def merged(self, text: str) -> list[str]:
-        """``text`` by merging: always the best-ranked neighbours, the leftmost of equals."""
-        parts, rank = list(text), self.rank.get
-        ranks = [rank(a + b, NEVER) for a, b in zip(parts, parts[1:])]
-        while ranks and (best := max(ranks)) > NEVER:
+    def ends(self, piece: int) -> tuple[Ends, Ends] | None:
+        """How merging builds a piece: the parts that stand at its left and at its right end, one after another.
+
+        Each comes with the score of the merge that takes it up. None if merging
+        the piece's text (always the best-ranked neighbours, the leftmost of
+        equals) does not end in one part.
+        """
+        parts, rank = [(sign, (), ()) for sign in self.text[piece]], self.rank.get
+        while len(parts) > 1:
+            ranks = [rank(a[0] + b[0], NEVER) for a, b in zip(parts, parts[1:])]
+            if (best := max(ranks)) == NEVER:
+                return None
             at = ranks.index(best)
-            parts[at] += parts.pop(at + 1)
-            ranks.pop(at)
-            if at < len(ranks):
-                ranks[at] = rank(parts[at] + parts[at + 1], NEVER)
-            if at:
-                ranks[at - 1] = rank(parts[at - 1] + parts[at], NEVER)
-        return parts
+            (left, lefts, _), (right, _, rights) = parts[at:at + 2]
+            parts[at:at + 2] = [(left + right, (*lefts, (left, best)), (*rights, (right, best)))]
+        whole, lefts, rights = parts[0]
+        return (*lefts, (whole, NEVER)), (*rights, (whole, NEVER))
 
     def fits(self, before: int, piece: int) -> bool:
-        """Whether merging keeps ``piece`` whole and apart from ``before`` (-1: from nothing)."""
+        """Whether merging keeps ``piece`` whole and apart from ``before`` (-1: from nothing).
+
+        It does unless, at some time, the parts on both sides of the border make
+        a better merge than those that take them up.
+        """
         if len(self.pairs) >= MAX_PAIRS:
             self.pairs.clear()
-        parts = ([self.text[before]] if before >= 0 else []) + [self.text[piece]]
-        known = self.pairs[before << 32 | piece] = self.merged("".join(parts)) == parts
+        for k in (before, piece):
+            if k >= 0 and k not in self.built:
+                self.built[k] = self.ends(k)
+        self.pairs[before << 32 | piece] = known = self.built[piece] is not None and (before < 0 or self._apart(before, piece))
         return known
 
+    def _apart(self, before: int, piece: int) -> bool:
+        lefts, rights = iter(self.built[before][1]), iter(self.built[piece][0])
+        (left, left_until), (right, right_until) = next(lefts), next(rights)
+        while True:
+            across = self.rank.get(left + right, NEVER)
+            if across > left_until and across >= right_until:
+                return False
+            if left_until == right_until == NEVER:
+                return True
+            if left_until >= right_until:
+                left, left_until = next(lefts)
+            else:
+                right, right_until = next(rights)
+
     def last_by_merging(self, word: str) -> list[int]:
         """For each position, the last piece of what stands before it; -1 stands for a character that no piece has."""
         last, known = [-1] * (len(word) + 1), self.pairs
@@ -122,26 +164,28 @@ class Vocabulary(dict):
         last, at, out = self.last_by_merging(word) if self.by_merging else self.last_by_score(word), len(word), []
         while at:
             out.append(last[at])
-            at -= len(self.text[last[at]]) if last[at] >= 0 else 1
+            at -= self.length[last[at]] if last[at] >= 0 else 1
         return out[::-1]
 
     def __missing__(self, word: str) -> bytes:
-        ids, at = [], 0
-        for piece in self.segmented(word):
-            if piece >= 0:
-                ids.append(piece)
-                at += len(self.text[piece])
-            else:
-                ids += [self.bytes.get(b, self.unknown) for b in word[at].encode("utf-8", "replace")]
-                at += 1
+        ids = self.segmented(word)
+        if -1 in ids:
+            found, ids, at = ids, [], 0
+            for piece in found:
+                if piece >= 0:
+                    ids.append(piece)
+                    at += self.length[piece]
+                else:
+                    ids += [self.bytes.get(b, self.unknown) for b in word[at].encode("utf-8", "replace")]
+                    at += 1
         if len(self) >= MAX_KEPT:
             self.clear()
-        value = self[word] = np.array(ids, np.int32).tobytes()
+        value = self[word] = array("i", ids).tobytes()
         return value
 
     def encode(self, text: str) -> bytes:
         marked = (MARK + text.replace(" ", MARK)) if text else ""
-        return b"".join(map(self.__getitem__, WORD.findall(marked)))
+        return b"".join(map(self.__getitem__, self.words.findall(marked)))
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
