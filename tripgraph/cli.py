@@ -13,9 +13,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from tripgraph.plans import files, live, spend, streams
+from tripgraph.plans import files, interchange, live, spend, streams
 
-JOB_MODULES = (spend, live, files, streams)
+JOB_MODULES = (spend, live, files, interchange, streams)
 
 
 def jobs() -> dict:

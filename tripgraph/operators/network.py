@@ -168,6 +168,30 @@ def daily_network_reach(daily: DataFrame, network: DataFrame) -> DataFrame:
                  .alias("networked_spend")))
 
 
+def friend_spend_likeness(daily: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per date, how alike friends' spend is: their correlation and mean gap, next to the mean gap of all passengers.
+
+    A friend pair is a distinct directed edge between two passengers who both
+    spent that day. The gap of all passengers needs no pairs: in order of spend,
+    an amount lies above each lower one, so counts and sums of those suffice.
+    Equal amounts are counted first, which bounds a day by its different amounts.
+    """
+    simple = edges.where(F.col("self_id") != F.col("friend_id")).distinct()
+    own, friends = F.col("passenger_amount").cast("double"), F.col("friend_amount").cast("double")
+    varied = (F.min(own) < F.max(own)) & (F.min(friends) < F.max(friends))
+    correlation = F.when(varied, F.try_divide(F.covar_pop(own, friends), F.stddev_pop(own) * F.stddev_pop(friends)))
+    pairs = (friend_pairs(expand_spend_to_edges(daily, simple), daily, simple).groupBy("date")
+             .agg(F.count(F.lit(1)).alias("pairs"), correlation.alias("correlation"),
+                  F.avg(F.abs(own - friends)).alias("friend_gap")))
+    amounts = (daily.groupBy("date", F.col("sum_total_amount").cast("double").alias("amount"))
+               .agg(F.count(F.lit(1)).cast("double").alias("n")))
+    lower = Window.partitionBy("date").orderBy("amount").rowsBetween(Window.unboundedPreceding, -1)
+    above = F.col("amount") * F.sum("n").over(lower) - F.sum(F.col("amount") * F.col("n")).over(lower)
+    everyone = (amounts.withColumn("above", F.col("n") * F.coalesce(above, F.lit(0.0))).groupBy("date")
+                .agg((F.sum("above") / (F.sum("n") * F.greatest(F.sum("n") - 1, F.lit(1.0)) / 2)).alias("general_gap")))
+    return pairs.join(everyone, "date").select("date", "pairs", "correlation", "friend_gap", "general_gap")
+
+
 def rolling_network_spend(network: DataFrame, days: int = 7) -> DataFrame:
     """Per network-spend row: the passenger's own and friends' spend summed over the ``days``
     calendar days ending that date (dates without a row add nothing).

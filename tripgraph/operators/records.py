@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tripgraph.functions.location import format_location
 from tripgraph.functions.money import to_cents
-from tripgraph.functions.numbers import parse_double_text
+from tripgraph.functions.numbers import parse_bigint_text, parse_double_text
 from tripgraph.functions.times import parse_trip_time
 from tripgraph.schemas import AMOUNT_FIELDS
 
@@ -62,6 +62,9 @@ YELLOW_LAYOUT = ["vendor", "pickup_at", "dropoff_at", "passenger_count", "trip_d
 LAYOUTS = {"green": GREEN_LAYOUT, "yellow": YELLOW_LAYOUT}
 
 NUMBER_FIELDS = [f for f in USED_FIELDS if f not in ("pickup_time", "dropoff_time")]
+# Every column of either layout, and those that hold numbers.
+ALL_COLUMNS = [*GREEN_LAYOUT, "trailing"]
+NUMBER_COLUMNS = [USED_FIELDS[f] for f in NUMBER_FIELDS]
 REJECT_REASONS = ("header", "blank", "bad_time", "bad_number")
 
 NORMALIZED_COLUMNS = [
@@ -81,6 +84,11 @@ def _blank(layout: list[str]) -> Column:
     return reduce(and_, [F.coalesce(F.col(c) == "", F.lit(True)) for c in layout])
 
 
+def trip_lines(records: DataFrame, fleet: str) -> DataFrame:
+    """Distinct lines but headers and blank ones."""
+    return distinct_lines(records).where((F.col("src_line") != 1) & ~_blank(LAYOUTS[fleet]))
+
+
 def passenger_id_column(fleet: str, seed: int = DEFAULT_SEED, population: int = PASSENGER_POPULATION) -> Column:
     """Seeded hash of a line's used fields, mapped to 1..population."""
     used = [F.col(raw) for raw in USED_FIELDS.values()]
@@ -140,8 +148,21 @@ def record_rejects_by_reason(records: DataFrame, fleet: str) -> DataFrame:
 
 def assign_passenger_ids(records: DataFrame, fleet: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """(fleet, src_file, src_line, passenger_id) for every line but headers and blank lines."""
-    lines = distinct_lines(records)
+    return trip_lines(records, fleet).select(F.lit(fleet).alias("fleet"), "src_file", "src_line",
+                                             passenger_id_column(fleet, seed).alias("passenger_id"))
+
+
+def typed_lines(records: DataFrame, fleet: str) -> DataFrame:
+    """(typed, original, converts) of every line but headers and blank ones.
+
+    ``typed`` has ALL_COLUMNS, numbers converted and null where the fleet lacks a
+    column; ``original`` has the line's text; ``converts`` tells whether all numbers did.
+    """
     layout = LAYOUTS[fleet]
-    kept = lines.where((F.col("src_line") != 1) & ~_blank(layout))
-    return kept.select(F.lit(fleet).alias("fleet"), "src_file", "src_line",
-                       passenger_id_column(fleet, seed).alias("passenger_id"))
+    numbers = {c: (parse_bigint_text if c == "passenger_count" else parse_double_text)(F.col(c)) for c in NUMBER_COLUMNS}
+    texts = {c: F.col(c) if c in layout else F.lit(None).cast("string") for c in ALL_COLUMNS}
+    source = [F.lit(fleet).alias("fleet"), F.col("src_file"), F.col("src_line")]
+    return trip_lines(records, fleet).select(
+        F.struct(*source, *[column.alias(c) for c, column in {**texts, **numbers}.items()]).alias("typed"),
+        F.struct(*source, *map(F.col, layout)).alias("original"),
+        reduce(and_, [number.isNotNull() for number in numbers.values()]).alias("converts"))

@@ -78,6 +78,24 @@ yellow AS (
   SELECT fleet, src_file, src_line FROM checked WHERE coalesce(reason, '') NOT IN ('header', 'blank'))
 SELECT * FROM green UNION ALL SELECT * FROM yellow"""
 
+
+def _typed_lines(table: str, fleet: str, layout: list[str]) -> str:
+    integer = "regexp_full_match(trim(passenger_count), '[+-]?[0-9]+')"
+    typed = {c: _num(c) for c in _GREEN_USED} | {
+        "passenger_count": f"(CASE WHEN {integer} THEN try_cast(trim(passenger_count) AS BIGINT) END)"}
+    named = {c: '"' + c + '"' for c in layout}
+    columns = ", ".join(f"{typed.get(c, named.get(c, 'NULL'))} AS \"{c}\"" for c in [*_GREEN_ALL, "trailing"])
+    return f"""
+SELECT fleet, src_file, src_line, {columns}
+FROM (WITH {_checked_lines(table, fleet, layout)} SELECT * FROM checked)
+WHERE coalesce(reason, '') NOT IN ('header', 'blank') AND {" AND ".join(f"{t} IS NOT NULL" for t in typed.values())}"""
+
+
+TRIP_CSV_TO_JSONL_SQL = f"""
+{_typed_lines("yellow_records", "yellow", _YELLOW_ALL)}
+UNION ALL
+{_typed_lines("green_records", "green", _GREEN_ALL)}"""
+
 EDGE_CSV_TO_JSONL_SQL = f"""WITH {EDGES_CTE}
 SELECT try_cast(trim(self_id) AS BIGINT) AS self_id, try_cast(trim(friend_id) AS BIGINT) AS friend_id
 FROM friend_edges_text

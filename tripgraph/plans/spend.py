@@ -291,6 +291,11 @@ def daily_network_reach(spark: SparkSession, folder: str) -> DataFrame:
     return net.daily_network_reach(daily, net.network_spend(daily, load_edges(spark, folder)))
 
 
+def friend_spend_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date, how close friends' daily spend is to each other, compared with passengers at large."""
+    return net.friend_spend_likeness(load_daily_spend(spark, folder), load_edges(spark, folder))
+
+
 def rolling_network_spend(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
     """Per date and passenger with network spend, own and friends' spend over the last ``days`` days."""
     return net.rolling_network_spend(load_network_spend(spark, folder), days)

@@ -234,3 +234,18 @@ SELECT date, passenger_id,
        CAST(sum(friend_spend) OVER w AS DECIMAL(38,2)) AS friend_spend_window
 FROM network
 WINDOW w AS (PARTITION BY passenger_id ORDER BY date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"""
+
+FRIEND_SPEND_LIKENESS_SQL = f"""WITH {DAILY_CTE}, {EDGES_CTE},
+friends AS (SELECT DISTINCT self_id, friend_id FROM edges WHERE self_id <> friend_id),
+spenders AS (SELECT date, passenger_id, CAST(sum_total_amount AS DOUBLE) AS amount FROM daily),
+pairs AS (
+  SELECT a.date, a.amount AS own, b.amount AS other
+  FROM friends JOIN spenders a ON a.passenger_id = self_id
+  JOIN spenders b ON b.passenger_id = friend_id AND b.date = a.date),
+everyone AS (
+  SELECT a.date, avg(abs(a.amount - b.amount)) AS gap
+  FROM spenders a JOIN spenders b ON a.date = b.date AND a.passenger_id < b.passenger_id GROUP BY a.date)
+SELECT date, count(*) AS pairs,
+       CASE WHEN min(own) < max(own) AND min(other) < max(other) THEN corr(own, other) END AS correlation,
+       avg(abs(own - other)) AS friend_gap, any_value(gap) AS general_gap
+FROM pairs JOIN everyone USING (date) GROUP BY date"""

@@ -33,6 +33,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).options(**_CSV_OPTIONS).option("multiLine", "true").csv(path)
 
 
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """All columns that the header names, as text. A value must not hold a line break, so large files are split."""
+    return spark.read.options(**_CSV_OPTIONS).csv(path)
+
+
 def write_jsonl(df: DataFrame, path: str) -> None:
     """One JSON object per line; null fields are written as null, not left out."""
     df.write.mode("overwrite").option("ignoreNullFields", "false").option("timestampFormat", TIME_FORMAT).json(path)
