@@ -108,6 +108,8 @@ def slots(goals: DataFrame) -> DataFrame:
 
     Slots are numbered within their source and made in chunks, so that a large
     source's are made by many tasks.
+    They grow with the corpus although they come from a small table, which Spark
+    cannot tell: join them with the hint ``merge``, or it sends them all to every task.
     """
     blocks = F.ceil(F.col("source_size") / BLOCK)
     counted = (goals.where("source_size > 0").withColumn("blocks", blocks)
@@ -142,7 +144,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     kept = [c for c in docs.columns if c not in ("text", "n_chars")]
     slim = parts.select("line", "block", "part", F.struct(*(F.col(f"row.`{c}`") for c in kept)).alias("row"))
     new = {"text": F.col("part")} | ({"n_chars": F.length("part").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
-    return slim.join(slots(goals), ["line", "block"]).select(*(new[c].alias(c) if c in new else F.col(f"row.`{c}`") for c in docs.columns))
+    return slim.join(slots(goals).hint("merge"), ["line", "block"]).select(*(new[c].alias(c) if c in new else F.col(f"row.`{c}`") for c in docs.columns))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,7 +155,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     parts = (rows.where("size > 0").withColumn("block", F.explode(_blocks(F.col("start"), F.col("size"))))
              .withColumn("words", F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * BLOCK)
                          - F.greatest(F.col("start"), F.col("block") * BLOCK)))
-    taken = (parts.join(slots(goals), ["line", "block"]).groupBy("line", "start").agg(F.sum("words").alias("taken")))
+    taken = (parts.join(slots(goals).hint("merge"), ["line", "block"]).groupBy("line", "start").agg(F.sum("words").alias("taken")))
     known = goals.select("line", "source_size", "target")
     empty = rows.where("size = 0").withColumn("taken", F.lit(0).cast("bigint"))
     full = rows.where("size > 0").join(taken, ["line", "start"], "left").select(rows.columns + [F.coalesce("taken", F.lit(0)).alias("taken")])
