@@ -84,3 +84,18 @@ def test_neighbours_against_brute_force(spark):
         assert np.allclose(found.score, scores[found.vec_id])
     assert hits / (20 * got.query_id.nunique()) >= 0.9
     assert neighbours.nearest(df.limit(0), F.col("vec_id") % 20 == 0, 20).count() == 0
+
+
+def test_neighbours_across_many_cells_and_an_overfull_one(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL", 30)
+    monkeypatch.setattr(neighbours, "MOST_IN_CELL", 40)
+    rng = np.random.default_rng(5)
+    spread, dense = rng.normal(size=(2000, 48)), rng.normal(size=48) * 3 + rng.normal(size=(2000, 48)) * 0.3
+    rows = np.concatenate([spread, dense])
+    rows = (rows / np.linalg.norm(rows, axis=1)[:, None]).astype(np.float32)
+    df = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id bigint, embedding array<float>")
+    got = neighbours.nearest(df, F.col("vec_id") % 20 == 0, 20).toPandas().groupby("query_id").vec_id.agg(set)
+    scores = rows.astype(np.float64) @ rows.T.astype(np.float64)
+    np.fill_diagonal(scores, -np.inf)
+    shares = np.array([len(got[q] & set(np.argsort(-scores[q])[:20].tolist())) / 20 for q in range(0, 4000, 20)])
+    assert shares[:100].mean() >= 0.95 and shares[100:].mean() >= 0.95, (shares[:100].mean(), shares[100:].mean())

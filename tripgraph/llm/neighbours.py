@@ -5,13 +5,15 @@ random pivots (taken from a sample of POOL vectors; large sets are divided
 repeatedly), within which vectors are compared directly, and is then
 refined by NN-descent: whoever is a neighbour of my neighbour is probably mine.
 Each round joins every vector's neighbours, in both directions, and compares
-them with each other.
+those that have not met there before. Rounds go on until no more than FEW of
+the edges change.
 
 A query walks the graph from its own place: it looks at the neighbours of the
-nearest vectors found so far, for ROUNDS rounds.
+nearest vectors found so far, until it has looked at those of all EXPANDED nearest.
 
 Equal vectors are one point of the graph, so a vector that occurs very often
-fills nobody's list. Cells that are too full are cut into blocks.
+fills nobody's list. Cells that are too full are cut into blocks, in each tree
+differently; the rounds find the neighbours that this parts.
 """
 
 from __future__ import annotations
@@ -34,9 +36,8 @@ CELL = 4000
 MOST_IN_CELL = 12000
 FAN = 16
 POOL = 256
-DESCENTS = 1
+FEW = 0.001
 EXPANDED = 16
-ROUNDS = 2
 EDGES = "id long, other long, score double"
 
 
@@ -66,13 +67,18 @@ def best(edges: DataFrame, key: str, other: str, most: int) -> DataFrame:
     return edges.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= most).drop("_rank")
 
 
-def _pairs(ids: np.ndarray, rows: np.ndarray, most: int, worst: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
-    """Each row's ``most`` best partners among the others, if better than the ``worst`` it has; 512 rows at a time."""
-    most = min(most, len(ids))
+def _pairs(ids: np.ndarray, rows: np.ndarray, worst: np.ndarray | None = None, fresh: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """Each row's NEIGHBOURS best partners among the others, if better than the ``worst`` it has; 512 rows at a time.
+
+    Of two rows, one must be ``fresh``, if given.
+    """
+    most = min(NEIGHBOURS, len(ids))
     for k in range(0, len(ids), 512):
         own = ids[k:k + 512]
         scores = rows[k:k + 512] @ rows.T
         scores[own[:, None] == ids] = -np.inf
+        if fresh is not None:
+            scores[~(fresh[k:k + 512, None] | fresh)] = -np.inf
         top = np.argpartition(-scores, most - 1, axis=1)[:, :most]
         found = np.take_along_axis(scores, top, 1)
         good = found > (worst[k:k + 512, None] if worst is not None else -np.inf)
@@ -102,57 +108,66 @@ def _cells(points: DataFrame) -> DataFrame:
     placed = points.select("id", "vector", F.explode(cells("vector")).alias("cell"))
     full = placed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / MOST_IN_CELL).alias("blocks"))
     return (join_split(placed, full, "cell", spread_by="id")
-            .select(F.xxhash64("cell", F.pmod(F.xxhash64("id"), F.col("blocks"))).alias("cell"), "id", "vector"))
+            .select(F.xxhash64("cell", F.pmod(F.xxhash64("cell", "id"), F.col("blocks"))).alias("cell"), "id", "vector"))
 
 
 def _compare_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for cell in groups(batches, "cell"):
         if len(cell["id"]) > 1:
-            yield from _pairs(cell["id"], np.stack(cell["vector"]).astype(np.float32), NEIGHBOURS)
+            yield from _pairs(cell["id"], np.stack(cell["vector"]).astype(np.float32))
 
 
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for point in groups(batches, "at"):
-        yield from _pairs(point["id"], np.stack(point["vector"]).astype(np.float32), NEIGHBOURS // 2, point["worst"])
+        yield from _pairs(point["id"], np.stack(point["vector"]).astype(np.float32), point["worst"], point["fresh"])
 
 
 def neighbour_graph(points: DataFrame) -> DataFrame:
-    """(id, other, score): the NEIGHBOURS nearest others of each of ``points`` (id, vector), nearly always."""
+    """(id, other, score, fresh): the NEIGHBOURS nearest others of each of ``points`` (id, vector), nearly always.
+
+    ``fresh`` tells the edges that the last round found.
+    """
     cells = _cells(points).repartition("cell").sortWithinPartitions("cell")
-    graph = stored(best(cells.mapInArrow(_compare_cells, EDGES).groupBy("id", "other").agg(F.max("score").alias("score")), "id", "other", NEIGHBOURS), "graph")
-    for _ in range(DESCENTS):
-        around = both_ways(graph).withColumnRenamed("next", "id")
+    found = cells.mapInArrow(_compare_cells, EDGES).groupBy("id", "other").agg(F.max("score").alias("score"))
+    graph = stored(best(found, "id", "other", NEIGHBOURS).withColumn("fresh", F.lit(True)), "graph")
+    few = FEW * graph.count()
+    while graph.where("fresh").count() > few:
+        around = stored(both_ways(graph).withColumnRenamed("next", "id"), "around")
+        changed = around.where("fresh").select("at").distinct()
         worst = graph.groupBy("id").agg(F.when(F.count(F.lit(1)) < NEIGHBOURS, float("-inf")).otherwise(F.min("score")).alias("worst"))
-        met = (around.join(points.join(worst, "id"), "id").select("at", "id", "vector", "worst")
+        met = (around.join(changed, "at", "left_semi").join(points.join(worst, "id"), "id").select("at", "id", "vector", "worst", "fresh")
                .repartition("at").sortWithinPartitions("at"))
-        closer = met.mapInArrow(_compare_neighbours, EDGES)
-        joined = graph.unionByName(closer).groupBy("id", "other").agg(F.max("score").alias("score"))
+        closer = met.mapInArrow(_compare_neighbours, EDGES).withColumn("fresh", F.lit(True))
+        joined = (graph.withColumn("fresh", F.lit(False)).unionByName(closer)
+                  .groupBy("id", "other").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh")))
         graph = stored(best(joined, "id", "other", NEIGHBOURS), "graph")
     return graph
 
 
 def both_ways(graph: DataFrame) -> DataFrame:
-    """(at, next): the graph's edges, and its best 2 * NEIGHBOURS from the other end, as a far-off point is in nobody's list."""
-    back = best(graph.select(F.col("other").alias("at"), F.col("id").alias("next"), "score"), "at", "next", 2 * NEIGHBOURS)
-    return graph.select(F.col("id").alias("at"), F.col("other").alias("next")).unionByName(back.select("at", "next")).distinct()
+    """(at, next, fresh): the graph's edges, and its best 2 * NEIGHBOURS from the other end, as a far-off point is in nobody's list."""
+    back = best(graph.select(F.col("other").alias("at"), F.col("id").alias("next"), "score", "fresh"), "at", "next", 2 * NEIGHBOURS)
+    return (graph.select(F.col("id").alias("at"), F.col("other").alias("next"), "fresh").unionByName(back.drop("score"))
+            .groupBy("at", "next").agg(F.max("fresh").alias("fresh")))
 
 
 def search(graph: DataFrame, points: DataFrame, queries: DataFrame, most: int) -> DataFrame:
     """(id, other, score): the ``most`` nearest points that a greedy walk finds for each of ``queries`` (id), itself excluded."""
-    edges = stored(both_ways(graph), "edges")
-    found = stored(graph.join(queries, "id", "left_semi"), "found")
+    edges = stored(both_ways(graph).select("at", "next"), "edges")
     own = points.join(queries, "id", "left_semi").select("id", F.col("vector").alias("own"))
     others = points.select(F.col("id").alias("other"), "vector")
+    found = stored(graph.join(queries, "id", "left_semi").select("id", "other", "score"), "found")
     looked = None
-    for _ in range(ROUNDS):
+    while True:
         front = best(found, "id", "other", EXPANDED).select("id", F.col("other").alias("at"))
-        front = front if looked is None else front.join(looked, ["id", "at"], "left_anti")
+        front = stored(front if looked is None else front.join(looked, ["id", "at"], "left_anti"), "front")
+        if front.isEmpty():
+            return best(found, "id", "other", most)
         reached = (front.join(edges, "at").select("id", F.col("next").alias("other")).where("id != other").distinct()
                    .join(found.select("id", "other"), ["id", "other"], "left_anti"))
         scored = reached.join(others, "other").join(own, "id").select("id", "other", inner_product("vector", "own").alias("score"))
         looked = front if looked is None else looked.unionByName(front)
         found = stored(best(found.unionByName(scored), "id", "other", most + EXPANDED), "found")
-    return best(found, "id", "other", most)
 
 
 def nearest(vectors: DataFrame, asks: F.Column, most: int) -> DataFrame:
