@@ -82,6 +82,7 @@ def test_neighbours_against_brute_force(spark):
         hits += len(set(best) & set(found.vec_id))
         assert list(found.sort_values("rank")["rank"]) == list(range(1, 21))
         assert np.allclose(found.score, scores[found.vec_id])
+        assert (found.score == (matrix[found.vec_id] * matrix[query]).sum(1)).all()  # to the last digit
     assert hits / (20 * got.query_id.nunique()) >= 0.9
     assert neighbours.nearest(df.limit(0), F.col("vec_id") % 20 == 0, 20).count() == 0
 

@@ -152,11 +152,18 @@ def both_ways(graph: DataFrame) -> DataFrame:
 
 
 def search(graph: DataFrame, points: DataFrame, queries: DataFrame, most: int) -> DataFrame:
-    """(id, other, score): the ``most`` nearest points that a greedy walk finds for each of ``queries`` (id), itself excluded."""
+    """(id, other, score): the ``most`` nearest points that a greedy walk finds for each of ``queries`` (id), itself excluded.
+
+    The graph's scores are in single precision; here every pair is scored in double precision.
+    """
     edges = stored(both_ways(graph).select("at", "next"), "edges")
     own = points.join(queries, "id", "left_semi").select("id", F.col("vector").alias("own"))
     others = points.select(F.col("id").alias("other"), "vector")
-    found = stored(graph.join(queries, "id", "left_semi").select("id", "other", "score"), "found")
+
+    def scored(pairs: DataFrame) -> DataFrame:
+        return pairs.join(others, "other").join(own, "id").select("id", "other", inner_product("vector", "own").alias("score"))
+
+    found = stored(scored(graph.join(queries, "id", "left_semi").select("id", "other")), "found")
     looked = None
     while True:
         front = best(found, "id", "other", EXPANDED).select("id", F.col("other").alias("at"))
@@ -165,9 +172,8 @@ def search(graph: DataFrame, points: DataFrame, queries: DataFrame, most: int) -
             return best(found, "id", "other", most)
         reached = (front.join(edges, "at").select("id", F.col("next").alias("other")).where("id != other").distinct()
                    .join(found.select("id", "other"), ["id", "other"], "left_anti"))
-        scored = reached.join(others, "other").join(own, "id").select("id", "other", inner_product("vector", "own").alias("score"))
         looked = front if looked is None else looked.unionByName(front)
-        found = stored(best(found.unionByName(scored), "id", "other", most + EXPANDED), "found")
+        found = stored(best(found.unionByName(scored(reached)), "id", "other", most + EXPANDED), "found")
 
 
 def nearest(vectors: DataFrame, asks: F.Column, most: int) -> DataFrame:
