@@ -149,6 +149,20 @@ def test_mix_meets_targets(spark):
     assert {r.doc_id: r.n for r in parts} == {r.doc_id: r.taken for r in rows.itertuples() if r.taken}
 
 
+def test_mix_is_shuffled_within_its_shards(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_BLOCKS", 200)
+    sources = [r.source for r in mixing.mixed_documents(documents(spark, "sf0.01")).select("source").collect()]
+    changes = sum(a != b for a, b in zip(sources, sources[1:]))
+    assert changes > len(sources) / 5, (changes, len(sources))
+
+
+def test_each_source_and_round_has_its_own_permutation():
+    for size in (1, 2, 5, 64, 1000):
+        orders = [mixing.permuted(np.arange(size), np.full(size, size), np.full(size, key)).tolist() for key in range(4)]
+        assert all(sorted(order) == list(range(size)) for order in orders)
+        assert size < 64 or len(set(map(tuple, orders))) == 4
+
+
 def test_stages_take_odd_rows_and_empty_tables(spark, odd_documents):
     docs = odd_documents
     for docs in (odd_documents, odd_documents.limit(0)):

@@ -3,9 +3,9 @@
 Each source's documents, one after another, form a line of words that is packed
 into blocks of BLOCK words. A source's target says how many of its blocks the
 mix takes. These slots are dealt to output shards at random, so the numbers of
-slots that a shard holds of the sources are multinomial. A slot's number goes
-through its source's own pseudorandom permutation of block numbers, once for
-each time round, and the mix is the join of slots and blocks by block number.
+slots that a shard holds of the sources are multinomial. Each source has its own
+pseudorandom permutation of its blocks for each time round, which tells every
+block the slots it fills; texts thus go straight to their shards.
 No block is taken more than ``MOST`` times, so no document is either.
 
 Places in a line come from two levels of sums: documents fall into buckets by a
@@ -18,8 +18,9 @@ from __future__ import annotations
 import re
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType
 
@@ -32,8 +33,6 @@ MOST = 2
 BLOCK = 128
 SHARD_BLOCKS = 8192
 BUCKETS = 1024
-STEP = 2**61 - 1
-CHUNK = 65536
 
 
 @F.arrow_udf(LongType())
@@ -60,6 +59,36 @@ def cut_texts(texts: pa.Array, starts: pa.Array) -> pa.Array:
     return pa.array([cut(t or "", s) for t, s in zip(texts.to_pylist(), starts.to_pylist(), strict=True)], pa.list_(pa.string()))
 
 
+def _scrambled(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def permuted(places: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where the permutation of 0..size-1 that belongs to a key puts each place: a Feistel network, repeated until it is below size."""
+    out, todo = places.astype(np.uint64), np.arange(len(places))
+    sizes, keys = sizes.astype(np.uint64), _scrambled(keys.astype(np.uint64) + np.uint64(1))
+    half = np.maximum(1, (np.frexp((sizes - np.uint64(1)).astype(np.float64))[1] + 1) // 2).astype(np.uint64)
+    mask = (np.uint64(1) << half) - np.uint64(1)
+    while len(todo):
+        left, right = out[todo] >> half[todo], out[todo] & mask[todo]
+        for k in range(4):
+            left, right = right, left ^ (_scrambled(_scrambled(right + np.uint64(k << 40)) ^ keys[todo]) & mask[todo])
+        out[todo] = left << half[todo] | right
+        todo = todo[out[todo] >= sizes[todo]]
+    return out.astype(np.int64)
+
+
+@F.arrow_udf(ArrayType(LongType()))
+def filled_slots(line: pa.Array, block: pa.Array, blocks: pa.Array, slots: pa.Array) -> pa.Array:
+    """The numbers of the source's slots that a block fills, at most one for each time round."""
+    line, block, blocks, slots = (c.to_numpy(zero_copy_only=False) for c in (line, block, blocks, slots))
+    rounds = np.stack([k * blocks + permuted(block, blocks, line * MOST + k) for k in range(MOST)], 1)
+    taken = rounds < slots[:, None]
+    return pa.ListArray.from_arrays(np.concatenate([[0], taken.sum(1).cumsum()]).astype(np.int32), rounds[taken])
+
+
 def targets(sizes: DataFrame) -> DataFrame:
     """(source, source_size, line, target) from (source, source_size), one row for each source.
 
@@ -86,7 +115,8 @@ def targets(sizes: DataFrame) -> DataFrame:
 def placed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of ``docs`` (doc_id, text, source) with ``size``, ``line`` and ``start``, and the targets.
 
-    Returns ((row, size, line, start), (source, source_size, line, target)).
+    Returns ((row, size, line, start, blocks, slots, shards), (source, source_size, line, target)); the
+    last three of a row are the numbers of its source's blocks and slots, and of all shards.
     """
     sized = docs.select(F.struct("*").alias("row"), F.col("source"), F.col("doc_id"), word_count("text").alias("size"),
                         F.xxhash64("text").alias("tie")).withColumn("bucket", F.pmod(F.xxhash64("doc_id", "tie"), F.lit(BUCKETS)).cast("int"))
@@ -94,40 +124,36 @@ def placed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     goals = stored(targets(buckets.groupBy("source").agg(F.sum("words").alias("source_size"))), "targets")
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (buckets.withColumn("offset", F.coalesce(F.sum("words").over(before), F.lit(0)))
-               .join(goals.select(F.col("source").alias("named"), "line"), F.col("source").eqNullSafe(F.col("named")))
-               .select(F.col("source").alias("named"), F.col("bucket").alias("in_bucket"), "line", "offset"))
+               .join(slots(goals).withColumnRenamed("source", "named"), F.col("source").eqNullSafe(F.col("named")))
+               .select(F.col("source").alias("named"), F.col("bucket").alias("in_bucket"), "line", "offset", "blocks", "slots", "shards"))
     running = (Window.partitionBy("source", "bucket").orderBy("doc_id", "tie").rowsBetween(Window.unboundedPreceding, -1))
     rows = (sized.withColumn("inside", F.coalesce(F.sum("size").over(running), F.lit(0)))
             .join(offsets, F.col("source").eqNullSafe(F.col("named")) & (F.col("bucket") == F.col("in_bucket")))
-            .select("row", "size", "line", (F.col("offset") + F.col("inside")).alias("start")))
+            .select("row", "size", "line", (F.col("offset") + F.col("inside")).alias("start"), "blocks", "slots", "shards"))
     return rows, goals
 
 
 def slots(goals: DataFrame) -> DataFrame:
-    """(line, block, shard, slot) for every block that the mix takes.
-
-    Slots are numbered within their source and made in chunks, so that a large
-    source's are made by many tasks.
-    They grow with the corpus although they come from a small table, which Spark
-    cannot tell: join them with the hint ``merge``, or it sends them all to every task.
-    """
+    """(source, line, blocks, slots, shards): how many blocks a source has and the mix takes of it, and the number of all shards."""
     blocks = F.ceil(F.col("source_size") / BLOCK)
-    counted = (goals.where("source_size > 0").withColumn("blocks", blocks)
-               .withColumn("slots", F.least(F.round(F.col("target") / F.col("source_size") * F.col("blocks")).cast("bigint"), F.col("blocks") * MOST)))
-    shards = F.greatest(F.lit(1), F.ceil(F.sum("slots").over(Window.partitionBy()) / SHARD_BLOCKS))
-    chunks = (counted.withColumn("shards", shards).where("slots > 0")
-              .withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("slots") - 1) / CHUNK))))
-              .repartition("line", "chunk"))
-    first = F.col("chunk") * CHUNK
-    numbered = chunks.withColumn("slot", F.explode(F.sequence(first, F.least(first + CHUNK, F.col("slots")) - 1)))
-    place = F.pmod(F.col("slot"), F.col("blocks")).cast("decimal(19,0)") * F.lit(STEP).cast("decimal(19,0)")
-    turned = place + F.pmod(F.xxhash64("line"), F.col("blocks")).cast("decimal(19,0)")
-    return numbered.select("line", (turned % F.col("blocks").cast("decimal(19,0)")).cast("bigint").alias("block"),
-                           F.pmod(F.xxhash64("line", "slot"), F.col("shards")).alias("shard"), "slot")
+    taken = F.when(F.col("source_size") > 0, F.least(F.round(F.col("target") / F.col("source_size") * blocks).cast("bigint"), blocks * MOST)).otherwise(0)
+    return (goals.select("source", "line", blocks.alias("blocks"), taken.alias("slots"))
+            .withColumn("shards", F.greatest(F.lit(1), F.ceil(F.sum("slots").over(Window.partitionBy()) / SHARD_BLOCKS))))
 
 
-def _blocks(start: Column, size: Column) -> Column:
-    return F.sequence(F.floor(start / BLOCK), F.floor((start + size - 1) / BLOCK))
+def mixed_parts(rows: DataFrame) -> DataFrame:
+    """(row, line, start, part) of placed ``rows``: each document's part of each taken block.
+
+    A shard's rows follow each other in one partition, its blocks in random order.
+    """
+    parts = (rows.where("size > 0")
+             .select(F.col("row").dropFields("text").alias("row"), "line", "start", "blocks", "slots", "shards", F.floor(F.col("start") / BLOCK).alias("first"),
+                     F.posexplode(cut_texts("row.text", "start")).alias("nth", "part"))
+             .withColumn("block", F.col("first") + F.col("nth")))
+    return (parts.withColumn("slot", F.explode(filled_slots("line", "block", "blocks", "slots")))
+            .select("row", "line", "start", "part", "slot", F.pmod(F.xxhash64("line", "slot"), "shards").alias("shard"))
+            .repartition("shard").sortWithinPartitions("shard", F.xxhash64("slot", "line"), "line", "slot", "start")
+            .select("row", "line", "start", "part"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
@@ -137,25 +163,16 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     there) of that part. Rows are grouped by output shard and in random order
     within it. Documents without words give none.
     """
-    rows, goals = placed(docs)
-    parts = (rows.where("size > 0")
-             .select("row", "line", F.floor(F.col("start") / BLOCK).alias("first"), F.posexplode(cut_texts("row.text", "start")).alias("nth", "part"))
-             .withColumn("block", F.col("first") + F.col("nth")))
-    kept = [c for c in docs.columns if c not in ("text", "n_chars")]
-    slim = parts.select("line", "block", "part", F.struct(*(F.col(f"row.`{c}`") for c in kept)).alias("row"))
     new = {"text": F.col("part")} | ({"n_chars": F.length("part").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
-    return slim.join(slots(goals).hint("merge"), ["line", "block"]).select(*(new[c].alias(c) if c in new else F.col(f"row.`{c}`") for c in docs.columns))
+    return mixed_parts(placed(docs)[0]).select(*(new[c].alias(c) if c in new else F.col(f"row.`{c}`") for c in docs.columns))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Per stored document: its words, its source's words and target, and how many of its words the mix takes."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")
-    rows, goals = placed(docs)
+    """Per stored document: its words, its source's words and target, and how many words of it are in the mix, which is written."""
+    rows, goals = placed(read_table(spark, folder, "documents").select("doc_id", "text", "source"))
+    mix = stored(mixed_parts(rows).select("row.doc_id", F.col("part").alias("text"), "row.source", "line", "start"), "mix")
+    taken = mix.groupBy("line", "start").agg(F.sum(word_count("text")).alias("taken"))
     rows = stored(rows.select("row.doc_id", "size", "line", "start"), "places")
-    parts = (rows.where("size > 0").withColumn("block", F.explode(_blocks(F.col("start"), F.col("size"))))
-             .withColumn("words", F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * BLOCK)
-                         - F.greatest(F.col("start"), F.col("block") * BLOCK)))
-    taken = (parts.join(slots(goals).hint("merge"), ["line", "block"]).groupBy("line", "start").agg(F.sum("words").alias("taken")))
     known = goals.select("line", "source_size", "target")
     empty = rows.where("size = 0").withColumn("taken", F.lit(0).cast("bigint"))
     full = rows.where("size > 0").join(taken, ["line", "start"], "left").select(rows.columns + [F.coalesce("taken", F.lit(0)).alias("taken")])
