@@ -163,6 +163,16 @@ def test_each_source_and_round_has_its_own_permutation():
         assert size < 64 or len(set(map(tuple, orders))) == 4
 
 
+def test_taken_words_are_those_of_the_written_mix(spark, monkeypatch):
+    written, store = {}, mixing.stored
+    monkeypatch.setattr(mixing, "stored", lambda df, name: written.setdefault(name, store(df, name)))
+    rows = mixing.source_mix(spark, scale_folder("sf0.01")).collect()
+    words = Counter()
+    for r in written["mix"].collect():
+        words[r.doc_id] += len(WORD.findall(r.text))
+    assert words == Counter({r.doc_id: r.taken for r in rows if r.taken})
+
+
 def test_stages_take_odd_rows_and_empty_tables(spark, odd_documents):
     docs = odd_documents
     for docs in (odd_documents, odd_documents.limit(0)):
