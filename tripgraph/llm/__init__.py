@@ -13,4 +13,7 @@ Every module takes DataFrames and returns DataFrames, and has one job function
 * :mod:`~tripgraph.llm.licenses`: license notices by winnowed fingerprints and alignment
 * :mod:`~tripgraph.llm.warc`: writing and reading WARC archives
 * :mod:`~tripgraph.llm.quality`: quality rules combined by weak supervision
+* :mod:`~tripgraph.llm.filter_audit`: what filters remove in every order they could run in
+* :mod:`~tripgraph.llm.centroids`: k-means with exact distances from subvector dictionaries
+* :mod:`~tripgraph.llm.tokens`: token counts under a byte-pair vocabulary
 """
