@@ -15,19 +15,24 @@ DEFAULT_SALTS = 32
 MOST_FREQUENT = 64
 
 
-def join_split(many: DataFrame, few: DataFrame, key: str, spread_by: str, how: str = "inner",
-               salts: int = DEFAULT_SALTS, also: tuple[str, ...] = (), counted: DataFrame | None = None) -> DataFrame:
+def frequent_keys(df: DataFrame, key: str) -> DataFrame:
+    """(_frequent): the MOST_FREQUENT values of a column."""
+    return (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+            .orderBy(F.desc("_rows"), key).limit(MOST_FREQUENT).select(F.col(key).alias("_frequent")))
+
+
+def join_split(many: DataFrame, few: DataFrame, key: str, spread_by: str, how: str = "inner", salts: int = DEFAULT_SALTS,
+               also: tuple[str, ...] = (), counted: DataFrame | None = None, frequent: DataFrame | None = None) -> DataFrame:
     """``many JOIN few USING (key, *also)`` where a key may hold a large share of ``many`` and has few rows in ``few``.
 
     The MOST_FREQUENT keys of ``many`` (a list of fixed size, so it can be
     broadcast) are spread over ``salts`` sub-keys by a hash of ``spread_by``;
     their rows in ``few`` are repeated once for each. It is one join, and
     nothing runs while the plan is built. ``how`` is inner or left. Frequencies
-    are taken from ``counted`` if given, where ``many`` is costly to compute.
+    are taken from ``counted`` if given, where ``many`` is costly to compute; a
+    job that joins often finds its ``frequent_keys`` once and passes them.
     """
-    frequent = F.broadcast((many if counted is None else counted).where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-                           .orderBy(F.desc("_rows"), key).limit(MOST_FREQUENT)
-                           .select(F.col(key).alias("_frequent")))
+    frequent = F.broadcast(frequent_keys(many if counted is None else counted, key) if frequent is None else frequent)
 
     def salted(side: DataFrame, salt) -> DataFrame:
         return (side.join(frequent, side[key] == frequent["_frequent"], "left")

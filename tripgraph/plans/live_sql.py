@@ -2,7 +2,7 @@
 :mod:`tripgraph.plans.live` return; used by the tests, not by the jobs."""
 
 from tripgraph.plans.geohash_sql import decode_cte, encode_cte
-from tripgraph.plans.spend_sql import NETWORK_CTE, TRIPS_CTE, _trip_time
+from tripgraph.plans.spend_sql import EDGES_CTE, NETWORK_CTE, TRIPS_CTE, _trip_time
 
 _INTEGER_KINDS = "('BIGINT', 'UBIGINT')"
 _NUMBER_KINDS = "('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')"
@@ -148,3 +148,22 @@ published AS (SELECT * FROM shaped WHERE dropoff_ts IS NOT NULL),
 SELECT p.msg_key, strftime(p.dropoff_ts, '%Y-%m-%d %H:%M:%S') AS dropoff_time, p.fare, p.lon AS dropoff_lon,
        p.lat AS dropoff_lat, p.passenger_id, c.cell AS geo_hash
 FROM published p JOIN cells c ON c.lat = p.lat AND c.lon = p.lon"""
+
+LIVE_NETWORK_SPEND_SQL = f"""WITH {MESSAGES_CTE}, {EDGES_CTE},
+fares AS (
+  SELECT dropoff_time::DATE AS date, passenger_id, sum(fare) AS spend
+  FROM (SELECT DISTINCT src_partition, src_offset, dropoff_time, passenger_id, CAST(CAST(fare AS VARCHAR) AS DECIMAL(12,2)) AS fare
+        FROM decoded_msgs WHERE passenger_id IS NOT NULL AND dropoff_time IS NOT NULL AND fare > 0)
+  GROUP BY ALL)
+SELECT own.date, own.passenger_id, CAST(any_value(own.spend) AS DECIMAL(38,2)) AS self_spend, CAST(sum(friend.spend) AS DECIMAL(38,2)) AS friend_spend
+FROM fares own JOIN edges ON self_id = own.passenger_id JOIN fares friend ON friend.passenger_id = friend_id AND friend.date = own.date
+GROUP BY own.date, own.passenger_id"""
+
+LIVE_FRIEND_MEETUPS_SQL = f"""WITH {MESSAGES_CTE}, {EDGES_CTE},
+positions AS (
+  SELECT DISTINCT src_partition, src_offset, passenger_id, geo_hash, dropoff_time
+  FROM decoded_msgs WHERE usable AND dropoff_time IS NOT NULL)
+SELECT self_id, friend_id, count(*) AS meetings, min(greatest(a.dropoff_time, b.dropoff_time)) AS first_at
+FROM (SELECT DISTINCT * FROM edges WHERE self_id <> friend_id) JOIN positions a ON a.passenger_id = self_id
+JOIN positions b ON b.passenger_id = friend_id AND b.geo_hash = a.geo_hash AND abs(epoch(a.dropoff_time) - epoch(b.dropoff_time)) <= 300
+GROUP BY self_id, friend_id"""

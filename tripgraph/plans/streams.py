@@ -15,8 +15,7 @@ from tripgraph.functions.times import format_message_time, parse_trip_time
 from tripgraph.plans import spend
 from tripgraph.session import use_utc, work_dir
 from tripgraph.sources.tables import fleet_trips
-from tripgraph.streaming import dedup
-from tripgraph.streaming import live
+from tripgraph.streaming import dedup, live, network
 from tripgraph.streaming.sources import table_stream
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -61,6 +60,25 @@ def trip_event_dedup_stream(spark: SparkSession, folder: str, out: str | None =
     return dedup.read_dedup_output(spark, f"{out}/messages")
 
 
+def live_network_spend(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Each passenger's fares and their friends' fares by drop-off date, after the stream has read the whole message table."""
+    use_utc(spark)
+    out = out or work_dir(spark, "live_spend")
+    live.run_to_completion(network.start_live_spend(table_stream(spark, folder), spend.load_edges(spark, folder), out, trigger=AVAILABLE_NOW))
+    return network.read_live_spend(spark, out)
+
+
+def live_friend_meetups(spark: SparkSession, folder: str, out: str | None = None, gap: int = 300) -> DataFrame:
+    """Friends dropped off in one cell within ``gap`` seconds, after the stream has read the whole message table."""
+    use_utc(spark)
+    out = out or work_dir(spark, "live_meetups")
+    rejects = network.start_position_rejects(table_stream(spark, folder), out, trigger=AVAILABLE_NOW)
+    query = network.start_live_meetups(table_stream(spark, folder), spend.load_edges(spark, folder), out, gap, trigger=AVAILABLE_NOW)
+    live.run_to_completion(rejects)
+    live.run_to_completion(query)
+    return network.read_live_meetups(spark, out)
+
+
 # ---- publishing trips as messages ---------------------------------------------------------
 
 def trip_messages(trips: DataFrame, key_col: str = "fleet", precision: int = 6) -> DataFrame:
