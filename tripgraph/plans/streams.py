@@ -7,15 +7,18 @@ queries on a processing-time trigger against files or Kafka.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgraph.functions import geohash, messages
 from tripgraph.functions.times import format_message_time, parse_trip_time
+from tripgraph.operators import network as net
 from tripgraph.plans import spend
 from tripgraph.session import use_utc, work_dir
 from tripgraph.sources.tables import fleet_trips
-from tripgraph.streaming import dedup, live, network
+from tripgraph.streaming import cohorts, dedup, live, network
 from tripgraph.streaming.sources import table_stream
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -60,6 +63,27 @@ def trip_event_dedup_stream(spark: SparkSession, folder: str, out: str | None =
     return dedup.read_dedup_output(spark, f"{out}/messages")
 
 
+def retained_live_cells(log: DataFrame, cohort: DataFrame, as_of: str, out: str) -> DataFrame:
+    """Live cells that a log stream leaves below ``out`` at ``as_of``, once the batches that have expired by then are deleted."""
+    spark = log.sparkSession
+    retention = live.BatchRetention(spark, f"{out}/cells")
+    query = live.start_live_cells(log, live.snapshot_cohort(cohort, f"{out}/cohort"), f"{out}/cells", f"{out}/checkpoint",
+                                  trigger=AVAILABLE_NOW, retention=retention)
+    live.run_to_completion(query)
+    retention.run(as_of)
+    return live.read_live_cells(spark, f"{out}/cells").where(F.col("expires_at") > F.lit(as_of).cast("timestamp")).drop("batch_id")
+
+
+def refreshed_cell_counts(log: DataFrame, daily: DataFrame, edges: DataFrame, out: str, n: int = 1000) -> DataFrame:
+    """Drop-offs per window and cell of a log stream, counted for the cohort that each midnight's ranking puts in force."""
+    def network_spend(after: dt.date | None, before: dt.date) -> DataFrame:
+        later = F.lit(True) if after is None else F.col("date") >= F.lit(after)
+        return net.network_spend(daily.where(later & (F.col("date") < F.lit(before))), edges)
+
+    live.run_to_completion(cohorts.start_refreshed_cells(log, network_spend, out, n, trigger=AVAILABLE_NOW))
+    return cohorts.read_refreshed_cells(log.sparkSession, out)
+
+
 def live_network_spend(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Each passenger's fares and their friends' fares by drop-off date, after the stream has read the whole message table."""
     use_utc(spark)

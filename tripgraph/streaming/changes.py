@@ -45,10 +45,14 @@ def covering(ranges: list[tuple[int, int]], first: int = 0, last: float = float(
     return out
 
 
+def stored_ranges(spark: SparkSession, sink: str) -> list[tuple[int, int]]:
+    """The (first, last) of all folders that are stored whole."""
+    return [tuple(map(int, mark.split("/")[-2].split("-"))) for mark in complete(spark, f"{sink}/*-*")]
+
+
 def read_changes(spark: SparkSession, sink: str, schema: str, first: int = 0, last: float = float("inf")) -> DataFrame:
     """All changes of the batches ``first`` to ``last``; none if nothing is stored yet."""
-    stored = [tuple(map(int, name.split("/")[-2].split("-"))) for name in complete(spark, f"{sink}/*-*")]
-    folders = [f"{sink}/{a}-{b}" for a, b in covering(stored, first, last)]
+    folders = [f"{sink}/{a}-{b}" for a, b in covering(stored_ranges(spark, sink), first, last)]
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 

@@ -14,6 +14,9 @@ stream keeps the windows' counts as state, and a watermark bounds how late a
 message may be. Each batch writes the full count of every window it touched,
 and readers keep the newest.
 
+Batches whose cells have all expired can be deleted while the job runs; see
+:class:`BatchRetention`.
+
 ``foreachBatch`` may replay a batch after a failure; writing the batch into its
 own ``batch_id`` folder with overwrite makes the replay idempotent, and the
 checkpoint keeps offsets and state, so a restarted job neither loses nor
@@ -63,32 +66,76 @@ def event_time_counts(counted: DataFrame, length: str = "10 seconds", delay: str
     return ev.windowed_cell_counts(timed, length, "dropoff_time")
 
 
-def upsert_batch(sink: str, ttl: str = "10 seconds", count_windows: str | None = None):
+class BatchRetention:
+    """Deletes stored batches of one running job once all their cells have expired.
+
+    Only folders that this run has written are deleted. Batches of an earlier run
+    stay until storage rules remove them; readers pass over their expired cells.
+    Before a batch goes, its number is recorded in ``{sink}/_expired``, so a job
+    that restarts and replays it does not bring it back. ``run`` may be called
+    from any thread while the stream writes.
+    """
+
+    def __init__(self, spark: SparkSession, sink: str):
+        self.spark, self.sink = spark, sink
+        self.expiry: dict[int, int] = {}
+
+    def add(self, batch_id: int) -> None:
+        """Note a batch that has just been written, and when its last cell expires."""
+        cells = self.spark.read.schema(LIVE_CELLS).parquet(batch_folder(self.sink, batch_id))
+        self.expiry[batch_id] = cells.agg(F.coalesce(F.max(F.unix_micros("expires_at")), F.lit(0))).first()[0]
+
+    def run(self, as_of: str) -> list[int]:
+        """Delete the batches without a cell that is live at ``as_of`` or later; returns their numbers."""
+        now = self.spark.range(1).select(F.unix_micros(F.lit(as_of).cast("timestamp"))).first()[0]
+        gone = [batch_id for batch_id, last in sorted(self.expiry.items()) if last <= now]
+        for batch_id in gone:
+            self.spark.range(0).write.mode("ignore").parquet(expired_mark(self.sink, batch_id))
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(batch_folder(self.sink, batch_id))
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            del self.expiry[batch_id]
+        return gone
+
+
+def batch_folder(sink: str, batch_id: int) -> str:
+    return f"{sink}/batch_id={batch_id}"
+
+
+def expired_mark(sink: str, batch_id: int) -> str:
+    return f"{sink}/_expired/{batch_id}"
+
+
+def upsert_batch(sink: str, ttl: str = "10 seconds", count_windows: str | None = None, retention: BatchRetention | None = None):
     """``foreachBatch`` function writing one batch of window counts as live cells.
 
     With ``count_windows`` (their length), the batch holds messages and is counted first.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if path_exists(batch.sparkSession, expired_mark(sink, batch_id)):
+            return
         counts = ev.windowed_cell_counts(batch, count_windows) if count_windows else batch
         cells = ev.live_cells(counts, ttl).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        cells.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        cells.write.mode("overwrite").parquet(batch_folder(sink, batch_id))
+        if retention:
+            retention.add(batch_id)
 
     return write
 
 
 def start_live_cells(log: DataFrame, cohort: DataFrame, sink: str, checkpoint: str, clock: str = ARRIVAL,
                      length: str = "10 seconds", ttl: str = "10 seconds", delay: str = "10 minutes",
-                     trigger: dict | None = None) -> StreamingQuery:
+                     trigger: dict | None = None, retention: BatchRetention | None = None) -> StreamingQuery:
     """Start the live job. ``trigger`` defaults to ``{"processingTime": length}``.
 
     ``delay`` is the watermark of the event clock; the arrival clock has none.
+    ``retention``, if given, learns of every batch stored in ``sink``.
     """
     counted = counted_stream(log, cohort)
     rows = event_time_counts(counted, length, delay) if clock == EVENT else counted.select("arrived_at", "geo_hash")
     writer = (rows.writeStream.outputMode("update" if clock == EVENT else "append")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(upsert_batch(sink, ttl, None if clock == EVENT else length)))
+              .foreachBatch(upsert_batch(sink, ttl, None if clock == EVENT else length, retention)))
     return writer.trigger(**(trigger or {"processingTime": length})).start()
 
 
@@ -111,11 +158,12 @@ def read_live_cells(spark: SparkSession, sink: str, clock: str = ARRIVAL) -> Dat
     """The live-cells table: one row for each (geo_hash, window_end), with the last batch that changed it.
 
     Batches of the arrival clock hold their own counts, which are summed; those
-    of the event clock hold full counts, of which the newest is taken.
+    of the event clock hold full counts, of which the newest is taken. A batch that
+    expires while it is read is passed over.
     """
     if not path_exists(spark, sink):
         return spark.createDataFrame([], LIVE_CELLS)
-    rows = spark.read.schema(LIVE_CELLS).parquet(sink)
+    rows = spark.read.schema(LIVE_CELLS).option("ignoreMissingFiles", "true").parquet(sink)
     count = F.sum("count") if clock == ARRIVAL else F.max_by("count", "batch_id")
     same = ("lat", "lon", "written_at", "expires_at")
     return (rows.groupBy("geo_hash", "window_end")
