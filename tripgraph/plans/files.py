@@ -251,7 +251,8 @@ def typed_trip_tables_load(spark: SparkSession, folder: str, location: str | Non
     trips_name, edges_name = create_typed_tables(spark, location, database)
     conform_trips(fleet_trips(spark, folder)).write.insertInto(trips_name, overwrite=True)
     edges = edge_ops.edge_union(read_table(spark, folder, "friend_edges"), read_table(spark, folder, "friend_edges_text"))
-    edges.write.insertInto(edges_name, overwrite=True)
+    # dealt out as the table's buckets are, so each bucket is one file
+    edges.repartition(EDGE_BUCKETS, "self_id").write.insertInto(edges_name, overwrite=True)
     return spark.table(trips_name)
 
 
@@ -271,7 +272,7 @@ def raw_records_to_serving(spark: SparkSession, folder: str, seed: int = rec.DEF
         for fleet in ("green", "yellow")])
     network = net.network_spend(net.daily_passenger_spend(trip_ops.valid_trips(trips)),
                                 spend.load_edges(spark, folder))
-    by_date, _ = spend.publish_network_spend(network, out)
+    by_date, _ = spend.publish_network_spend(network, out, spend.delivered_days(trips))
     return serving.read_spend_by_date(spark, by_date)
 
 
@@ -288,4 +289,4 @@ def network_spend_from_catalog(spark: SparkSession, folder: str, location: str |
     edges = spark.table(f"{database}.friend_edges")
     daily = net.daily_passenger_spend(trip_ops.valid_trips(trips))
     expanded = net.expand_spend_to_edges(daily, edges, split_hot=False)
-    return net.network_spend_from_pairs(net.friend_pairs(expanded, daily))
+    return net.network_spend_from_pairs(net.friend_pairs(expanded, daily, edges))

@@ -1,7 +1,7 @@
 """Jobs on the interchange files: trips and edges as JSON lines or as CSV with a header.
 
-Columns are found by name, so their order in a file does not matter, and every
-value is converted to the type its column declares.
+Columns are found by name, in each file by its own header, so their order does
+not matter, and every value is converted to the type its column declares.
 """
 
 from __future__ import annotations
@@ -15,8 +15,10 @@ from tripgraph.operators import network as net
 from tripgraph.operators import records as rec
 from tripgraph.operators import trips as trip_ops
 from tripgraph.operators.coerce import coerce_columns
+from tripgraph.schemas import RAW_TRIP
 from tripgraph.session import use_utc, work_dir
 from tripgraph.sinks import files
+from tripgraph.sources.header_csv import read_csv_by_header
 from tripgraph.sources.tables import read_table, union_all
 
 SPEND_COLUMNS = {"dropoff_lat": "double", "dropoff_lon": "double", "total_amount": "double", "passenger_id": "bigint"}
@@ -28,12 +30,28 @@ TYPED_LINE = T.StructType([
 ])
 
 
+def load_trip_csv_folder(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Trip CSV files of any mix of headers as one typed table, written to ``out`` as Parquet and read back.
+
+    Coordinates, distance and amounts become doubles, passenger_count and
+    passenger_id integers; every other column stays text, also one that trips do
+    not have otherwise. A value that does not convert stops the load.
+    """
+    rows = read_csv_by_header(spark, path, multi_line=True)
+    types = {field.name: field.dataType for field in RAW_TRIP.fields}
+    missing = [F.lit(None).cast("string").alias(name) for name in types if name not in rows.columns]
+    names = [*types, *(name for name in rows.columns if name not in types)]
+    typed = rows.select("*", *missing).select(*(F.col(f"`{name}`").cast(types.get(name, T.StringType())).alias(name) for name in names))
+    typed.write.mode("overwrite").parquet(out)
+    return spark.read.schema(typed.schema).parquet(out)
+
+
 def read_text_columns(spark: SparkSession, path: str, file_format: str, columns: list[str]) -> DataFrame:
     """The named columns of the files at ``path`` (``jsonl`` or ``csv``), every value as text."""
     if file_format == "jsonl":
         return files.read_jsonl(spark, path, T.StructType([T.StructField(c, T.StringType()) for c in columns]))
     if file_format == "csv":
-        return files.read_csv_text(spark, path).select(*columns)
+        return read_csv_by_header(spark, path).select(*columns)
     raise ValueError(f"file_format must be jsonl or csv, got {file_format!r}")
 
 

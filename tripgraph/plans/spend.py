@@ -12,6 +12,7 @@ from tripgraph.operators import graph
 from tripgraph.operators import network as net
 from tripgraph.operators import ranking
 from tripgraph.operators import trips as trip_ops
+from tripgraph.operators import value
 from tripgraph.session import shared_dir, use_utc, work_dir
 from tripgraph.sinks import files, serving
 from tripgraph.sources.tables import fleet_trips, read_table
@@ -149,14 +150,15 @@ def friend_pairs_by_day(spark: SparkSession, folder: str, out: str | None = None
     """
     out = out or work_dir(spark, "friend_pairs")
     daily = load_daily_spend(spark, folder)
-    pairs = net.friend_pairs(net.expand_spend_to_edges(daily, load_edges(spark, folder)), daily)
+    edges = load_edges(spark, folder)
+    pairs = net.friend_pairs(net.expand_spend_to_edges(daily, edges), daily, edges)
     # the global sort samples its input first; persist so the joins run once
     pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         files.write_csv(net.sort_friend_pairs(pairs), out)
     finally:
         pairs.unpersist()
-    return net.sort_friend_pairs(files.read_csv(spark, out, FRIEND_PAIRS))
+    return net.sort_friend_pairs(files.read_csv(spark, out, FRIEND_PAIRS, multi_line=False))
 
 
 def register_views(spark: SparkSession, folder: str, prefix: str = "") -> dict[str, DataFrame]:
@@ -170,7 +172,7 @@ def register_views(spark: SparkSession, folder: str, prefix: str = "") -> dict[s
     daily = net.daily_passenger_spend(valid)
     edges = load_edges(spark, folder)
     expanded = net.expand_spend_to_edges(daily, edges)
-    pairs = net.friend_pairs(expanded, daily)
+    pairs = net.friend_pairs(expanded, daily, edges)
     views = {"trips": trips, "valid_trips": valid, "daily_spend": daily, "friend_edges": edges,
              "expanded_spend": expanded, "friend_pairs": pairs}
     for name, df in views.items():
@@ -194,10 +196,15 @@ def network_spend_sql(spark: SparkSession, folder: str, prefix: str = "") -> Dat
     return spark.sql(NETWORK_SPEND_FROM_VIEWS_SQL.format(prefix=prefix))
 
 
-def publish_network_spend(network: DataFrame, out: str) -> tuple[str, str]:
-    """Write both serving layouts below ``out``; returns (by_date, by_passenger) paths."""
+def delivered_days(trips: DataFrame) -> DataFrame:
+    """(date) of every trip row, valid or not: the days that a run replaces, even if they have no result now."""
+    return trip_ops.checked_trips(trips).select(F.to_date("_dropoff_ts").alias("date"))
+
+
+def publish_network_spend(network: DataFrame, out: str, delivered: DataFrame) -> tuple[str, str]:
+    """Write both serving layouts below ``out``, replacing the ``delivered`` days; returns (by_date, by_passenger) paths."""
     by_date, by_passenger = f"{out}/spend_by_date", f"{out}/spend_by_passenger"
-    serving.write_spend_by_date(network, by_date)
+    serving.write_spend_by_date(network, by_date, delivered)
     spark = network.sparkSession
     serving.write_spend_by_passenger(serving.read_spend_by_date(spark, by_date), by_passenger)
     return by_date, by_passenger
@@ -210,7 +217,7 @@ def network_spend_batch(spark: SparkSession, folder: str, out: str | None = None
     """
     out = out or work_dir(spark, "network_spend")
     network = network_spend_sql(spark, folder)
-    by_date, _ = publish_network_spend(network, out)
+    by_date, _ = publish_network_spend(network, out, delivered_days(load_trips(spark, folder)))
     return serving.read_spend_by_date(spark, by_date)
 
 
@@ -280,6 +287,12 @@ def friend_circles(spark: SparkSession, folder: str) -> DataFrame:
     return graph.friend_circles(load_edges(spark, folder))
 
 
+def network_value_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per passenger with a valid trip: their spend, and the value of their network of friends, friends of friends and so on."""
+    shared_dir(spark)  # the steps checkpoint into the shared folder
+    return value.network_values(load_valid_trips(spark, folder), load_edges(spark, folder))
+
+
 def cohort_overlap_by_date(spark: SparkSession, folder: str, n: int = 1000) -> DataFrame:
     """Per date, the top-n cohort's size and how many of it were in the previous day's cohort."""
     return ranking.cohort_overlap_by_date(load_network_spend(spark, folder), n)
@@ -311,6 +324,5 @@ def upsert_network_spend(trips: DataFrame, edges: DataFrame, by_date: str) -> Da
     changes nothing. Returns the whole table after the upsert.
     """
     network = net.network_spend(net.daily_passenger_spend(trip_ops.valid_trips(trips)), edges)
-    days = trip_ops.checked_trips(trips).select(F.to_date("_dropoff_ts").alias("date"))
-    serving.write_spend_by_date(network, by_date, delivered=days)
+    serving.write_spend_by_date(network, by_date, delivered_days(trips))
     return serving.read_spend_by_date(trips.sparkSession, by_date)

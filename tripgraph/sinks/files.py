@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-_CSV_OPTIONS = {
+CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -23,19 +23,18 @@ _CSV_OPTIONS = {
     "timestampFormat": TIME_FORMAT,
 }
 
+# While reading, a null is what stands unquoted between two commas; were it the empty text, quoted empty texts would be null too.
+CSV_READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\0"}
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header row; text holding a comma or quote is quoted; null is an empty field."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
-
-
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**_CSV_OPTIONS).option("multiLine", "true").csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """All columns that the header names, as text. A value must not hold a line break, so large files are split."""
-    return spark.read.options(**_CSV_OPTIONS).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
+    """Files that all have the columns of ``schema``, in its order. Without ``multi_line``, no value may hold a line break, and large files are split."""
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("multiLine", str(multi_line).lower()).csv(path)
 
 
 def write_jsonl(df: DataFrame, path: str) -> None:
