@@ -18,7 +18,7 @@ from tripgraph.schemas import AMOUNT_FIELDS, EDGE, RAW_TRIP, TRIP, TRIP_FIELDS
 from tripgraph.session import use_utc, work_dir
 from tripgraph.sinks import files as sinks
 from tripgraph.sinks import serving
-from tripgraph.sources import json_arrays, raw_csv
+from tripgraph.sources import json_archive, json_arrays, raw_csv
 from tripgraph.sources.tables import fleet_trips, read_table, union_all
 
 # Default number of records per JSON array chunk file.
@@ -143,7 +143,7 @@ def split_json_arrays(files: DataFrame, chunk_size: int) -> DataFrame:
 def write_chunks(chunks: DataFrame, path: str, chunk_size: int) -> None:
     """One JSON array file per chunk, in ordinal order, in folders ``chunk=0, 1, ...``."""
     total = chunks.agg(F.max("ordinal")).first()[0]
-    text = F.to_json(F.struct(*[F.col(c) for c in RAW_TRIP.fieldNames()]), {"ignoreNullFields": "false"})
+    text = F.to_json(F.struct(*[F.col(c) for c in chunks.columns if c not in ("chunk", "ordinal")]), {"ignoreNullFields": "false"})
     first = F.col("ordinal") % chunk_size == 0
     last = (F.col("ordinal") % chunk_size == chunk_size - 1) | (F.col("ordinal") == F.lit(total))
     line = F.concat(F.when(first, "[").otherwise(""), text, F.when(last, "]").otherwise(","))
@@ -166,6 +166,22 @@ def trip_json_array_split(spark: SparkSession, folder: str, chunk_size: int = DE
     return chunks
 
 
+ARCHIVE_RECORD = T.StructType([T.StructField("src_file", T.StringType()), T.StructField("src_line", T.LongType()),
+                               *(T.StructField(c, T.StringType()) for c in rec.ALL_COLUMNS)])
+
+
+def split_record_archive(spark: SparkSession, path: str, chunk_size: int = DEFAULT_CHUNK_SIZE, out: str | None = None) -> DataFrame:
+    """Cut an archive of raw trip records, one JSON array in one file of any size, into numbered chunk files.
+
+    Returns the records with their chunk and position.
+    """
+    out = out or work_dir(spark, "archive_split")
+    records = json_archive.load_archive(spark, path, ARCHIVE_RECORD, f"{out}/records")
+    chunks = records.select(F.floor(F.col("position") / chunk_size).cast("bigint").alias("chunk"), "position", *ARCHIVE_RECORD.fieldNames())
+    write_chunks(chunks.withColumnRenamed("position", "ordinal"), f"{out}/chunks", chunk_size)
+    return chunks
+
+
 # ---- trip exports -------------------------------------------------------------------------
 
 def _export_input(spark: SparkSession, folder: str) -> DataFrame:
