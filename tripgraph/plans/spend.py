@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripgraph.operators import communities
 from tripgraph.operators import edges as edge_ops
 from tripgraph.operators import graph
 from tripgraph.operators import network as net
@@ -287,6 +288,13 @@ def friend_circles(spark: SparkSession, folder: str) -> DataFrame:
     return graph.friend_circles(load_edges(spark, folder))
 
 
+def friend_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Closely knit communities of the friendship graph, each with its members, their spend and how far friendships stay inside."""
+    shared_dir(spark)  # the rounds checkpoint into the shared folder
+    edges = load_edges(spark, folder)
+    return communities.community_spend(communities.communities(edges), edges, load_valid_trips(spark, folder))
+
+
 def network_value_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per passenger with a valid trip: their spend, and the value of their network of friends, friends of friends and so on."""
     shared_dir(spark)  # the steps checkpoint into the shared folder
