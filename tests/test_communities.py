@@ -15,7 +15,7 @@ EDGE = "self_id bigint, friend_id bigint"
 def test_planted_communities_are_recovered(spark):
     """Made-up friendships: dense groups, few links between them, and a hub that everyone follows."""
     rng = random.Random(11)
-    group = {k: k // 15 for k in range(1, 181)}
+    group = {k: (k - 1) // 15 for k in range(1, 181)}
     edges = [(a, b) for a in group for b in group if a != b and rng.random() < (0.5 if group[a] == group[b] else 0.004)]
     edges += [(a, 1000) for a in group] + edges[:50] + [(3, 3), (2000, 2000)]
     found = {r.id: r.community for r in communities(spark.createDataFrame(edges, EDGE)).collect()}
@@ -49,4 +49,4 @@ def test_stored_communities_beat_connected_parts_and_add_up(spark):
     modularity = inside - sum((d / (2 * len(edges))) ** 2 for d in degree.values())
     parts = {r.passenger_id: r.circle_id for r in spend.friend_circles(spark, folder).collect()}
     assert modularity > 0.15 and len(set(parts[i] for i in ids)) < len(rows)
-    print(f"modularity {modularity:.3f}, {len(rows)} communities")
+

@@ -8,8 +8,7 @@ neighbours then do not swap places forever. When hardly any id moves, communitie
 become the ids of a smaller graph, and the rounds start again on that one, until
 modularity stops rising.
 
-The state is one row for each id, written to the shared checkpoint folder after each
-round. Ids and communities with very many links are split over many tasks.
+The state is one row for each id, written to the shared folder after each round. Ids and communities with very many links are split over many tasks.
 """
 
 from __future__ import annotations
@@ -19,10 +18,12 @@ from pyspark.sql import functions as F
 
 from tripgraph.functions.money import TOTALS
 from tripgraph.operators import skew
+from tripgraph.sources.tables import written
 
-FEW_MOVES = 0.002
-MOST_ROUNDS = 24
-LEAST_GAIN = 1e-4
+JOB = "communities"
+FEW_MOVES = 0.01
+MOST_ROUNDS = 12
+LEAST_GAIN = 1e-3
 
 
 def weighted_links(edges: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def moved(links: DataFrame, nodes: DataFrame, popular: DataFrame, total: float,
     stay = nodes.select("id", F.col("home").alias("to"), F.lit(0.0).alias("w"))
     options = toward.unionByName(stay).groupBy("id", "to").agg(F.sum("w").alias("w"))
     size = nodes.groupBy(F.col("home").alias("to")).agg(F.sum("strength").alias("size"))
-    priced = skew.join_split(options, size, "to", "id", counted=nodes.select(F.col("home").alias("to"))).join(nodes, "id")
+    priced = options.join(size, "to").join(nodes, "id")
     others = F.col("size") - F.when(F.col("to") == F.col("home"), F.col("strength")).otherwise(0.0)
     gain = F.round(F.col("w") - F.col("strength") * others / total, 9)
     best = (priced.groupBy("id").agg(F.first("strength").alias("strength"), F.first("home").alias("home"),
@@ -52,10 +53,10 @@ def moved(links: DataFrame, nodes: DataFrame, popular: DataFrame, total: float,
 
 def settled(links: DataFrame, total: float) -> DataFrame:
     """(id, home) once hardly any id moves."""
-    popular = skew.frequent_keys(links, "b").checkpoint()
-    nodes = links.groupBy(F.col("a").alias("id")).agg(F.sum("w").alias("strength")).withColumn("home", F.col("id")).checkpoint()
+    popular = written(skew.frequent_keys(links, "b"), JOB)
+    nodes = written(links.groupBy(F.col("a").alias("id")).agg(F.sum("w").alias("strength")).withColumn("home", F.col("id")), JOB)
     for turn in range(MOST_ROUNDS):
-        nodes = moved(links, nodes, popular, total, turn).checkpoint()
+        nodes = written(moved(links, nodes, popular, total, turn), JOB)
         share = nodes.agg(F.avg(F.col("moves").cast("double"))).first()[0]
         nodes = nodes.drop("moves")
         if turn and share <= FEW_MOVES:
@@ -74,20 +75,20 @@ def communities(edges: DataFrame) -> DataFrame:
 
     A community is named by its smallest id. Reruns on the same graph agree.
     """
-    links = weighted_links(edges).checkpoint()
+    links = written(weighted_links(edges), JOB)
     members = links.select(F.col("a").alias("id")).distinct().withColumn("home", F.col("id"))
     total = links.agg(F.sum("w")).first()[0]
     quality = modularity(links, total) if total else 0.0
     while total:
         homes = settled(links, total)
         joined = skew.join_split(links, homes.withColumnsRenamed({"id": "a", "home": "to_a"}), "a", "b")
-        merged = (skew.join_split(joined, homes.withColumnsRenamed({"id": "b", "home": "to_b"}), "b", "a", counted=links)
-                  .groupBy(F.col("to_a").alias("a"), F.col("to_b").alias("b")).agg(F.sum("w").alias("w")).checkpoint())
+        merged = written(skew.join_split(joined, homes.withColumnsRenamed({"id": "b", "home": "to_b"}), "b", "a", counted=links)
+                         .groupBy(F.col("to_a").alias("a"), F.col("to_b").alias("b")).agg(F.sum("w").alias("w")), JOB)
         better = modularity(merged, total)
         if better < quality + LEAST_GAIN:
             break
-        members = (skew.join_split(members.withColumnRenamed("home", "before"), homes.withColumnRenamed("id", "before"), "before", "id")
-                   .select("id", "home").checkpoint())
+        members = written(skew.join_split(members.withColumnRenamed("home", "before"), homes.withColumnRenamed("id", "before"), "before", "id")
+                          .select("id", "home"), JOB)
         links, quality = merged, better
     names = members.groupBy("home").agg(F.min("id").alias("community"))
     return skew.join_split(members, names, "home", "id").select("id", "community")

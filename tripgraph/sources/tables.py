@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripgraph.session import work_dir
+
 FLEETS = ("yellow", "green")
 
 
@@ -32,3 +34,10 @@ def fleet_trips(spark: SparkSession, folder: str) -> DataFrame:
 def union_all(*dfs: DataFrame) -> DataFrame:
     """N-ary bag union by column name; duplicates are kept."""
     return reduce(lambda a, b: a.unionByName(b), dfs)
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new folder in the shared folder and read back: what follows starts from there, not from its plan."""
+    path = work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
