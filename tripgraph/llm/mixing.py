@@ -118,17 +118,19 @@ def placed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns ((row, size, line, start, blocks, slots, shards), (source, source_size, line, target)); the
     last three of a row are the numbers of its source's blocks and slots, and of all shards.
     """
-    sized = docs.select(F.struct("*").alias("row"), F.col("source"), F.col("doc_id"), word_count("text").alias("size"),
+    # a key that is never null, so that the join below finds the rows where the window has put them
+    key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("key")
+    sized = docs.select(F.struct("*").alias("row"), F.col("source"), key, F.col("doc_id"), word_count("text").alias("size"),
                         F.xxhash64("text").alias("tie")).withColumn("bucket", F.pmod(F.xxhash64("doc_id", "tie"), F.lit(BUCKETS)).cast("int"))
-    buckets = stored(sized.groupBy("source", "bucket").agg(F.sum("size").alias("words")), "buckets")
+    buckets = stored(sized.groupBy("key", "source", "bucket").agg(F.sum("size").alias("words")), "buckets")
     goals = stored(targets(buckets.groupBy("source").agg(F.sum("words").alias("source_size"))), "targets")
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (buckets.withColumn("offset", F.coalesce(F.sum("words").over(before), F.lit(0)))
                .join(slots(goals).withColumnRenamed("source", "named"), F.col("source").eqNullSafe(F.col("named")))
-               .select(F.col("source").alias("named"), F.col("bucket").alias("in_bucket"), "line", "offset", "blocks", "slots", "shards"))
-    running = (Window.partitionBy("source", "bucket").orderBy("doc_id", "tie").rowsBetween(Window.unboundedPreceding, -1))
+               .select("key", "bucket", "line", "offset", "blocks", "slots", "shards"))
+    running = (Window.partitionBy("key", "bucket").orderBy("doc_id", "tie").rowsBetween(Window.unboundedPreceding, -1))
     rows = (sized.withColumn("inside", F.coalesce(F.sum("size").over(running), F.lit(0)))
-            .join(offsets, F.col("source").eqNullSafe(F.col("named")) & (F.col("bucket") == F.col("in_bucket")))
+            .join(offsets, ["key", "bucket"])
             .select("row", "size", "line", (F.col("offset") + F.col("inside")).alias("start"), "blocks", "slots", "shards"))
     return rows, goals
 
