@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
+from tripgraph.llm.words import keep_only
 from tripgraph.sources.tables import read_table
 
 MARK = "▁"
@@ -192,11 +193,20 @@ class Vocabulary(dict):
 
 
 @lru_cache(maxsize=2)
-def vocabulary(model: bytes) -> Vocabulary:
-    """One per worker process."""
+def _loaded(model: bytes) -> Vocabulary:
     return Vocabulary(model)
 
 
+def _forget_pieces() -> None:
+    _loaded.cache_clear()
+
+
+def vocabulary(model: bytes) -> Vocabulary:
+    """One per worker process, until another operator takes it over."""
+    keep_only(_forget_pieces)
+    return _loaded(model)
+
+
 def read_model(path: str | None = None) -> bytes:
     """The file at ``path``; by default MODEL in the folder named by TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL), "rb") as file:

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from tripgraph.llm.words import keep_only
 from tripgraph.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -117,11 +118,20 @@ class TokenCounter(dict):
 
 
 @lru_cache(maxsize=1)
-def counter(vocabulary: bytes) -> TokenCounter:
-    """One per worker process."""
+def _loaded(vocabulary: bytes) -> TokenCounter:
     return TokenCounter(vocabulary)
 
 
+def _forget_counts() -> None:
+    _loaded.cache_clear()
+
+
+def counter(vocabulary: bytes) -> TokenCounter:
+    """One per worker process, until another operator takes it over."""
+    keep_only(_forget_counts)
+    return _loaded(vocabulary)
+
+
 def read_vocabulary(path: str | None = None) -> bytes:
     """The file at ``path``; by default VOCABULARY in the folder named by TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as file:

@@ -7,7 +7,7 @@ what ``bytes.lower`` does.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,21 @@ _RNG = np.random.Generator(np.random.PCG64(20240501))
 _ODD = _RNG.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+_release: Callable[[], None] | None = None
+
+
+def keep_only(release: Callable[[], None]) -> None:
+    """Drop what another operator keeps in this worker process, which Spark reuses from stage to stage.
+
+    ``release`` drops what the caller keeps; it is called when another operator takes over.
+    """
+    global _release
+    if _release is not release:
+        if _release:
+            _release()
+        _release = release
+
+
 class _WordHashes(dict):
     """word -> 64-bit hash; emptied when it has grown to its bound."""
 
@@ -36,7 +51,12 @@ class _WordHashes(dict):
 _HASHES = _WordHashes()
 
 
+def _forget_words() -> None:
+    _HASHES.clear()
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
+    keep_only(_forget_words)
     return np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
 
 
@@ -102,5 +122,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage: a lost executor costs the unfinished step only.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
