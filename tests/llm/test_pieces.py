@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ def test_byte_pair_ids_match_the_library(model):
     for text in samples():
         ids = [int.from_bytes(own.encode(text)[k:k + 4], "little") for k in range(0, len(own.encode(text)), 4)]
         assert ids == library.encode(text), repr(text[:80])
-        assert own.decode(ids) == text
+        assert own.decode(pa.array([None, ids, [], ids], pa.list_(pa.int32()))).to_pylist() == [None, text, "", text]
 
 
 def test_unigram_scores_match_the_library(model):
@@ -55,7 +56,7 @@ def test_unigram_scores_match_the_library(model):
         total = sum(own.score[k] for k in ids if k not in own.byte_of)
         best = sum(own.score[k] for k in library.encode(text) if k not in own.byte_of)
         assert total == pytest.approx(best, abs=1e-2), repr(text[:80])
-        assert own.decode(ids) == text
+        assert own.decode(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [text]
 
 
 def test_stored_documents_match_the_library(spark, model):
@@ -69,6 +70,23 @@ def test_stored_documents_match_the_library(spark, model):
     assert report.where("same_text = false").count() == 0
 
 
+def test_bytes_that_are_no_characters(model):
+    own = pieces.Vocabulary(model)
+    rows = pa.array([[own.ids["▁a"], own.bytes[0xC3]], [own.ids["▁a"]]], pa.list_(pa.int32()))
+    assert own.decode(rows).to_pylist() == ["a\ufffd", "a"]
+    assert own.decode(rows.slice(1)).to_pylist() == ["a"]
+
+
+def test_frequent_words_stay_known(model, monkeypatch):
+    monkeypatch.setattr(pieces, "MAX_KEPT", 10)
+    own, computed = pieces.Vocabulary(model), []
+    plain = own.ids_of
+    own.ids_of = lambda word: computed.append(word) or plain(word)
+    for k in range(200):
+        own.encode(f"often new{k}x")
+    assert computed.count("▁often") == 1 and len(own) + len(own.older) <= 20
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert pieces.encoded_documents(docs).collect() == []

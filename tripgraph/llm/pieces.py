@@ -26,6 +26,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
@@ -39,7 +40,7 @@ LETTERS = "A-Za-z"
 Ends = tuple[tuple[str, float], ...]
 BYTE_PAIR = 2
 NORMAL, BYTE = 1, 6
-MAX_KEPT = 250_000
+MAX_KEPT = 150_000
 MAX_PAIRS = 500_000
 NEVER = float("-inf")
 MODEL = "piece_bpe_32k.model"
@@ -58,7 +59,11 @@ def words_of(pieces: Iterable[str]) -> re.Pattern:
 
 
 class Vocabulary(dict):
-    """word -> its piece ids as bytes of 32-bit integers; computed at first use."""
+    """word -> its piece ids as bytes of 32-bit integers; computed at first use.
+
+    At MAX_KEPT words, they become the older ones, which stay until the next
+    time; those that occur again meanwhile are taken over, so frequent words last.
+    """
 
     def __init__(self, model: bytes):
         super().__init__()
@@ -79,9 +84,10 @@ class Vocabulary(dict):
         for piece, k in self.ids.items():
             self.automaton.add_word(piece, (k, len(piece)))
         self.automaton.make_automaton()
+        self.older: dict[str, bytes] = {}
         self.pairs: dict[int, bool] = {}
         self.built: dict[int, tuple[Ends, Ends] | None] = {}
-        self.raw = [self._raw(k) for k in range(len(self.text))]
+        self.raw = pa.array([self._raw(k) for k in range(len(self.text))], pa.large_binary())
 
     def _raw(self, piece: int) -> bytes:
         """What a piece stands for in a text."""
@@ -169,6 +175,14 @@ class Vocabulary(dict):
         return out[::-1]
 
     def __missing__(self, word: str) -> bytes:
+        value = self.older.get(word) or self.ids_of(word)
+        if len(self) >= MAX_KEPT:
+            self.older = dict(self)
+            self.clear()
+        self[word] = value
+        return value
+
+    def ids_of(self, word: str) -> bytes:
         ids = self.segmented(word)
         if -1 in ids:
             found, ids, at = ids, [], 0
@@ -179,17 +193,24 @@ class Vocabulary(dict):
                 else:
                     ids += [self.bytes.get(b, self.unknown) for b in word[at].encode("utf-8", "replace")]
                     at += 1
-        if len(self) >= MAX_KEPT:
-            self.clear()
-        value = self[word] = array("i", ids).tobytes()
-        return value
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         marked = (MARK + text.replace(" ", MARK)) if text else ""
         return b"".join(map(self.__getitem__, self.words.findall(marked)))
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
+    def decode(self, rows: pa.ListArray) -> pa.Array:
+        """The texts of rows of piece ids; null for null."""
+        parts = self.raw.take(rows.flatten())
+        ends = np.cumsum([0, *pc.list_value_length(rows).fill_null(0).to_numpy()])
+        starts = np.frombuffer(parts.buffers()[1], np.int64)[ends] if len(parts) else np.zeros(len(rows) + 1, np.int64)
+        # the pieces' bytes lie one behind the other, so a text is a stretch of them
+        whole = pa.Array.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(starts), parts.buffers()[2]])
+        try:
+            texts = whole.cast(pa.string())
+        except pa.ArrowInvalid:  # byte pieces need not add up to characters
+            texts = pa.array([t.decode("utf-8", "replace") for t in whole.to_pylist()], pa.string())
+        return pc.if_else(rows.is_valid(), pc.replace_substring_regex(texts, r"\A ", "", max_replacements=1), None)
 
 
 @lru_cache(maxsize=2)
@@ -230,8 +251,7 @@ def decoded(ids: Column, model: bytes) -> Column:
     """The text of a column of piece ids; null for null."""
     @F.arrow_udf(StringType())
     def decode(rows: pa.Array) -> pa.Array:
-        own = vocabulary(model)
-        return pa.array([None if row is None else own.decode(row) for row in rows.to_pylist()], pa.string())
+        return vocabulary(model).decode(rows)
 
     return decode(ids)
 
