@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -131,6 +132,34 @@ def test_contexts_reveal_numbers_without_a_telling_form(spark):
     assert (got[100], got[101], got[102]) == ("phone:12:19", "", "phone:7:14")
 
 
+def test_contexts_reveal_a_third_of_the_numbers(spark):
+    # made-up phone and order numbers for the test: "phone" stands before phones only, "number" before anything
+    rows = [(k, f"{prose(k, 9)} phone +1 555 01{k:02d} 77{k:02d} and number +1 555 03{k:02d} 77{k:02d}") for k in range(60)]
+    rows += [(100 + k, f"my phone 555-01{k:02d}, order number 88{k:02d}1234 or number 4111 1111 1111 1111") for k in range(30)]
+    rows += [(200 + k, f"number 99{k:02d}1234") for k in range(60)]
+    found = personal.with_spans(spark.createDataFrame(rows, "doc_id bigint, text string")).select("row.doc_id", personal.listed(F.col("spans")).alias("s"))
+    got = {r.doc_id: r.s for r in found.collect()}
+    assert all(got[100 + k] == "phone:9:17,card:51:70" for k in range(30)), got[100]
+    assert not any(got[200 + k] for k in range(60))
+
+
+def test_very_many_matches_in_one_text(spark):
+    # made-up addresses and numbers for the test
+    part = "é a@b.example 10.0.0.1 +1 555 0100 200; call 5550142 x" + "\n"
+    docs = spark.createDataFrame([(1, part * 20_000), (2, part), (2, part)], "doc_id bigint, text string")
+    started = time.monotonic()
+    texts = [r.text for r in personal.masked_documents(docs).orderBy("doc_id").collect()]
+    assert time.monotonic() - started < 90
+    assert texts[1] == texts[2] == "é [email] [ip] [phone]; call 5550142 x" + "\n" and texts[0] == texts[1] * 20_000
+
+
+def test_overlapping_spans_are_masked_once(spark, monkeypatch):
+    monkeypatch.setattr(personal, "STRETCH", 2)
+    spans = [(0, 1, 3, "ip"), (1, 0, 8, "email"), (2, 2, 4, "card"), (5, 2, 7, "card"), (8, 3, 9, "phone"), (10, 3, 12, "phone")]
+    df = spark.createDataFrame([("abcdefghijklmn", spans)], "text string, spans array<struct<start:int,rank:int,end:int,kind:string>>")
+    assert df.select(personal.masked(F.col("text"), F.col("spans"))).first()[0] == "[ip][phone]j[phone]mn"
+
+
 def test_mix_meets_targets(spark):
     docs = documents(spark, "sf0.01")
     rows = mixing.source_mix(spark, scale_folder("sf0.01")).join(docs.select("doc_id", "source"), "doc_id").toPandas()

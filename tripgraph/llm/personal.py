@@ -3,10 +3,11 @@
 Addresses of mail and network, card and phone numbers with a telling form are
 found by patterns. They are the seeds of a bootstrapped extraction for numbers
 without such a form ("phone 555-0100"): the word before a number is its lexical
-pattern. Over the whole corpus, a pattern is as trustworthy as the share of its
-different numbers that are known to be of one kind; numbers in trustworthy
-patterns become known of that kind, wherever they stand, and lend weight to
-further patterns in the next round.
+pattern. Over the whole corpus, a pattern is trustworthy if its known numbers
+agree on one kind and make up at least half of its different numbers; what is
+known to be of another kind, or has too many or too few digits, speaks against it.
+Numbers in trustworthy patterns become known of that kind, wherever they stand,
+and lend weight to further patterns in the next round.
 
 All of it is DataFrame operations. Only numbers and the word before them leave
 the texts; patterns are scored from partial counts, so a very common word costs
@@ -41,14 +42,18 @@ CONTEXT = 64
 DIGITS = {"card": (12, 19), "phone": (7, 15)}
 ROUNDS = 3
 MIN_KNOWN = 5
-MIN_SHARE = 0.9
+#: The least share of one kind among a word's known numbers, and of known numbers among all of them.
+MIN_AGREEING = 0.9
+MIN_SHARE = 0.5
+#: Long lists of matches are walked in stretches of this many, as appending to a list copies it.
+STRETCH = 256
+MATCHES = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
 def located(text: Column, pattern: str) -> Column:
     """Every match of ``pattern`` as (start, end, value, before): ``before`` is what precedes it since the last match."""
     found = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1),
                        lambda value, before: F.struct(value.alias("value"), before.alias("before")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string,before:string>>").alias("out"))
 
     def step(state: Column, match: Column) -> Column:
         begin = state["at"] + F.length(match["before"])
@@ -57,8 +62,26 @@ def located(text: Column, pattern: str) -> Column:
             begin.alias("start"), end.alias("end"), match["value"].alias("value"),
             F.substring(match["before"], -CONTEXT, CONTEXT).alias("before")))).alias("out"))
 
+    def walked(matches: Column) -> Column:
+        def stretch(done: Column, k: Column) -> Column:
+            start = F.struct(F.coalesce(F.get(done, F.size(done) - 1)["at"], F.lit(0)).alias("at"), F.array().cast(MATCHES).alias("out"))
+            return F.concat(done, F.array(F.aggregate(F.slice(matches, k * STRETCH + 1, F.lit(STRETCH)), start, step)))
+
+        done = F.aggregate(stretches(matches), F.array().cast(f"array<struct<at:int,out:{MATCHES}>>"), stretch)
+        return F.flatten(F.transform(done, lambda part: part["out"]))
+
     matches = F.filter(found, lambda match: match["value"].isNotNull())
-    return F.when(text.rlike(pattern), F.aggregate(matches, start, step, lambda state: state["out"])).otherwise(start["out"])
+    return F.when(text.rlike(pattern), bound(matches, walked)).otherwise(F.array().cast(MATCHES))
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def stretches(items: Column) -> Column:
+    """The numbers of the stretches that ``items`` fall into, from 0."""
+    return F.sequence(F.lit(0), F.greatest(F.lit(0), F.floor((F.size(items) - 1) / STRETCH).cast("int")))
 
 
 def digits(value: Column) -> Column:
@@ -104,12 +127,21 @@ def base_spans(text: Column) -> Column:
 
 
 def _numbers(marked: DataFrame) -> DataFrame:
-    """(id, start, end, number, word, kind) for every NUMBER of (id, text, base); kind is null where no pattern knows it."""
-    found = marked.where(F.col("text").rlike(NUMBER)).select("id", "base", F.explode(located(F.col("text"), NUMBER)).alias("m"))
-    known = F.filter("base", lambda b: (b["start"] < F.col("m.end")) & (b["end"] > F.col("m.start")))
-    word = F.regexp_extract(F.lower("m.before"), r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D(+]*$", 1)
-    return found.select("id", "m.start", "m.end", digits(F.col("m.value")).alias("number"), word.alias("word"),
-                        F.get(known, F.lit(0))["kind"].alias("kind"))
+    """(id, start, end, number, word, kind) for every NUMBER of (id, text, base); kind is null where no pattern knows it.
+
+    Numbers and base spans are laid out by their start, so each number only looks at the spans next to it.
+    """
+    base = F.transform("base", lambda b: F.struct(b["start"].alias("start"), b["end"].alias("end"), F.lit(None).cast("string").alias("value"),
+                                                  F.lit(None).cast("string").alias("before"), b["kind"].alias("kind")))
+    numbers = F.transform(located(F.col("text"), NUMBER), lambda m: F.struct(
+        m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value"), m["before"].alias("before"), F.lit(None).cast("string").alias("kind")))
+    laid = marked.where(F.col("text").rlike(NUMBER)).select("id", F.xxhash64("text").alias("tie"), F.concat(base, numbers).alias("laid"))
+    to_here = "rows between unbounded preceding and current row)"
+    near = laid.select("id", "tie", F.inline("laid")).select("*", F.expr(f"max(if(kind is null, null, struct(end, kind))) over (partition by id, tie order by start, kind desc {to_here}").alias("last"),
+                       F.expr(f"min(if(kind is null, null, struct(start, kind))) over (partition by id, tie order by start desc, kind {to_here}").alias("next"))
+    word = F.regexp_extract(F.lower("before"), r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D(+]*$", 1)
+    known = F.coalesce(F.when(F.col("last.end") > F.col("start"), F.col("last.kind")), F.when(F.col("next.start") < F.col("end"), F.col("next.kind")))
+    return near.where("kind is null").select("id", "start", "end", digits(F.col("value")).alias("number"), word.alias("word"), known.alias("kind"))
 
 
 def discovered(numbers: DataFrame) -> DataFrame:
@@ -117,9 +149,11 @@ def discovered(numbers: DataFrame) -> DataFrame:
     facts = stored(numbers.groupBy("number", "word").agg(F.max("kind").alias("kind")), "facts")
     for _ in range(ROUNDS):
         words = facts.where("word != ''").groupBy("word").agg(
-            F.count(F.lit(1)).alias("all"), *(F.count(F.when(F.col("kind") == kind, 1)).alias(kind) for kind in DIGITS))
+            F.count(F.lit(1)).alias("all"), F.count("kind").alias("known"), *(F.count(F.when(F.col("kind") == kind, 1)).alias(kind) for kind in DIGITS),
+            *(F.count(F.when(F.col("kind").isNull() & ~F.length("number").between(*sizes), 1)).alias(f"not_{kind}") for kind, sizes in DIGITS.items()))
         trusted = words.select("word", F.coalesce(*(
-            F.when((F.col(kind) >= MIN_KNOWN) & (F.col(kind) >= MIN_SHARE * F.col("all")), kind) for kind in DIGITS)).alias("says")
+            F.when((F.col(kind) >= MIN_KNOWN) & (F.col(kind) >= MIN_AGREEING * (F.col("known") + F.col(f"not_{kind}")))
+                   & (F.col(kind) >= MIN_SHARE * F.col("all")), kind) for kind in DIGITS)).alias("says")
             ).where("says is not null")
         fits = F.lit(False)
         for kind, (least, most) in DIGITS.items():
@@ -158,17 +192,32 @@ def listed(spans: Column) -> Column:
 
 def masked(text: Column, spans: Column) -> Column:
     """``text`` with every span replaced by its kind in brackets; of overlapping spans, the first names them."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    return F.when(F.size(spans) == 0, text).otherwise(bound(spans, lambda known: _masked(text, known)))
+
+
+def _masked(text: Column, spans: Column) -> Column:
+    def stretch(state: Column, k: Column) -> Column:
+        """Goes on up to where the next stretch begins, within that part of the text only."""
+        begin = F.when(k == 0, 0).otherwise(F.get(spans, k * STRETCH)["start"])
+        end = F.coalesce(F.get(spans, (k + 1) * STRETCH)["start"], F.length(text))
+        part = F.struct(begin.alias("begin"), end.alias("end"), F.substring(text, begin + 1, end - begin).alias("text"))
+
+        def between(part: Column, at: Column, to: Column) -> Column:
+            return F.substring(part["text"], at - part["begin"] + 1, F.greatest(F.lit(0), to - at))
+
+        def step(part: Column) -> Callable[[Column, Column], Column]:
+            return lambda now, s: F.struct(F.greatest(now["at"], s["end"]).alias("at"), F.when(s["start"] >= now["at"], F.concat(
+                now["out"], F.array(between(part, now["at"], s["start"]), F.concat(F.lit("["), s["kind"], F.lit("]"))))).otherwise(now["out"]).alias("out"))
 
-    def step(state: Column, s: Column) -> Column:
-        kept = F.array(F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.concat(F.lit("["), s["kind"], F.lit("]")))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
-                        F.when(s["start"] >= state["at"], F.concat(state["out"], kept)).otherwise(state["out"]).alias("out"))
+        def finished(part: Column) -> Callable[[Column], Column]:
+            return lambda now: F.struct(F.greatest(now["at"], part["end"]).alias("at"), F.concat(
+                state["out"], F.array(F.array_join(F.concat(now["out"], F.array(between(part, now["at"], part["end"]))), ""))).alias("out"))
 
-    def end(state: Column) -> Column:
-        return F.array_join(F.concat(state["out"], F.array(F.substring(text, state["at"] + 1, F.length(text)))), "")
+        start = F.struct(state["at"].alias("at"), F.array().cast("array<string>").alias("out"))
+        return bound(part, lambda p: F.aggregate(F.slice(spans, k * STRETCH + 1, F.lit(STRETCH)), start, step(p), finished(p)))
 
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, step, end))
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    return F.aggregate(stretches(spans), begin, stretch, lambda done: F.array_join(done["out"], ""))
 
 
 def masked_documents(docs: DataFrame) -> DataFrame:
