@@ -6,6 +6,7 @@ import base64
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import scale_folder
@@ -30,6 +31,27 @@ def test_archive_round_trip(spark):
     assert warc.read_archive(spark, folder).count() == len(rows)
 
 
+def test_uneven_ids_give_even_shards(spark):
+    pages = spark.range(5000).selectExpr("if(id = 0, -9e17, if(id = 1, null, id))::bigint as page_id", "repeat('x', 500) as payload")
+    pages = pages.union(spark.createDataFrame([(9 * 10**17, "x")], "page_id bigint, payload string"))
+    sizes = [r["count"] for r in warc.sharded(pages, 250_000).groupBy("shard").count().collect()]
+    assert len(sizes) >= 15 and max(sizes) <= 600 and sum(sizes) == 5001
+    assert warc.sharded(pages.limit(0), 1000).count() == 0
+
+
+def test_many_files_are_read_by_many_tasks(spark):
+    folder = work_dir(spark, "test_warc")
+    pages = spark.range(400).selectExpr("id as page_id", "'u' as url", "concat(repeat('x', 500), id) as html")
+    files = warc.write_archive(pages, folder, shard_bytes=20_000).count()
+    tasks = warc.read_archive(spark, folder).groupBy(F.spark_partition_id()).count().collect()
+    assert files > 8 and len(tasks) > files // 2 and sum(r["count"] for r in tasks) == 400
+
+
+def test_folders_of_unknown_kind_are_refused(spark):
+    with pytest.raises(ValueError, match="archives cannot be kept in"):
+        warc.write_archive(spark.createDataFrame([], "page_id bigint, url string, html string"), "odd://somewhere/else")
+
+
 def test_main_text_of_pages_without_marks(spark):
     known = spark.read.parquet(f"{scale_folder('sf0.01')}/pages.parquet").select("html")
     scores = pages.learned_scores(known)
@@ -62,6 +84,8 @@ def test_turns_with_and_without_markers(spark):
     assert [[(t.role, t.text) for t in r.turns] for r in rows] == [
         [("user", "Is it so?"), ("assistant", "Yes, it is.\nSo it is.")], [], [], [("user", "Why?"), ("assistant", "Because of that stone.")]]
     assert rows[0].chat.startswith("<|user|>\nIs it so?\n<|end|>\n<|assistant|>\n") and rows[1].chat == ""
+    unknown = spark.createDataFrame([(text, [None] * len(states)) for text, states in talks] + talks, "transcript string, states array<string>")
+    assert [r.turns for r in chat.with_turns(df, chat.learned(unknown)).collect()] == [r.turns for r in rows]
     empty = spark.createDataFrame([], "transcript string, states array<string>")
     assert chat.with_turns(df, chat.learned(empty)).count() == 4
 

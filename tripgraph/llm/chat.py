@@ -75,12 +75,16 @@ class Model:
         return [STATES[k] for k in reversed(path)]
 
 
-def counted(lines: list[str], states: list[tuple[str, bool]]) -> Counter:
-    """(what, state before or feature value, state) -> times, of one labelled transcript."""
+def counted(lines: list[str], states: list[tuple[str, bool] | None]) -> Counter:
+    """(what, state before or feature value, state) -> times, of one labelled transcript; lines of unknown state count for nothing."""
     seen, before = Counter(), "first"
     for values, state in zip(observed(lines), states, strict=True):
+        if state not in STATES:
+            before = None
+            continue
         name = str(STATES.index(state))
-        seen["move", before, name] += 1
+        if before:
+            seen["move", before, name] += 1
         seen.update(("show", value, name) for value in values)
         before = name
     return seen
@@ -110,13 +114,16 @@ def model_of(seen: dict[tuple[str, str, str], int]) -> Model:
 
 
 def learned(labelled: DataFrame) -> Model:
-    """The model of (transcript, states): ``states`` has each line's role, with a ``+`` before it where a turn begins."""
+    """The model of (transcript, states): ``states`` has each line's role, with a ``+`` before it where a turn begins.
+
+    A role that is null or none of ROLES is unknown: its lines are left out.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter()
         for batch in batches:
             for text, states in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if text is not None and states:
-                    seen += counted(text.split("\n"), [(s.lstrip("+"), s[0] == "+") for s in states])
+                    seen += counted(text.split("\n"), [(s.lstrip("+"), s[0] == "+") if s else None for s in states])
         keys = list(seen)
         yield pa.record_batch({name: pa.array([k[i] for k in keys], pa.string()) for i, name in enumerate(("what", "value", "state"))}
                               | {"n": pa.array([seen[k] for k in keys], pa.int64())})

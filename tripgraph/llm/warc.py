@@ -17,15 +17,18 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from tripgraph.operators.skew import join_split
 from tripgraph.session import work_dir
@@ -34,6 +37,8 @@ from tripgraph.sources.tables import read_table
 SHARD_BYTES = 32_000_000
 FILE_BYTES = 64_000_000
 RANGES = 4096
+SAMPLED = 100_000
+MOST_READERS = 100_000
 DATE = "1970-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = "<urn:page:{}>"
@@ -68,7 +73,7 @@ class _File:
     """An archive file in the making."""
 
     def __init__(self, folder: str, shard: int, number: int):
-        self.store, self.root = fs.FileSystem.from_uri(folder)
+        self.store, self.root = store_of(folder)
         self.shard, self.name, self.records, self.bytes = shard, f"pages-{shard:06d}-{number:04d}.warc.gz", 0, 0
         self.temporary = f"{self.root}/.{self.name}.{uuid.uuid4().hex}"
         self.store.create_dir(self.root)
@@ -88,11 +93,34 @@ class _File:
         return pa.record_batch({"file": [self.name], "shard": [self.shard], "records": [self.records], "bytes": [self.bytes]})
 
 
+def store_of(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system that ``folder`` lies in, and its path there."""
+    try:
+        return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", re.sub("^file:/+", "file:///", folder)))
+    except pa.ArrowInvalid as error:
+        raise ValueError(f"archives cannot be kept in {folder}: give a folder with file:, hdfs:, s3a: or gs: before it") from error
+
+
+def range_ends(pages: DataFrame) -> np.ndarray:
+    """Ids that cut ``pages`` into RANGES ranges with about equally many ids; the same for the same pages.
+
+    They come from about SAMPLED different ids, chosen by hash.
+    """
+    every = max(1, pages.count() // SAMPLED)
+    ids = pages.where(F.pmod(F.xxhash64("page_id"), F.lit(every)) == 0).where("page_id is not null").select("page_id").distinct()
+    known = np.sort(np.array([r.page_id for r in ids.collect()], np.int64))
+    return known[np.linspace(0, len(known), RANGES, endpoint=False).astype(int)[1:]] if len(known) else known
+
+
 def sharded(pages: DataFrame, shard_bytes: int) -> DataFrame:
     """``pages`` (page_id, payload, ...) with a ``shard`` column: ranges of page_id of about ``shard_bytes`` payload."""
-    first, last = pages.agg(F.min("page_id"), F.max("page_id")).first()
-    width = max(1, ((last or 0) - (first or 0)) // RANGES + 1)
-    place = F.coalesce(((F.col("page_id") - F.lit(first or 0)) / F.lit(width)).cast("int"), F.lit(0))
+    ends = range_ends(pages)
+
+    @F.arrow_udf(IntegerType())
+    def range_of(ids: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(ends, ids.fill_null(np.iinfo(np.int64).min).to_numpy(), side="right"), pa.int32())
+
+    place = range_of(F.col("page_id").cast("bigint"))
     sizes = dict(pages.groupBy(place).agg(F.sum(F.length("payload") + 500)).collect())
     shards, total = [], 0
     for k in range(RANGES):
@@ -107,6 +135,7 @@ def write_archive(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES,
     A null html is an empty payload; a null url or page_id is left out of the
     record. Repeated rows are written as often as they occur.
     """
+    store_of(folder)
     plain = pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "utf-8").alias("payload"))
     known = sharded(plain, shard_bytes)
     prints = known.select("shard", "page_id", F.sha1("payload").alias("print"))
@@ -167,7 +196,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest").select("file")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = store_of(folder)
         for name in (n for batch in batches for n in batch.column(0).to_pylist()):
             rows = []
             with store.open_input_stream(f"{root}/{name}", compression=None) as stream:
@@ -185,12 +214,12 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
                                   names=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
-    return files.repartition("file").mapInArrow(read, READ)
+    return files.repartition(max(1, min(files.count(), MOST_READERS))).mapInArrow(read, READ)
 
 
 def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The stored pages written as an archive in the cluster's shared folder and read back."""
-    path = work_dir(spark, "warc")
-    path = path if ":" in path else f"file://{path}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(work_dir(spark, "warc"))
+    path = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
     write_archive(read_table(spark, folder, "pages"), path)
     return read_archive(spark, path)
