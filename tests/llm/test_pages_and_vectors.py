@@ -73,6 +73,12 @@ def test_notices_with_changed_words():
     assert index.notices(None) == index.notices("") == index.notices("a b") == index.notices("the license of the software") == []
 
 
+def test_neighbouring_licenses_are_told_apart():
+    index = licenses.Index(licenses.TEMPLATES)
+    for name, text in licenses.TEMPLATES.items():
+        assert [(n, c) for n, c, *_ in index.notices(f"Some words before it. {text}. And some after it.")] == [(name, 1.0)]
+
+
 def test_turns_with_and_without_markers(spark):
     # made-up chat turns for the test
     talks = [("User: How are you?\nAssistant: Fine.\nVery fine.\nUser: Good?", ["+user", "+assistant", "assistant", "+user"]),

@@ -41,14 +41,29 @@ TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "GPL-3.0": "licensed under the GNU General Public License, version 3",
     "GPL-2.0": "licensed under the GNU General Public License, version 2",
+    "LGPL-3.0": "licensed under the GNU Lesser General Public License, version 3",
+    "LGPL-2.1": "licensed under the GNU Lesser General Public License, version 2.1",
+    "AGPL-3.0": "licensed under the GNU Affero General Public License, version 3",
+    "LGPL-notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+                  "as published by the Free Software Foundation",
+    "AGPL-notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License "
+                  "as published by the Free Software Foundation",
     "GPL-notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
                   "as published by the Free Software Foundation",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
            "conditions are met",
+    "BSD-3-Clause": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+                    "derived from this software without specific prior written permission",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided "
+           "that the above copyright notice and this permission notice appear in all copies",
+    "Unlicense": "This is free and unencumbered software released into the public domain",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "CC-BY-4.0": "Licensed under CC BY 4.0",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
+    "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0",
+    "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0",
+    "CC-BY-NC-ND-4.0": "Licensed under CC BY-NC-ND 4.0",
     "CC-notice": "This work is licensed under a Creative Commons Attribution 4.0 International License",
 }
 
