@@ -70,3 +70,14 @@ def test_stored_ranges_cover_each_batch_once():
     assert changes.covering(ranges) == [(0, 7), (8, 9), (10, 10)]
     assert changes.covering(ranges, 4, 7) == [(4, 7)] and changes.covering([r for r in ranges if r != (4, 7)], 4, 7) == [(4, 5), (6, 7)]
     assert changes.covering([]) == []
+
+
+def test_meetings_of_busy_friends_are_counted_not_listed(spark):
+    """400 million meetings of two friends with 20000 messages each; stored messages do not meet each other again."""
+    n = 20000
+    busy = spark.range(2 * n).selectExpr("id % 2 + 1 AS passenger_id", "'dr5rsq' AS geo_hash", "1000 + id % 2 AS at", "true AS new")
+    links = spark.createDataFrame([(1, 2)], "low bigint, high bigint")
+    popular = spark.createDataFrame([(1,)], "_frequent bigint")
+    assert [(r.meetings, r.first_at.second) for r in network.meetings(busy, links, popular, 300).collect()] == [(n * n, 1001 % 60)]
+    one_new = busy.withColumn("new", F.col("passenger_id") == 3).unionByName(busy.where("passenger_id = 1").limit(1))
+    assert [r.meetings for r in network.meetings(one_new, links, popular, 300).collect()] == [n]

@@ -11,15 +11,16 @@ summed by passenger first, so the graph is met once for each passenger who rode
 in it, not once for each fare. The result is a sum of changes, so neither the order
 of arrival nor the cut into batches matters.
 
-**Live meetups.** The stream is joined with itself on cell and time. Not all
-passengers of a busy cell are compared: a message is sent to the passenger's
+**Live meetups.** Each batch meets the stored messages of the time around its own.
+Not all passengers of a busy cell are compared: a message is sent to the passenger's
 friends, and meets only theirs. Of two friends, the one with fewer links sends, so a
-passenger with very many friends never does.
+passenger with very many friends never does. Meetings are counted from running
+counts in order of time, never listed, as a busy account may ride in a cell at any moment.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,6 +32,7 @@ from tripgraph.streaming.dedup import KEY, dedup_log
 
 SPEND_CHANGES = ("date date, passenger_id bigint, self_spend decimal(38,2), fares bigint, "
                  "friend_spend decimal(38,2), friend_fares bigint")
+POSITIONS = "passenger_id bigint, geo_hash string, at bigint"
 MEETING_CHANGES = "low bigint, high bigint, meetings bigint, first_at timestamp"
 
 
@@ -137,45 +139,73 @@ def merged_meetings(changes: DataFrame) -> DataFrame:
     return changes.groupBy("low", "high").agg(F.sum("meetings").alias("meetings"), F.min("first_at").alias("first_at"))
 
 
-def meetings(senders: DataFrame, receivers: DataFrame, links: DataFrame, popular: DataFrame, gap: int) -> DataFrame:
-    """(low, high, met_at): each pair of counted messages of two friends in one cell, at most ``gap`` seconds apart.
+def by_time(messages: DataFrame) -> DataFrame:
+    return messages.repartitionByRange("at").sortWithinPartitions("at")
 
-    Both sides are the same messages. Time is cut into slots of ``gap``: a message
-    is sent to one slot and received in it and its two neighbours, so a busy cell's
-    past is not searched.
+
+def around(messages: DataFrame, batch: DataFrame, gap: int) -> DataFrame:
+    """The stored ``messages`` that may meet one of the batch: those in its slots of time and their neighbours."""
+    width = max(gap, 1)
+    first, last = batch.agg(F.min("at"), F.max("at")).first()
+    if first is None:
+        return messages.limit(0)
+    slot = F.floor(F.col("at") / width)
+    slots = batch.select(slot.alias("slot")).distinct().select(F.explode(F.array(*(F.col("slot") + k for k in (-1, 0, 1)))).alias("slot")).distinct()
+    return (messages.where(F.col("at").between(first - 2 * width, last + 2 * width)).withColumn("slot", slot)
+            .join(F.broadcast(slots), "slot", "left_semi").drop("slot"))
+
+
+def meetings(messages: DataFrame, links: DataFrame, popular: DataFrame, gap: int) -> DataFrame:
+    """What the ``new`` ones of the messages (passenger_id, geo_hash, at, new) add to the meetings of friends.
+
+    Two friends meet by a message of each in one cell, at most ``gap`` seconds apart,
+    of which at least one is new. Time is cut into slots of ``gap``: a message
+    is sent to one slot and received in it and its two neighbours. From the latest to the
+    earliest, the messages received so far are counted where the time of a sent one begins and
+    where it ends; the difference has met it.
     """
-    slot = F.floor(F.unix_seconds("dropoff_time") / max(gap, 1))
-    sent = (skew.join_split(senders.withColumnRenamed("passenger_id", "low"), links.select("low", "high"), "low", "src_offset", frequent=popular)
-            .select("low", "high", "geo_hash", slot.alias("slot"), F.col("dropoff_time").alias("sent_at")))
-    met = receivers.select(F.col("passenger_id").alias("high"), "geo_hash", F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot"),
-                           F.col("dropoff_time").alias("received_at"))
-    return (sent.join(met, ["high", "geo_hash", "slot"])
-            .where(F.abs(F.unix_seconds("sent_at") - F.unix_seconds("received_at")) <= gap)
-            .select("low", "high", F.greatest("sent_at", "received_at").alias("met_at")))
+    slot = F.floor(F.col("at") / max(gap, 1))
+    sent = (skew.join_split(messages.withColumnRenamed("passenger_id", "low"), links.select("low", "high"), "low", "at", frequent=popular)
+            .select("high", "geo_hash", slot.alias("slot"), "at", "new", "low"))
+    received = messages.select(F.col("passenger_id").alias("high"), "geo_hash", F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot"), "at", "new",
+                               F.lit(None).cast("bigint").alias("low"))
+    # a received message counts from its own time on: after the end of a time that ends then, before the begin of one that begins then
+    marks = F.when(F.col("low").isNull(), F.array(F.struct(F.col("at").alias("time"), F.lit(1).alias("kind")))).otherwise(
+        F.array(F.struct((F.col("at") + gap).alias("time"), F.lit(0).alias("kind")), F.struct((F.col("at") - gap).alias("time"), F.lit(2).alias("kind"))))
+    line = (received.unionByName(sent).repartition("high", "geo_hash", "slot").select("*", F.explode(marks).alias("mark")))
+    so_far = Window.partitionBy("high", "geo_hash", "slot").orderBy(F.desc("mark.time"), "mark.kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_received, is_new = F.col("low").isNull(), F.col("low").isNull() & F.col("new")
+    counted = line.select("low", "high", "at", "mark", *(
+        F.when(F.col("new"), over_all.over(so_far)).otherwise(over_new.over(so_far)).alias(name) for name, over_all, over_new in (
+            ("n", F.count_if(is_received), F.count_if(is_new)),
+            ("earliest", F.min(F.when(is_received, F.col("at"))), F.min(F.when(is_new, F.col("at")))))))
+    begins = F.col("mark.kind") == 2
+    met_at = F.when(begins & (F.col("earliest") <= F.col("at") + gap), F.timestamp_seconds(F.greatest("at", "earliest")))
+    return (counted.where("low IS NOT NULL AND n > 0").groupBy("low", "high")
+            .agg(F.sum(F.when(begins, F.col("n")).otherwise(-F.col("n"))).alias("meetings"), F.min(met_at).alias("first_at")).where("meetings > 0"))
 
 
 def start_live_meetups(log: DataFrame, edges: DataFrame, out: str, gap: int = 300, delay: str | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Find friends' meetings from a log stream, with the friendships as of the first start; see ``start_live_spend``."""
     spark = log.sparkSession
-    links = spark.read.parquet(snapshot(friend_links(edges), f"{out}/links"))
-    ends = links.select("low").unionByName(links.select(F.col("high").alias("low")))
-    popular = spark.read.parquet(snapshot(skew.frequent_keys(ends, "low"), f"{out}/popular"))
-    counted = positions(log, delay).where("reason IS NULL")
+    links = snapshot(friend_links(edges), f"{out}/links")
+    ends = spark.read.parquet(links).select("low").unionByName(spark.read.parquet(links).select(F.col("high").alias("low")))
+    popular = snapshot(skew.frequent_keys(ends, "low"), f"{out}/popular")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.groupBy("low", "high").agg(F.count(F.lit(1)).alias("meetings"), F.min("met_at").alias("first_at"))
-        add_changes(changes, f"{out}/meetings", batch_id, MEETING_CHANGES, merged_meetings)
-
-    writer = (meetings(counted, counted, links, popular, gap).writeStream
-              .option("checkpointLocation", f"{out}/checkpoint").foreachBatch(write))
-    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
-
+        spark, batch = batch.sparkSession, batch.persist()
+        try:
+            (batch.where("reason IS NOT NULL").select(*KEY, "arrived_at", "msg_value", "reason")
+             .write.mode("overwrite").parquet(f"{out}/rejects/batch_id={batch_id}"))
+            new = batch.where("reason IS NULL").select("passenger_id", "geo_hash", F.unix_seconds("dropoff_time").alias("at"))
+            old = around(read_changes(spark, f"{out}/positions", POSITIONS, last=batch_id - 1), new, gap)
+            both = new.withColumn("new", F.lit(True)).unionByName(old.withColumn("new", F.lit(False)))
+            add_changes(meetings(both, spark.read.parquet(links), spark.read.parquet(popular), gap), f"{out}/meetings", batch_id, MEETING_CHANGES, merged_meetings)
+            add_changes(new, f"{out}/positions", batch_id, POSITIONS, by_time)
+        finally:
+            batch.unpersist()
 
-def start_position_rejects(log: DataFrame, out: str, delay: str | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Set aside the messages that cannot be part of a meeting, each once, with its reason."""
-    rejected = positions(log, delay).where("reason IS NOT NULL").select(*KEY, "arrived_at", "msg_value", "reason")
-    writer = (rejected.writeStream.format("parquet").option("path", f"{out}/rejects")
-              .option("checkpointLocation", f"{out}/rejects_checkpoint"))
+    writer = positions(log, delay).writeStream.option("checkpointLocation", f"{out}/checkpoint").foreachBatch(write)
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
 
