@@ -73,7 +73,18 @@ def network_spend_from_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def network_spend(daily: DataFrame, edges: DataFrame) -> DataFrame:
-    return network_spend_from_pairs(friend_pairs(expand_spend_to_edges(daily, edges), daily, edges))
+    """Own and friends' spend of each day on which a passenger and a friend of theirs spent.
+
+    An edge takes the list of its passenger's days to the friend, so it is one row there,
+    not one for each day. What the friend spent on these days is summed up before it moves on.
+    """
+    days = daily.groupBy("passenger_id").agg(F.collect_list("date").alias("days"))
+    dated = skew.join_split(edges.select(F.col("self_id").alias("passenger_id"), "friend_id"), days, "passenger_id", spread_by="friend_id")
+    friend_daily = daily.select("date", F.col("passenger_id").alias("friend_id"), F.col("sum_total_amount").alias("friend_amount"))
+    friends = (skew.join_split(dated, friend_daily, "friend_id", "passenger_id", counted=edges).where(F.array_contains("days", F.col("date")))
+               .groupBy("date", "passenger_id").agg(F.sum("friend_amount").cast(TOTALS).alias("friend_spend")))
+    return (daily.join(friends, ["date", "passenger_id"])
+            .select("date", "passenger_id", F.col("sum_total_amount").cast(TOTALS).alias("self_spend"), "friend_spend"))
 
 
 def period_network_spend(network: DataFrame, first, last) -> DataFrame:
