@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import duck_for, scale_folder
 from tripgraph.operators.value import network_values
@@ -47,3 +48,17 @@ def test_values_of_a_ring_a_star_and_nobody(spark):
     got = {r.passenger_id: r.value for r in network_values(valid, edges).collect()}
     assert got == pytest.approx(solved(dict(trips), set(ring)), rel=1e-5)
     assert network_values(valid.limit(0), edges).count() == 0
+
+
+def test_the_graph_is_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(friend):
+        read.add(1)
+        return friend
+
+    edges = spark.createDataFrame([(1, 2), (3, 2), (4, 2)], "self_id bigint, friend_id bigint").select("self_id", counted.asNondeterministic()("friend_id").alias("friend_id"))
+    valid = spark.createDataFrame([(1, 5)], "passenger_id bigint, total_amount int").selectExpr("passenger_id", "CAST(total_amount AS DECIMAL(12,2)) AS total_amount")
+    assert network_values(valid, edges).count() == 1
+    assert read.value == 3

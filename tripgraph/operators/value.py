@@ -7,7 +7,7 @@ their share of all spend. The values that a step leaves as they are (its fixed
 point) are reached by repeating it: errors sum to zero and shrink at least by
 HANDED in each step, in a well-knit graph much faster.
 
-The state of a step is one row for each id, written to the shared checkpoint folder.
+The state of a step is one row for each id, written as a table to the shared folder; a step is thus computed once.
 An id whom very many have as a friend is split over many tasks.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tripgraph.functions.money import TOTALS
 from tripgraph.operators import skew
+from tripgraph.sources.tables import written
 
 HANDED = 0.85
 
@@ -29,17 +30,17 @@ def network_values(valid: DataFrame, edges: DataFrame, error: float = 1e-6) -> D
     leaves an error of a few times that. Duplicate edges and self-loops change nothing.
     """
     spend = valid.groupBy("passenger_id").agg(F.sum("total_amount").cast(TOTALS).alias("spend"))
-    friends = edges.where("self_id != friend_id").distinct().checkpoint()
+    friends = written(edges.where("self_id != friend_id").distinct(), "friends")
     popularity = friends.groupBy("friend_id").agg(F.count(F.lit(1)).alias("followers"))
     ids = friends.select(F.explode(F.array("self_id", "friend_id")).alias("id")).distinct()
-    state = (ids.join(spend.withColumnRenamed("passenger_id", "id"), "id", "full")
-             .join(popularity.withColumnRenamed("friend_id", "id"), "id", "left").checkpoint())
+    state = written(ids.join(spend.withColumnRenamed("passenger_id", "id"), "id", "full")
+                    .join(popularity.withColumnRenamed("friend_id", "id"), "id", "left"), "values")
     total = state.agg(F.sum("spend").cast("double")).first()[0]
     if not total:
         return spend.withColumn("value", F.lit(0.0))
     share = F.coalesce(F.col("spend").cast("double"), F.lit(0.0)) / total
-    state = state.select("id", "spend", "followers", share.alias("share"), share.alias("value")).checkpoint()
-    popular = skew.frequent_keys(friends, "friend_id").checkpoint()
+    state = state.select("id", "spend", "followers", share.alias("share"), share.alias("value"))
+    popular = written(skew.frequent_keys(friends, "friend_id"), "popular")
     unheld = F.sum(F.when(F.col("followers").isNull(), F.col("value")).otherwise(0.0))
     back, change = state.agg(unheld).first()[0], 1.0
     while change > error:
@@ -47,8 +48,8 @@ def network_values(valid: DataFrame, edges: DataFrame, error: float = 1e-6) -> D
                                   "friend_id", "self_id", frequent=popular)
                   .groupBy(F.col("self_id").alias("id")).agg(F.sum("part").alias("received")))
         value = (1 - HANDED + HANDED * back) * F.col("share") + HANDED * F.coalesce("received", F.lit(0.0))
-        state = (state.withColumnRenamed("value", "before").join(handed, "id", "left")
-                 .select("id", "spend", "followers", "share", value.alias("value"), "before").checkpoint())
+        state = written(state.withColumnRenamed("value", "before").join(handed, "id", "left")
+                        .select("id", "spend", "followers", "share", value.alias("value"), "before"), "values")
         change, back = state.agg(F.max(F.when(F.col("value") > 0, F.abs(F.col("value") - F.col("before")) / F.col("value")).otherwise(0.0)), unheld).first()
         state = state.drop("before")
     return state.where(F.col("spend").isNotNull()).select(F.col("id").alias("passenger_id"), "spend", "value")
