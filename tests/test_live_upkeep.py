@@ -9,6 +9,7 @@ import threading
 from pyspark.sql import functions as F
 
 from tripgraph.plans import live as live_plans
+from tripgraph.plans import streams
 from tripgraph.session import local_path, work_dir
 from tripgraph.streaming import cohorts, live
 from tripgraph.streaming.sources import log_stream
@@ -78,3 +79,22 @@ def test_cohort_changes_at_midnight_and_survives_restarts(spark):
                    ("2025-05-04 10:00:10", 1, "2025-05-02", "2025-05-03 00:00:00"), ("2025-05-05 00:00:10", 1, "2025-05-04", "2025-05-05 00:00:00")}
     assert asked == [(None, dt.date(2025, 5, 2)), (dt.date(2025, 5, 2), dt.date(2025, 5, 3)), (dt.date(2025, 5, 3), dt.date(2025, 5, 5))]
     assert sorted(r.members for r in cohorts.read_switches(spark, out).collect()) == [1, 1, 1]
+
+
+def test_daily_spend_is_computed_once_for_all_midnights(spark):
+    out, computed = work_dir(spark, "test_refresh_once"), spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(passenger):
+        computed.add(1)
+        return passenger
+
+    spent = [(dt.date(2025, 5, day), passenger, 10 * passenger) for day in (1, 2, 3) for passenger in (1, 2)]
+    daily = spark.createDataFrame(spent, "date date, id bigint, amount int").select(
+        "date", counted("id").alias("passenger_id"), F.col("amount").cast("decimal(38,2)").alias("sum_total_amount"))
+    edges = spark.createDataFrame([(1, 2), (2, 1)], "self_id bigint, friend_id bigint")
+    for day in (2, 3, 4):
+        log = messages(spark, [(day, f"2025-05-0{day} 10:00:00", 1, "dr5rsq")], f"{out}/log")
+    got = streams.refreshed_cell_counts(log, daily, edges, f"{out}/cells", n=1).collect()
+    assert sorted((str(r.cohort_date), r["count"]) for r in got) == [("2025-05-01", 1), ("2025-05-02", 1), ("2025-05-03", 1)]
+    assert computed.value == len(spent)

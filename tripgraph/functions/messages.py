@@ -92,28 +92,30 @@ def decode(value: Column) -> Column:
     return decode_parsed(parse_value(value))
 
 
-def decode_parsed(v: Column, decoded: Column | None = None) -> Column:
+def decode_parsed(v: Column, decoded: Column | None = None, only: tuple[str, ...] | None = None) -> Column:
     """struct of a parsed message: decoded flag, typed fields, parsed time and usability.
 
     Fields: ``decoded``, ``dropoff_time_text``, ``dropoff_time``, ``fare``,
     ``dropoff_lon``, ``dropoff_lat``, ``passenger_id``, ``geo_hash``, ``usable``
     (decodes, has a JSON-integer passenger and a valid cell). ``decoded`` may be
-    passed in when the caller has already computed :func:`is_object`.
+    passed in when the caller has already computed :func:`is_object`. ``only``
+    names the fields to keep; the others are not computed.
     """
     decoded = is_object(v) if decoded is None else decoded
     # the declared message schema: field names, and types that fix the JSON kind each field must have
     fields = {f.name: F.when(decoded, typed_field(v, f)) for f in MESSAGE.fields}
-    return F.struct(
-        decoded.alias("decoded"),
-        fields["dropoff_time"].alias("dropoff_time_text"),
-        parse_message_time(fields["dropoff_time"]).alias("dropoff_time"),
-        fields["fare"].alias("fare"),
-        fields["dropoff_lon"].alias("dropoff_lon"),
-        fields["dropoff_lat"].alias("dropoff_lat"),
-        fields["passenger_id"].alias("passenger_id"),
-        fields["geo_hash"].alias("geo_hash"),
-        (decoded & fields["passenger_id"].isNotNull() & geohash.is_valid(fields["geo_hash"])).alias("usable"),
-    )
+    columns = {
+        "decoded": decoded,
+        "dropoff_time_text": fields["dropoff_time"],
+        "dropoff_time": parse_message_time(fields["dropoff_time"]),
+        "fare": fields["fare"],
+        "dropoff_lon": fields["dropoff_lon"],
+        "dropoff_lat": fields["dropoff_lat"],
+        "passenger_id": fields["passenger_id"],
+        "geo_hash": fields["geo_hash"],
+        "usable": decoded & fields["passenger_id"].isNotNull() & geohash.is_valid(fields["geo_hash"]),
+    }
+    return F.struct(*(c.alias(name) for name, c in columns.items() if only is None or name in only))
 
 
 def reject_reason(value: Column, parsed: Column | None = None) -> Column:
@@ -128,17 +130,18 @@ def reject_reason(value: Column, parsed: Column | None = None) -> Column:
             .when(~geohash.is_valid(text_field(v, "geo_hash")), "bad_geo_hash"))
 
 
-def with_decoded(df: DataFrame, value: str = "msg_value", out: str = "m") -> DataFrame:
-    """Add struct column ``out`` decoding text column ``value``.
+def with_decoded(df: DataFrame, value: str = "msg_value", out: str = "m", only: tuple[str, ...] | None = None) -> DataFrame:
+    """Add struct column ``out`` decoding text column ``value``, with all fields or ``only`` some.
 
     The text is parsed once, in its own projection, and the struct is produced
     by a generator over it (``explode`` of a one-element array). Filters on the
     struct's fields therefore stay above the generator: pushed below it, they
     would inline the parse into the filter and parse every text once per field.
+    For the same reason, fields that nobody reads are computed unless left out here.
     """
     parsed, is_obj = f"_{out}_parsed", f"_{out}_object"
     staged = df.withColumn(parsed, parse_value(F.col(value))).withColumn(is_obj, is_object(F.col(parsed)))
-    struct = decode_parsed(F.col(parsed), F.col(is_obj))
+    struct = decode_parsed(F.col(parsed), F.col(is_obj), only)
     return staged.select(*df.columns, F.explode(F.array(struct)).alias(out))
 
 

@@ -32,11 +32,11 @@ def trip_event_decode(log: DataFrame) -> DataFrame:
                     *[F.col(f"m.{f}").alias(f) for f in MESSAGE_FIELDS], F.col("m.usable").alias("usable"))
 
 
-def usable_events(log: DataFrame) -> DataFrame:
-    """Deliveries the live job can count: (src_partition, src_offset, arrived_at, passenger_id, geo_hash, dropoff_time)."""
-    d = decoded_events(log.select("src_partition", "src_offset", "arrived_at", "msg_value"))
-    return d.where("m.usable").select("src_partition", "src_offset", "arrived_at",
-                                      "m.passenger_id", "m.geo_hash", "m.dropoff_time")
+def usable_events(log: DataFrame, fields: tuple[str, ...] = ("passenger_id", "geo_hash", "dropoff_time")) -> DataFrame:
+    """Deliveries the live job can count: (src_partition, src_offset, arrived_at) and ``fields`` of the message."""
+    d = messages.with_decoded(log.select("src_partition", "src_offset", "arrived_at", "msg_value"), only=("passenger_id", "geo_hash", *fields))
+    # what makes a message usable, of the fields as decoded: the flag would decode both once more
+    return d.where(F.col("m.passenger_id").isNotNull() & geohash.is_valid(F.col("m.geo_hash"))).select("src_partition", "src_offset", "arrived_at", *(f"m.{f}" for f in fields))
 
 
 def trip_event_rejects_by_reason(log: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from tripgraph.functions.times import format_message_time, parse_trip_time
 from tripgraph.operators import network as net
 from tripgraph.plans import spend
 from tripgraph.session import use_utc, work_dir
-from tripgraph.sources.tables import fleet_trips
+from tripgraph.sources.tables import fleet_trips, written
 from tripgraph.streaming import cohorts, dedup, live, network
 from tripgraph.streaming.sources import table_stream
 
@@ -75,7 +75,12 @@ def retained_live_cells(log: DataFrame, cohort: DataFrame, as_of: str, out: str)
 
 
 def refreshed_cell_counts(log: DataFrame, daily: DataFrame, edges: DataFrame, out: str, n: int = 1000) -> DataFrame:
-    """Drop-offs per window and cell of a log stream, counted for the cohort that each midnight's ranking puts in force."""
+    """Drop-offs per window and cell of a log stream, counted for the cohort that each midnight's ranking puts in force.
+
+    Every batch that passes midnight ranks the days that have ended, so what it ranks them by is written once.
+    """
+    daily, edges = written(daily, "daily_spend"), written(edges, "edges")
+
     def network_spend(after: dt.date | None, before: dt.date) -> DataFrame:
         later = F.lit(True) if after is None else F.col("date") >= F.lit(after)
         return net.network_spend(daily.where(later & (F.col("date") < F.lit(before))), edges)

@@ -71,7 +71,7 @@ def start_refreshed_cells(log: DataFrame, network_spend: Callable[[dt.date | Non
         finally:
             batch.unpersist()
 
-    writer = (ev.usable_events(log).select("arrived_at", "passenger_id", "geo_hash").writeStream
+    writer = (ev.usable_events(log, ("passenger_id", "geo_hash")).select("arrived_at", "passenger_id", "geo_hash").writeStream
               .option("checkpointLocation", f"{out}/checkpoint").foreachBatch(write))
     return writer.trigger(**(trigger or {"processingTime": length})).start()
 
