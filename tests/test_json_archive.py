@@ -72,3 +72,14 @@ def test_chunks_are_whole_arrays_in_order(spark, tiny_splits):
         [name] = [n for n in os.listdir(folder) if n.startswith("part")]
         with open(f"{folder}/{name}") as file:
             assert [r["src_line"] for r in json.load(file)] == list(range(10))[4 * chunk:4 * chunk + 4]
+
+
+def test_a_chunk_is_joined_from_pieces_in_order(spark, monkeypatch):
+    monkeypatch.setattr(files, "PIECE_SIZE", 3)
+    out = write(spark, json.dumps([{"src_file": "f", "src_line": k, "vendor": "v\n"} for k in range(100)]))
+    for size in (70, 50):  # the second time replaces the first one's files
+        files.split_record_archive(spark, f"{out}/archive.json", size, f"{out}/split")
+        for chunk in range(2):
+            [name] = [n for n in os.listdir(f"{local_path(out)}/split/chunks/chunk={chunk}") if n.startswith("part")]
+            with open(f"{local_path(out)}/split/chunks/chunk={chunk}/{name}") as file:
+                assert [r["src_line"] for r in json.load(file)] == list(range(100))[size * chunk:size * (chunk + 1)]

@@ -23,6 +23,8 @@ from tripgraph.sources.tables import fleet_trips, read_table, union_all
 
 # Default number of records per JSON array chunk file.
 DEFAULT_CHUNK_SIZE = 80_000_000
+# Records of a chunk that one task puts in order and writes.
+PIECE_SIZE = 100_000
 # Objects per exported JSON array file.
 DEFAULT_ARRAY_FILE_SIZE = 1000
 
@@ -141,15 +143,21 @@ def split_json_arrays(files: DataFrame, chunk_size: int) -> DataFrame:
 
 
 def write_chunks(chunks: DataFrame, path: str, chunk_size: int) -> None:
-    """One JSON array file per chunk, in ordinal order, in folders ``chunk=0, 1, ...``."""
+    """One JSON array file per chunk, in ordinal order, in folders ``chunk=0, 1, ...``.
+
+    A chunk may hold more than one task can put in order, so it is written in pieces, which are then joined to its file.
+    """
     total = chunks.agg(F.max("ordinal")).first()[0]
     text = F.to_json(F.struct(*[F.col(c) for c in chunks.columns if c not in ("chunk", "ordinal")]), {"ignoreNullFields": "false"})
     first = F.col("ordinal") % chunk_size == 0
     last = (F.col("ordinal") % chunk_size == chunk_size - 1) | (F.col("ordinal") == F.lit(total))
     line = F.concat(F.when(first, "[").otherwise(""), text, F.when(last, "]").otherwise(","))
-    (chunks.repartition("chunk").sortWithinPartitions("chunk", "ordinal")
-     .select("chunk", line.alias("value"))
-     .write.mode("overwrite").partitionBy("chunk").text(path))
+    pieces = work_dir(chunks.sparkSession, "chunk_pieces")
+    (chunks.select("chunk", F.floor(F.col("ordinal") / PIECE_SIZE).alias("piece"), "ordinal", line.alias("value"))
+     .repartition("chunk", "piece").sortWithinPartitions("chunk", "piece", "ordinal").select("chunk", "piece", "value")
+     .write.partitionBy("chunk", "piece").text(pieces))
+    chunks.select("chunk", F.lit("").alias("value")).limit(0).write.mode("overwrite").partitionBy("chunk").text(path)
+    sinks.join_pieces(chunks.sparkSession, pieces, path)
 
 
 def trip_json_array_split(spark: SparkSession, folder: str, chunk_size: int = DEFAULT_CHUNK_SIZE,

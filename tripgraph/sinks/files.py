@@ -109,3 +109,25 @@ def read_json_arrays(spark: SparkSession, path: str, schema: T.StructType) -> Da
     """Records of files that each hold one JSON array (one file is one split)."""
     return (spark.read.schema(schema).option("multiLine", "true").option("timestampFormat", TIME_FORMAT)
             .json(path).select(*schema.fieldNames()))
+
+
+def join_pieces(spark: SparkSession, pieces: str, path: str) -> None:
+    """One file below ``path`` for each folder of ``pieces``, from its folders ``piece=0, 1, ...`` in order.
+
+    The bytes are copied through a small buffer. ``pieces`` is a folder of the caller's own; what has been copied is deleted.
+    """
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop, spark.sparkContext._jsc.hadoopConfiguration()
+    source, target = (hadoop.fs.Path(folder).getFileSystem(conf) for folder in (pieces, path))
+
+    def found(pattern: str) -> list:
+        return [status.getPath() for status in source.globStatus(hadoop.fs.Path(pattern)) or []]
+
+    for folder in found(f"{pieces}/*=*"):
+        out = target.create(hadoop.fs.Path(f"{path}/{folder.getName()}/part-00000.txt"))
+        for piece in sorted(found(f"{folder.toString()}/piece=*"), key=lambda p: int(p.getName().removeprefix("piece="))):
+            for part in sorted(p.toString() for p in found(f"{piece.toString()}/part-*")):
+                read = source.open(hadoop.fs.Path(part))
+                hadoop.io.IOUtils.copyBytes(read, out, conf, False)
+                read.close()
+            source.delete(piece, True)
+        out.close()
