@@ -185,6 +185,12 @@ def test_mix_is_shuffled_within_its_shards(spark, monkeypatch):
     assert changes > len(sources) / 5, (changes, len(sources))
 
 
+def test_mix_moves_each_text_once(spark):
+    plan = mixing.mixed_documents(documents(spark, "sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    above = plan.split("Union")[0]  # below, only the bucket sums are joined
+    assert above.count("Exchange") == 1 and "Join" not in above and "Exchange" not in plan.split("Union")[1].split("Scan")[0], plan
+
+
 def test_each_source_and_round_has_its_own_permutation():
     for size in (1, 2, 5, 64, 1000):
         orders = [mixing.permuted(np.arange(size), np.full(size, size), np.full(size, key)).tolist() for key in range(4)]

@@ -1,20 +1,22 @@
 """Mixing sources to target weights.
 
 Each source's documents, one after another, form a line of words that is packed
-into blocks of BLOCK words. A source's target says how many of its blocks the
-mix takes. These slots are dealt to output shards at random, so the numbers of
-slots that a shard holds of the sources are multinomial. Each source has its own
-pseudorandom permutation of its blocks for each time round, which tells every
-block the slots it fills; texts thus go straight to their shards.
+into blocks of BLOCK words. A source's target says how many slots of the mix its
+blocks fill. Each source has its own pseudorandom permutation of its blocks for
+each time round, which tells every block the slots it fills.
 No block is taken more than ``MOST`` times, so no document is either.
 
 Places in a line come from two levels of sums: documents fall into buckets by a
 hash, buckets are summed before they are ordered, and each bucket is ordered on
 its own. A source with a third of all rows is thus spread over many tasks.
+An output shard is a range of buckets of all sources, so documents are dealt to
+shards at random. The move that brings a document to its bucket is then the only
+one that its text makes: blocks are cut, repeated and shuffled in their shard.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from functools import lru_cache
 
@@ -113,34 +115,36 @@ def targets(sizes: DataFrame) -> DataFrame:
 
 
 def placed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of ``docs`` (doc_id, text, source) with ``size``, ``line`` and ``start``, and the targets.
+    """The rows of ``docs`` (doc_id, text, source) with their places in their sources' lines, and the targets.
 
-    Returns ((row, size, line, start, blocks, slots, shards), (source, source_size, line, target)); the
-    last three of a row are the numbers of its source's blocks and slots, and of all shards.
+    Returns ((row, doc_id, size, line, start, blocks, slots, shard), (source, source_size, line, target)); ``blocks``
+    and ``slots`` are the numbers of those of the row's source. A shard's rows are in one partition.
     """
-    # a key that is never null, so that the join below finds the rows where the window has put them
-    key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("key")
-    sized = docs.select(F.struct("*").alias("row"), F.col("source"), key, F.col("doc_id"), word_count("text").alias("size"),
+    sized = docs.select(F.struct("*").alias("row"), "source", "doc_id", word_count("text").alias("size"),
                         F.xxhash64("text").alias("tie")).withColumn("bucket", F.pmod(F.xxhash64("doc_id", "tie"), F.lit(BUCKETS)).cast("int"))
-    buckets = stored(sized.groupBy("key", "source", "bucket").agg(F.sum("size").alias("words")), "buckets")
+    buckets = stored(sized.groupBy("source", "bucket").agg(F.sum("size").alias("words")), "buckets")
     goals = stored(targets(buckets.groupBy("source").agg(F.sum("words").alias("source_size"))), "targets")
+    dealt = slots(goals)
+    shards = min(BUCKETS, max(1, math.ceil((dealt.agg(F.sum("slots")).first()[0] or 0) / SHARD_BLOCKS)))
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (buckets.withColumn("offset", F.coalesce(F.sum("words").over(before), F.lit(0)))
-               .join(slots(goals).withColumnRenamed("source", "named"), F.col("source").eqNullSafe(F.col("named")))
-               .select("key", "bucket", "line", "offset", "blocks", "slots", "shards"))
-    running = (Window.partitionBy("key", "bucket").orderBy("doc_id", "tie").rowsBetween(Window.unboundedPreceding, -1))
-    rows = (sized.withColumn("inside", F.coalesce(F.sum("size").over(running), F.lit(0)))
-            .join(offsets, ["key", "bucket"])
-            .select("row", "size", "line", (F.col("offset") + F.col("inside")).alias("start"), "blocks", "slots", "shards"))
+    # each bucket of a source begins with a row that is as long as all buckets before it; joining these would move the texts again
+    heads = (buckets.withColumn("size", F.coalesce(F.sum("words").over(before), F.lit(0)))
+             .join(dealt.withColumnRenamed("source", "named"), F.col("source").eqNullSafe(F.col("named")))
+             .select("source", "bucket", "size", F.struct("line", "blocks", "slots").alias("head")))
+    lines = Window.partitionBy("shard", "source", "bucket").orderBy("is_doc", "doc_id", "tie")
+    rows = (sized.unionByName(heads, allowMissingColumns=True).withColumn("is_doc", F.col("head").isNull())
+            .withColumn("shard", F.floor(F.col("bucket") * shards / BUCKETS)).repartition("shard")
+            .withColumn("start", F.sum("size").over(lines.rowsBetween(Window.unboundedPreceding, -1)))
+            .withColumn("known", F.first("head", ignorenulls=True).over(lines.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .where("is_doc").select("row", "doc_id", "size", "known.line", "start", "known.blocks", "known.slots", "shard"))
     return rows, goals
 
 
 def slots(goals: DataFrame) -> DataFrame:
-    """(source, line, blocks, slots, shards): how many blocks a source has and the mix takes of it, and the number of all shards."""
+    """(source, line, blocks, slots): how many blocks a source has and the mix takes of it."""
     blocks = F.ceil(F.col("source_size") / BLOCK)
     taken = F.when(F.col("source_size") > 0, F.least(F.round(F.col("target") / F.col("source_size") * blocks).cast("bigint"), blocks * MOST)).otherwise(0)
-    return (goals.select("source", "line", blocks.alias("blocks"), taken.alias("slots"))
-            .withColumn("shards", F.greatest(F.lit(1), F.ceil(F.sum("slots").over(Window.partitionBy()) / SHARD_BLOCKS))))
+    return goals.select("source", "line", blocks.alias("blocks"), taken.alias("slots"))
 
 
 def mixed_parts(rows: DataFrame) -> DataFrame:
@@ -149,12 +153,11 @@ def mixed_parts(rows: DataFrame) -> DataFrame:
     A shard's rows follow each other in one partition, its blocks in random order.
     """
     parts = (rows.where("size > 0")
-             .select(F.col("row").dropFields("text").alias("row"), "line", "start", "blocks", "slots", "shards", F.floor(F.col("start") / BLOCK).alias("first"),
+             .select(F.col("row").dropFields("text").alias("row"), "line", "start", "blocks", "slots", "shard", F.floor(F.col("start") / BLOCK).alias("first"),
                      F.posexplode(cut_texts("row.text", "start")).alias("nth", "part"))
              .withColumn("block", F.col("first") + F.col("nth")))
     return (parts.withColumn("slot", F.explode(filled_slots("line", "block", "blocks", "slots")))
-            .select("row", "line", "start", "part", "slot", F.pmod(F.xxhash64("line", "slot"), "shards").alias("shard"))
-            .repartition("shard").sortWithinPartitions("shard", F.xxhash64("slot", "line"), "line", "slot", "start")
+            .sortWithinPartitions("shard", F.xxhash64("slot", "line"), "line", "slot", "start")
             .select("row", "line", "start", "part"))
 
 
@@ -174,7 +177,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     rows, goals = placed(read_table(spark, folder, "documents").select("doc_id", "text", "source"))
     mix = stored(mixed_parts(rows).select("row.doc_id", F.col("part").alias("text"), "row.source", "line", "start"), "mix")
     taken = mix.groupBy("line", "start").agg(F.sum(word_count("text")).alias("taken"))
-    rows = stored(rows.select("row.doc_id", "size", "line", "start"), "places")
+    rows = stored(rows.select("doc_id", "size", "line", "start"), "places")
     known = goals.select("line", "source_size", "target")
     empty = rows.where("size = 0").withColumn("taken", F.lit(0).cast("bigint"))
     full = rows.where("size > 0").join(taken, ["line", "start"], "left").select(rows.columns + [F.coalesce("taken", F.lit(0)).alias("taken")])
