@@ -87,6 +87,18 @@ def test_frequent_words_stay_known(model, monkeypatch):
     assert computed.count("▁often") == 1 and len(own) + len(own.older) <= 20
 
 
+def test_signs_after_accented_words_make_no_new_words(model):
+    own = pieces.Vocabulary(model)
+    assert own.words.findall("▁élève,▁élève.") == ["▁élève", ",", "▁élève", "."]
+
+
+def test_words_that_occur_once_push_out_none_that_occur_often(model, monkeypatch):
+    monkeypatch.setattr(pieces, "MAX_KEPT", 10)
+    own = pieces.Vocabulary(model)
+    own.encode("often often" + "".join(f" {a}{b}" for a in "abcdefgh" for b in "klmnopqr"))
+    assert "▁often" in own
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert pieces.encoded_documents(docs).collect() == []

@@ -36,7 +36,7 @@ from tripgraph.llm.words import keep_only
 from tripgraph.sources.tables import read_table
 
 MARK = "▁"
-LETTERS = "A-Za-z"
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 Ends = tuple[tuple[str, float], ...]
 BYTE_PAIR = 2
 NORMAL, BYTE = 1, 6
@@ -61,8 +61,9 @@ def words_of(pieces: Iterable[str]) -> re.Pattern:
 class Vocabulary(dict):
     """word -> its piece ids as bytes of 32-bit integers; computed at first use.
 
-    At MAX_KEPT words, they become the older ones, which stay until the next
-    time; those that occur again meanwhile are taken over, so frequent words last.
+    A word is first among the older ones, and is taken over when it occurs again,
+    so the many that occur once push out no frequent word. At MAX_KEPT words,
+    those taken over become the older ones.
     """
 
     def __init__(self, model: bytes):
@@ -143,6 +144,17 @@ class Vocabulary(dict):
             else:
                 right, right_until = next(rights)
 
+    def longest(self, word: str) -> list[int] | None:
+        """The longest pieces one after another, if merging yields them; no other segmentation needs a look then."""
+        out, at, before, known = [], 0, -1, self.pairs
+        for end, (piece, length) in self.automaton.iter_long(word):
+            fits = end + 1 - length == at and known.get(before << 32 | piece)
+            if not fits and (fits is False or not self.fits(before, piece)):
+                return None
+            out.append(piece)
+            at, before = end + 1, piece
+        return out if at == len(word) else None
+
     def last_by_merging(self, word: str) -> list[int]:
         """For each position, the last piece of what stands before it; -1 stands for a character that no piece has."""
         last, known = [-1] * (len(word) + 1), self.pairs
@@ -168,6 +180,8 @@ class Vocabulary(dict):
 
     def segmented(self, word: str) -> list[int]:
         """Piece ids of a word; -1 stands for a character that no piece has."""
+        if self.by_merging and (found := self.longest(word)) is not None:
+            return found
         last, at, out = self.last_by_merging(word) if self.by_merging else self.last_by_score(word), len(word), []
         while at:
             out.append(last[at])
@@ -175,7 +189,12 @@ class Vocabulary(dict):
         return out[::-1]
 
     def __missing__(self, word: str) -> bytes:
-        value = self.older.get(word) or self.ids_of(word)
+        value = self.older.pop(word, None)
+        if value is None:
+            if len(self.older) >= MAX_KEPT:
+                self.older.clear()
+            value = self.older[word] = self.ids_of(word)
+            return value
         if len(self) >= MAX_KEPT:
             self.older = dict(self)
             self.clear()
