@@ -191,6 +191,11 @@ def test_mix_moves_each_text_once(spark):
     assert above.count("Exchange") == 1 and "Join" not in above and "Exchange" not in plan.split("Union")[1].split("Scan")[0], plan
 
 
+def test_mix_is_cut_and_dealt_by_one_python_process_a_task(spark):
+    plan = mixing.mixed_documents(documents(spark, "sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Exchange")[0].count("ArrowEvalPython") == 1, plan
+
+
 def test_each_source_and_round_has_its_own_permutation():
     for size in (1, 2, 5, 64, 1000):
         orders = [mixing.permuted(np.arange(size), np.full(size, size), np.full(size, key)).tolist() for key in range(4)]

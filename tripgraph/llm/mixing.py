@@ -19,12 +19,13 @@ from __future__ import annotations
 import math
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from tripgraph.llm.words import stored
 from tripgraph.sources.tables import read_table
@@ -56,11 +57,6 @@ def cut(text: str, start: int) -> list[str]:
     return out
 
 
-@F.arrow_udf(ArrayType(StringType()))
-def cut_texts(texts: pa.Array, starts: pa.Array) -> pa.Array:
-    return pa.array([cut(t or "", s) for t, s in zip(texts.to_pylist(), starts.to_pylist(), strict=True)], pa.list_(pa.string()))
-
-
 def _scrambled(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -82,13 +78,32 @@ def permuted(places: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndar
     return out.astype(np.int64)
 
 
-@F.arrow_udf(ArrayType(LongType()))
-def filled_slots(line: pa.Array, block: pa.Array, blocks: pa.Array, slots: pa.Array) -> pa.Array:
-    """The numbers of the source's slots that a block fills, at most one for each time round."""
-    line, block, blocks, slots = (c.to_numpy(zero_copy_only=False) for c in (line, block, blocks, slots))
+def filled_slots(line: np.ndarray, block: np.ndarray, blocks: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the source's slots that each block fills, at most one for each time round: how many, and all in order."""
     rounds = np.stack([k * blocks + permuted(block, blocks, line * MOST + k) for k in range(MOST)], 1)
     taken = rounds < slots[:, None]
-    return pa.ListArray.from_arrays(np.concatenate([[0], taken.sum(1).cumsum()]).astype(np.int32), rounds[taken])
+    return taken.sum(1), rounds[taken]
+
+
+@F.arrow_udf(ArrayType(StructType([StructField("part", StringType()), StructField("slots", ArrayType(LongType()))])))
+def dealt_parts(texts: pa.Array, start: pa.Array, line: pa.Array, blocks: pa.Array, slots: pa.Array) -> pa.Array:
+    """Each text's parts in the blocks of its source's line, with the slots that these blocks fill.
+
+    One function does both, since a task keeps a Python process, with all its memory, for each function that waits for another's rows.
+    """
+    start, line, blocks, slots = (c.to_numpy(zero_copy_only=False) for c in (start, line, blocks, slots))
+    parts = [cut(t or "", s) for t, s in zip(texts.to_pylist(), start.tolist(), strict=True)]
+    counts = np.array([len(p) for p in parts], np.int64)
+    ends = _ends(counts)
+    nth = np.arange(ends[-1]) - np.repeat(ends[:-1], counts)
+    filled, numbers = filled_slots(np.repeat(line, counts), np.repeat(start // BLOCK, counts) + nth, np.repeat(blocks, counts), np.repeat(slots, counts))
+    dealt = pa.StructArray.from_arrays([pa.array(chain.from_iterable(parts), pa.string()), pa.ListArray.from_arrays(_ends(filled), numbers)],
+                                       names=["part", "slots"])
+    return pa.ListArray.from_arrays(ends, dealt)
+
+
+def _ends(counts: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], counts.cumsum()]).astype(np.int32)
 
 
 def targets(sizes: DataFrame) -> DataFrame:
@@ -152,11 +167,9 @@ def mixed_parts(rows: DataFrame) -> DataFrame:
 
     A shard's rows follow each other in one partition, its blocks in random order.
     """
-    parts = (rows.where("size > 0")
-             .select(F.col("row").dropFields("text").alias("row"), "line", "start", "blocks", "slots", "shard", F.floor(F.col("start") / BLOCK).alias("first"),
-                     F.posexplode(cut_texts("row.text", "start")).alias("nth", "part"))
-             .withColumn("block", F.col("first") + F.col("nth")))
-    return (parts.withColumn("slot", F.explode(filled_slots("line", "block", "blocks", "slots")))
+    parts = rows.where("size > 0").select(F.col("row").dropFields("text").alias("row"), "line", "start", "shard",
+                                          F.inline(dealt_parts("row.text", "start", "line", "blocks", "slots")))
+    return (parts.withColumn("slot", F.explode("slots"))
             .sortWithinPartitions("shard", F.xxhash64("slot", "line"), "line", "slot", "start")
             .select("row", "line", "start", "part"))
 
