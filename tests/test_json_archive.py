@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from tripgraph.plans import files
 from tripgraph.session import local_path, work_dir
+from tripgraph.sources import json_archive
 from tripgraph.sources.json_archive import load_archive
 
 SCHEMA = T.StructType([T.StructField("n", T.LongType()), T.StructField("t", T.StringType())])
@@ -83,3 +84,16 @@ def test_a_chunk_is_joined_from_pieces_in_order(spark, monkeypatch):
             [name] = [n for n in os.listdir(f"{local_path(out)}/split/chunks/chunk={chunk}") if n.startswith("part")]
             with open(f"{local_path(out)}/split/chunks/chunk={chunk}/{name}") as file:
                 assert [r["src_line"] for r in json.load(file)] == list(range(100))[size * chunk:size * (chunk + 1)]
+
+
+def test_the_file_is_read_twice_whatever_crosses_its_splits(spark, tiny_splits, monkeypatch):
+    read, read_pieces = spark.sparkContext.accumulator(0), json_archive.read_pieces
+
+    def counting(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(json_archive, "read_pieces", lambda *at: (pieces := read_pieces(*at)).mapInArrow(counting, pieces.schema))
+    assert load(spark, json.dumps([{"n": k, "t": "x" * k} for k in range(200)])) == [(k, k, "x" * k) for k in range(200)]
+    assert read.value == 2 * 201  # once to find where each split starts, once to cut the records

@@ -3,7 +3,7 @@ trip exports in three formats, and the typed catalog tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -142,15 +142,16 @@ def split_json_arrays(files: DataFrame, chunk_size: int) -> DataFrame:
                           ordinal.alias("ordinal"), *RAW_TRIP.fieldNames())
 
 
-def write_chunks(chunks: DataFrame, path: str, chunk_size: int) -> None:
+def write_chunks(chunks: DataFrame, path: str, chunk_size: int, records: int | None = None) -> None:
     """One JSON array file per chunk, in ordinal order, in folders ``chunk=0, 1, ...``.
 
     A chunk may hold more than one task can put in order, so it is written in pieces, which are then joined to its file.
+    ``records`` is the number of all records; if it is not given, they are read once more for it.
     """
-    total = chunks.agg(F.max("ordinal")).first()[0]
+    final = chunks.agg(F.max("ordinal")).first()[0] if records is None else records - 1
     text = F.to_json(F.struct(*[F.col(c) for c in chunks.columns if c not in ("chunk", "ordinal")]), {"ignoreNullFields": "false"})
     first = F.col("ordinal") % chunk_size == 0
-    last = (F.col("ordinal") % chunk_size == chunk_size - 1) | (F.col("ordinal") == F.lit(total))
+    last = (F.col("ordinal") % chunk_size == chunk_size - 1) | (F.col("ordinal") == F.lit(final))
     line = F.concat(F.when(first, "[").otherwise(""), text, F.when(last, "]").otherwise(","))
     pieces = work_dir(chunks.sparkSession, "chunk_pieces")
     (chunks.select("chunk", F.floor(F.col("ordinal") / PIECE_SIZE).alias("piece"), "ordinal", line.alias("value"))
@@ -184,9 +185,10 @@ def split_record_archive(spark: SparkSession, path: str, chunk_size: int = DEFAU
     Returns the records with their chunk and position.
     """
     out = out or work_dir(spark, "archive_split")
-    records = json_archive.load_archive(spark, path, ARCHIVE_RECORD, f"{out}/records")
+    counted = Observation()
+    records = json_archive.load_archive(spark, path, ARCHIVE_RECORD, f"{out}/records", counted)
     chunks = records.select(F.floor(F.col("position") / chunk_size).cast("bigint").alias("chunk"), "position", *ARCHIVE_RECORD.fieldNames())
-    write_chunks(chunks.withColumnRenamed("position", "ordinal"), f"{out}/chunks", chunk_size)
+    write_chunks(chunks.withColumnRenamed("position", "ordinal"), f"{out}/chunks", chunk_size, counted.get["records"])
     return chunks
 
 

@@ -6,8 +6,8 @@ but what it does to either is known for both cases. Each split thus reports
 what it makes of a start inside and outside of a text: how it ends, how many levels
 it adds, and how often an object closes at which level. These few numbers per split,
 put together in file order, tell every split its true start and the position of its first
-record. A second scan then cuts out the records; only those that cross a split's
-border are put together from their parts.
+record. A second scan then cuts out the records and stores them. Only those that cross a
+split's border are stored in parts first, and put together from there.
 
 Line breaks, white space, and brackets, quotes and backslashes inside of texts
 make no difference.
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,7 +95,10 @@ def part_batch(rows: list[tuple[int, int, bool, str]]) -> pa.RecordBatch:
 
 
 def record_texts(pieces: DataFrame) -> DataFrame:
-    """(position, text): each record from the end of the one before it, thus with its comma; last, what follows all records."""
+    """(position, block, whole, text): each record from the end of the one before it, thus with its comma; last, what follows all records.
+
+    A record that crosses a split's border comes in parts, one from each split, which are not ``whole``.
+    """
     starts = split_starts(pieces)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,30 +121,42 @@ def record_texts(pieces: DataFrame) -> DataFrame:
         rest = [(state.position, block, False, "}".join(parts) + "}") for block, (state, _, parts) in open_parts.items() if parts]
         yield part_batch(rest)
 
-    parts = pieces.mapInArrow(cut, PARTS)
-    crossing = (parts.where("NOT whole").groupBy("position").agg(F.sort_array(F.collect_list(F.struct("block", "text"))).alias("parts"))
-                .select("position", F.array_join(F.col("parts.text"), "").alias("text")))
-    return parts.where("whole").select("position", "text").unionByName(crossing)
+    return pieces.mapInArrow(cut, PARTS)
+
+
+def read_fields(texts: DataFrame, schema: T.StructType) -> DataFrame:
+    """``texts`` with the fields of ``schema`` instead of ``text``, whether it is the array's end, and its fault if it is no record. A null text gives nulls."""
+    start = F.when(F.col("position") == 0, F.lit(r"^\s*\[\s*")).otherwise(F.lit(r"^\s*,\s*"))
+    last = F.when(F.col("position") == 0, F.lit(r"^\s*\[\s*\]\s*\}$")).otherwise(F.lit(r"^\s*\]\s*\}$"))
+    others = [name for name in texts.columns if name != "text"]
+    json = texts.select(*others, F.regexp_replace("text", start, F.lit("")).alias("json"), F.regexp_like("text", last).alias("end"))
+    parsed = json.withColumn("v", F.when(F.col("json").startswith("{"), F.try_parse_json("json")))
+    fault = F.when(~F.col("end") & F.col("v").isNull(), F.left("json", F.lit(80)))
+    return parsed.select(*others, *(typed_field(F.col("v"), field).alias(field.name) for field in schema), "end", fault.alias("fault"))
 
 
-def load_archive(spark: SparkSession, path: str, schema: T.StructType, out: str) -> DataFrame:
+def load_archive(spark: SparkSession, path: str, schema: T.StructType, out: str, counted: Observation | None = None) -> DataFrame:
     """(position, fields of ``schema``) of each object in the array of the file at ``path``, stored as Parquet at ``out``.
 
     Positions count from 0 in file order. A field is taken if it has the declared
     kind, else it is null. A file that is not one valid JSON array of objects is
-    refused with a ValueError that quotes the first fault.
+    refused with a ValueError that quotes the first fault. ``counted`` is told the number of ``records``.
     """
-    start = F.when(F.col("position") == 0, F.lit(r"^\s*\[\s*")).otherwise(F.lit(r"^\s*,\s*"))
-    last = F.when(F.col("position") == 0, F.lit(r"^\s*\[\s*\]\s*\}$")).otherwise(F.lit(r"^\s*\]\s*\}$"))
-    json = record_texts(read_pieces(spark, path)).select(
-        "position", F.regexp_replace("text", start, F.lit("")).alias("json"), F.regexp_like("text", last).alias("end"))
-    parsed = json.withColumn("v", F.when(F.col("json").startswith("{"), F.try_parse_json("json")))
-    fault = F.when(~F.col("end") & F.col("v").isNull(), F.left("json", F.lit(80)))
-    # a generator keeps the parse below what reads the fields, so each record is parsed once
-    row = F.struct(*(typed_field(F.col("v"), field).alias(field.name) for field in schema), "end", fault.alias("fault"))
-    parsed.select("position", F.explode(F.array(row)).alias("r")).select("position", "r.*").write.mode("overwrite").parquet(out)
+    def store(texts: DataFrame, mode: str, seen: Observation) -> dict:
+        faulty = F.when(F.col("fault").isNotNull(), F.struct("position", "fault"))
+        (read_fields(texts, schema).observe(seen, F.count_if("end").alias("ends"), F.max(F.when(F.col("end"), F.col("position"))).alias("records"), F.min(faulty).alias("fault"))
+         .drop("fault").write.mode(mode).parquet(out))
+        return seen.get
+
+    # parts are stored beside the whole records, so that the archive is not cut a second time for them
+    text, whole = F.col("text"), F.col("whole")
+    cut = record_texts(read_pieces(spark, path)).select("position", "block", F.when(~whole, text).alias("part"), F.when(whole, text).alias("text"))
+    stored = [store(cut, "overwrite", Observation())]
     table = spark.read.parquet(out)
-    ends, fault = table.agg(F.count_if("end"), F.min(F.when(F.col("fault").isNotNull(), F.struct("position", "fault")))).first()
-    if fault or ends != 1:
+    crossing = (table.where("part IS NOT NULL").groupBy("position").agg(F.sort_array(F.collect_list(F.struct("block", "part"))).alias("parts"))
+                .select("position", F.lit(None).cast("bigint").alias("block"), F.lit(None).cast("string").alias("part"), F.array_join(F.col("parts.part"), "").alias("text")))
+    stored.append(store(crossing, "append", counted or Observation()))
+    fault = min((seen["fault"] for seen in stored if seen["fault"]), default=None)
+    if fault or sum(seen["ends"] for seen in stored) != 1:
         raise ValueError(f"not a JSON array of objects: at record {fault.position}: {fault.fault}" if fault else "not a JSON array: it does not end")
-    return table.where("NOT end").drop("end", "fault")
+    return spark.read.schema(table.schema).parquet(out).where("NOT end").drop("block", "part", "end")
