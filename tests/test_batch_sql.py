@@ -52,3 +52,17 @@ def test_friend_pairs_are_sorted(spark):
     rows = spend.friend_pairs_by_day(spark, folder).collect()
     keys = [(r.date, r.passenger_id, r.friend_id) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_friend_pairs_keep_the_order_of_their_files(spark):
+    """Many part files are read back in order, each row once: a global sort would first scan them all for its ranges."""
+    folder, coalesce = scale_folder("sf0.001"), "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        pairs = spend.friend_pairs_by_day(spark, folder)
+        rows = pairs.collect()
+    finally:
+        spark.conf.set(coalesce, "true")
+    keys = [(r.date, r.passenger_id, r.friend_id) for r in rows]
+    assert len(pairs.inputFiles()) > 4 and keys == sorted(keys)
+    assert "rangepartitioning" not in pairs._jdf.queryExecution().executedPlan().toString()

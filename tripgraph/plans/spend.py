@@ -159,7 +159,7 @@ def friend_pairs_by_day(spark: SparkSession, folder: str, out: str | None = None
         files.write_csv(net.sort_friend_pairs(pairs), out)
     finally:
         pairs.unpersist()
-    return net.sort_friend_pairs(files.read_csv(spark, out, FRIEND_PAIRS, multi_line=False))
+    return files.read_sorted_csv(spark, out, FRIEND_PAIRS, *net.FRIEND_PAIRS_ORDER)
 
 
 def register_views(spark: SparkSession, folder: str, prefix: str = "") -> dict[str, DataFrame]:

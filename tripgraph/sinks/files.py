@@ -37,6 +37,17 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: b
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("multiLine", str(multi_line).lower()).csv(path)
 
 
+def read_sorted_csv(spark: SparkSession, path: str, schema: T.StructType, *order: str) -> DataFrame:
+    """Rows that were sorted by ``order`` over all part files, in that order again. No value may hold a line break.
+
+    A part's number tells where its rows belong, so the files are not sampled first to find ranges for a global sort.
+    """
+    rows = read_csv(spark, path, schema, multi_line=False)
+    parts = 1 + max(int(file.rsplit("/", 1)[-1].split("-")[1]) for file in rows.inputFiles())
+    number = F.substring(F.substring_index("_metadata.file_name", "-", 2), len("part-") + 1, 10).cast("int")
+    return rows.select("*", number.alias("_part")).repartitionById(parts, "_part").sortWithinPartitions(*order).drop("_part")
+
+
 def write_jsonl(df: DataFrame, path: str) -> None:
     """One JSON object per line; null fields are written as null, not left out."""
     df.write.mode("overwrite").option("ignoreNullFields", "false").option("timestampFormat", TIME_FORMAT).json(path)
