@@ -49,3 +49,10 @@ def test_one_day_queries_read_only_that_day_on_both_join_sides(spark):
     # both fleets, on the passenger side (hot and cold branches) and on the friend side
     assert len(trip_filters) >= 4
     assert all("2025-05-31" in line for line in trip_filters)
+
+
+def test_network_spend_computes_daily_spend_once(spark):
+    network = spend.network_spend(spark, scale_folder("sf0.001"))
+    assert network.collect()
+    executed = _plan(network).split("== Initial Plan ==")[0]
+    assert sum("FileScan" in line and "dropoff_time" in line for line in executed.splitlines()) == 2  # one for each fleet

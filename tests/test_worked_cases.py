@@ -98,3 +98,10 @@ def test_location_text_parses_back_to_the_coordinates(spark):
                 assert "e" not in text.replace("NaN", "").lower()
                 for written, value in ((a, lat), (b, lon)):
                     assert float(written) == value or (value != value and written == "NaN")
+
+
+def test_missing_ids_and_dates_add_nothing_to_network_spend(spark):
+    daily = spark.sql("""SELECT CAST(date AS DATE) AS date, CAST(passenger_id AS BIGINT) AS passenger_id, CAST(amount AS DECIMAL(38,2)) AS sum_total_amount
+        FROM VALUES ('2025-05-01', 1, 5), ('2025-05-01', 2, 4), ('2025-05-01', NULL, 7), (NULL, 1, 8), (NULL, 2, 9) AS days(date, passenger_id, amount)""")
+    edges = spark.createDataFrame([(1, 2), (1, 2), (1, None), (None, 1), (None, None)], "self_id bigint, friend_id bigint")
+    assert [(str(r.date), r.passenger_id, r.self_spend, r.friend_spend) for r in net.network_spend(daily, edges).collect()] == [("2025-05-01", 1, 5, 8)]

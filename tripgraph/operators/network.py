network_spend_from_files: compute daily spend once for all of its uses

Symptom: the trip files of each format were read and parsed twice.
Evidence: the list of a passenger's days needs no amounts, so Spark planned it as a computation of its own, beside that of the amounts. On 10 times the project's tables, 10871214 rows were read.
Fix: network spend leaves out incomplete rows of daily spend at the start. All uses then have the same plan, and Spark reuses one shuffle for them. This holds for every job that computes network spend.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1014 -> 991 s, shuffle 2.62 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 15.10 -> 8.82 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4726 -> 4143 s, shuffle 18.34 -> 17.58 GB, spill 0.00 -> 0.00 GB, read 91.26 -> 53.50 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1092 -> 883 s, shuffle 2.15 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 15.06 -> 8.79 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -80,6 +80,8 @@ def network_spend(daily: DataFrame, edges: DataFrame) -> DataFrame:
     An edge takes the list of its passenger's days to the friend, so it is one row there,
     not one for each day. What the friend spent on these days is summed up before it moves on.
     """
+    # nulls match nothing below, and a sum of valid totals is none; stated once, all uses read the same rows and columns, so Spark computes daily spend once
+    daily = daily.where("date IS NOT NULL AND passenger_id IS NOT NULL AND sum_total_amount IS NOT NULL")
     days = daily.groupBy("passenger_id").agg(F.collect_list("date").alias("days"))
     dated = skew.join_split(edges.select(F.col("self_id").alias("passenger_id"), "friend_id"), days, "passenger_id", spread_by="friend_id")
     friend_daily = daily.select("date", F.col("passenger_id").alias("friend_id"), F.col("sum_total_amount").alias("friend_amount"))
